@@ -371,3 +371,12 @@ def preview_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 
 def order_stats_to_quantiles(n: int, st: dict[int, OrderStat], probs: Sequence[float]) -> list[float]:
     return [interpolate(n, st, p) for p in probs]
+
+
+def numeric_columns_of(df: DataFrame) -> list[str]:
+    kinds = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, kinds)]
+
+
+def string_columns_of(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

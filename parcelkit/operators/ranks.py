@@ -1,92 +1,107 @@
 """Rank statistics from counts per distinct value.
 
 A rank test needs, for every value, how many values of each sample lie below
-it. Rows are first reduced to one row per distinct value with a count per
-sample (map-side combined, so a value repeated a billion times is one row).
-Running totals over the sorted values then come from range buckets: a window
-inside each bucket, plus each bucket's offset from a small table of bucket
-totals. No step sorts all values in one partition.
+it. Rows are first reduced to one row per (group, distinct value) with a count
+per sample (map-side combined, so a value repeated a billion times is one
+row). Running totals over the sorted values then come from range buckets: a
+window inside each bucket, plus each bucket's offset from a small table of
+bucket totals. No step sorts all values of a group in one partition.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import q
 
 
-def counts_by_value(df: DataFrame, value: str, sample: Column, samples: Sequence) -> DataFrame:
-    """One row per distinct non-null value: ``c0 .. c{k-1}``, rows of each sample."""
+def counts_by_value(df: DataFrame, value: str, sample: Column, samples: Sequence, group_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct non-null value: ``c0 .. c{k-1}``, rows of each sample."""
     v = q(value)
     rows = df.filter(v.isNotNull() & ~F.isnan(v.cast("double")) & sample.isin(list(samples)))
-    return rows.groupBy(v.cast("double").alias("v")).agg(
+    return rows.groupBy(*[q(g) for g in group_cols], v.cast("double").alias("v")).agg(
         *[F.count_if(sample == F.lit(s)).alias(f"c{i}") for i, s in enumerate(samples)]
     )
 
 
-def with_counts_below(counts: DataFrame, count_cols: Sequence[str], buckets: int) -> DataFrame:
-    """Adds ``<c>_below``: the sum of ``c`` over strictly smaller ``v``."""
+def with_counts_below(counts: DataFrame, count_cols: Sequence[str], buckets: int, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Adds ``<c>_below``: the sum of ``c`` over strictly smaller ``v`` in the same group."""
+    spark = counts.sparkSession
+    gcols = list(group_cols)
     probs = [i / buckets for i in range(1, buckets)]
-    row = counts.agg(F.percentile_approx("v", probs, 10_000).alias("b")).first()
-    bounds = sorted(set(float(x) for x in (row["b"] or [])))
-    splits = [float("-inf")] + bounds + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="_bucket").transform(counts)
-    bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int"))
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in count_cols]).collect()
-    nb = len(splits) - 1
-    per = {int(r["_bucket"]): r for r in totals}
-    w = Window.partitionBy("_bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    exprs = {}
-    for c in count_cols:
-        offs, run = [], 0
-        for b in range(nb):
-            offs.append(run)
-            if b in per:
-                run += int(per[b][c] or 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offs]), F.col("_bucket") + 1)
-        exprs[f"{c}_below"] = offset + F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long")
-    return bucketed.withColumns(exprs)
+    rows = counts.groupBy(*gcols).agg(F.percentile_approx("v", probs, 10_000).alias("_b")).collect()
+    key_types = ", ".join(f"`{g}` {counts.schema[g].dataType.simpleString()}" for g in gcols)
+    bounds = [(*[r[g] for g in gcols], sorted(set(float(x) for x in (r["_b"] or [])))) for r in rows]
+    if gcols:
+        btable = spark.createDataFrame(bounds, f"{key_types}, _bounds array<double>")
+        # One row per group, as many as the test has groups: a bounded broadcast.
+        keyed = counts.join(F.broadcast(btable), on=gcols, how="inner")
+    else:
+        lits = bounds[0][-1] if bounds else []
+        keyed = counts.withColumn("_bounds", F.array(*[F.lit(b) for b in lits]).cast("array<double>"))
+    bucketed = keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b <= F.col("v")))).drop("_bounds")
+    totals = bucketed.groupBy(*gcols, "_bucket").agg(*[F.sum(c).alias(c) for c in count_cols]).collect()
+    per_group: dict[tuple, list] = {}
+    for r in totals:
+        per_group.setdefault(tuple(r[g] for g in gcols), []).append(r)
+    offsets = []
+    for g, rs in per_group.items():
+        run = {c: 0 for c in count_cols}
+        for r in sorted(rs, key=lambda x: x["_bucket"]):
+            offsets.append((*g, int(r["_bucket"]), *[run[c] for c in count_cols]))
+            for c in count_cols:
+                run[c] += int(r[c] or 0)
+    otable = spark.createDataFrame(
+        offsets, f"{key_types + ', ' if gcols else ''}_bucket int, " + ", ".join(f"_o_{c} bigint" for c in count_cols)
+    )
+    # One row per (group, bucket): bounded by groups times buckets.
+    with_off = bucketed.join(F.broadcast(otable), on=[*gcols, "_bucket"], how="inner")
+    w = Window.partitionBy(*[q(g) for g in gcols], "_bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    return with_off.withColumns(
+        {f"{c}_below": F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long") for c in count_cols}
+    )
 
 
 def default_buckets(df: DataFrame) -> int:
     return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def rank_sum_two_samples(df: DataFrame, value: str, sample: Column, first, second) -> dict:
-    """Mann-Whitney U of ``first`` against ``second`` with tie-corrected normal
-    approximation and continuity correction; two-sided p."""
-    counts = counts_by_value(df, value, sample, [first, second]).persist()
-    try:
-        below = with_counts_below(counts, ["c1"], default_buckets(df))
-        r = below.agg(
-            F.sum("c0").alias("n1"),
-            F.sum("c1").alias("n2"),
-            F.sum(F.col("c0").cast("double") * (F.col("c1_below").cast("double") + F.col("c1").cast("double") / 2)).alias("u"),
-            F.sum(F.pow((F.col("c0") + F.col("c1")).cast("double"), 3) - (F.col("c0") + F.col("c1")).cast("double")).alias("ties"),
-        ).first()
-    finally:
-        counts.unpersist()
-    return _u_summary(int(r["n1"] or 0), int(r["n2"] or 0), float(r["u"] or 0.0), float(r["ties"] or 0.0))
-
-
-def _u_summary(n1: int, n2: int, u: float, ties: float) -> dict:
-    import math
-
+def u_summary(n1: int, n2: int, u: float, ties: float) -> dict:
+    """U with its tie-corrected normal approximation and continuity correction."""
     n = n1 + n2
-    out = {"n1": n1, "n2": n2, "u_stat": u if n1 and n2 else None, "z": None, "sd": None}
+    out = {"n1": n1, "n2": n2, "u_stat": u if n1 and n2 else None, "z": None}
     if n1 and n2 and n > 1:
         var = n1 * n2 / 12.0 * ((n + 1) - ties / (n * (n - 1)))
         if var > 0:
-            sd = math.sqrt(var)
-            out["sd"] = sd
-            out["z"] = (abs(u - n1 * n2 / 2.0) - 0.5) / sd
+            out["z"] = (abs(u - n1 * n2 / 2.0) - 0.5) / math.sqrt(var)
     return out
 
 
+def rank_sum_two_samples(df: DataFrame, value: str, sample: Column, first, second,
+                         group_cols: Sequence[str] = ()) -> dict[tuple, dict]:
+    """Mann-Whitney U of ``first`` against ``second`` per group."""
+    counts = counts_by_value(df, value, sample, [first, second], group_cols).persist()
+    try:
+        below = with_counts_below(counts, ["c1"], default_buckets(df), group_cols)
+        c0, c1 = F.col("c0").cast("double"), F.col("c1").cast("double")
+        rows = below.groupBy(*[q(g) for g in group_cols]).agg(
+            F.sum("c0").alias("n1"),
+            F.sum("c1").alias("n2"),
+            F.sum(c0 * (F.col("c1_below").cast("double") + c1 / 2)).alias("u"),
+            F.sum(F.pow(c0 + c1, 3) - (c0 + c1)).alias("ties"),
+        ).collect()
+    finally:
+        counts.unpersist()
+    return {
+        tuple(r[g] for g in group_cols): u_summary(int(r["n1"] or 0), int(r["n2"] or 0), float(r["u"] or 0.0), float(r["ties"] or 0.0))
+        for r in rows
+    }
+
+
 def rank_sum_one_vs_rest(df: DataFrame, value: str, label: str, labels: Sequence) -> list[dict]:
     """For each label: U of its rows against all other labelled rows, from one
     shared ranking."""
@@ -109,7 +124,7 @@ def rank_sum_one_vs_rest(df: DataFrame, value: str, label: str, labels: Sequence
     out = []
     for i, lab in enumerate(labels):
         n_in = int(r[f"n{i}"] or 0)
-        s = _u_summary(n_in, total - n_in, float(r[f"u{i}"] or 0.0), float(r["ties"] or 0.0))
+        s = u_summary(n_in, total - n_in, float(r[f"u{i}"] or 0.0), float(r["ties"] or 0.0))
         s["label"] = lab
         out.append(s)
     return out

@@ -176,12 +176,22 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def mann_whitney(df: DataFrame, value: str, group: str, first, second) -> DataFrame:
     """Rank-sum test of ``value`` between the rows of two groups."""
-    s = rank_sum_two_samples(df, value, q(group), first, second)
+    s = rank_sum_two_samples(df, value, q(group), first, second).get((), {"n1": 0, "n2": 0, "u_stat": None, "z": None})
     spark: SparkSession = df.sparkSession
     out = spark.createDataFrame([(s["n1"], s["n2"], s["u_stat"], s["z"])], "n1 bigint, n2 bigint, u_stat double, z double")
     return out.withColumn("p_value", normal_two_sided(F.col("z")))
 
 
+def mann_whitney_by(df: DataFrame, value: str, group: str, first, second, by: str) -> DataFrame:
+    """The rank-sum test for each value of ``by`` (for instance a feature name
+    in long-form data), from one shared ranking per ``by`` value."""
+    res = rank_sum_two_samples(df, value, q(group), first, second, [by])
+    spark: SparkSession = df.sparkSession
+    rows = [(k[0], s["n1"], s["n2"], s["u_stat"], s["z"]) for k, s in res.items()]
+    out = spark.createDataFrame(rows, f"`{by}` string, n1 bigint, n2 bigint, u_stat double, z double")
+    return out.withColumn("p_value", normal_two_sided(F.col("z")))
+
+
 def rank_test_one_vs_rest(df: DataFrame, value: str, label: str, labels: Sequence) -> DataFrame:
     """For each label, the rank-sum test of its rows against all other
     labelled rows (cluster against the rest of the clustered rows)."""

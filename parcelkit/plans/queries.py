@@ -528,3 +528,62 @@ def residual_vs_actual(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("yhat_baseline") - F.col("logerror")).alias("residual_baseline"),
     )
     return sample_n(rows, 1000, SAMPLE_SEED)
+
+
+# ---------------------------------------------------------------- stream
+
+
+def latest_sale_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sales read as a stream in file order and merged batch by batch into
+    a stored latest-sale table per parcel; returns the stored table."""
+    from parcelkit.streaming import latest_sale as S
+
+    base = new_table_path(spark, "latest-sale")
+    query = S.start(spark, sf_dir, f"{base}/table", f"{base}/checkpoint", glob=f"{SALES}.parquet")
+    query.awaitTermination()
+    return S.read_state(spark, f"{base}/table")
+
+
+# ---------------------------------------------------------------- reports
+
+
+def profile_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from parcelkit.plans import reports
+
+    return reports.profile_report(spark, sf_dir)
+
+
+def univariate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from parcelkit.plans import reports
+
+    return reports.univariate_report(spark, sf_dir)
+
+
+def bivariate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from parcelkit.plans import reports
+
+    return reports.bivariate_report(spark, sf_dir)
+
+
+def multivariate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from parcelkit.plans import reports
+
+    return reports.multivariate_report(spark, sf_dir)
+
+
+def pairwise_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from parcelkit.plans import reports
+
+    return reports.pairwise_report(spark, sf_dir)
+
+
+def cluster_selected_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from parcelkit.plans import reports
+
+    return reports.cluster_selected_features(spark, sf_dir)
+
+
+def end_to_end_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from parcelkit.plans import reports
+
+    return reports.end_to_end_evaluation(spark, sf_dir)
