@@ -23,10 +23,14 @@ from parcelkit.plans.prepare import prepared
 from parcelkit.sources.storage import input_fingerprint, stored_table
 from parcelkit.sources.tables import source_paths
 
-TRAIN: Column = F.col("split") == F.lit("train")
 SPLITS = ["train", "validate", "test"]
 
 
+def is_train() -> Column:
+    """Rows of the training split."""
+    return F.col("split") == F.lit("train")
+
+
 def split_table(spark: SparkSession, sf_dir: str, seed: int = P.SPLIT_SEED) -> DataFrame:
     """The prepared rows with their split, written once and read back."""
     key = (input_fingerprint(source_paths(sf_dir, EXTRACT_TABLES)), P.AS_OF_YEAR, seed)
@@ -74,13 +78,13 @@ def fit(split_df: DataFrame, kind: str = "ols", alpha: float = 0.0) -> FittedReg
     model) or 'polynomial' (degree-two terms, then least squares).
     """
     frame = model_frame(split_df)
-    scaler = fit_min_max(frame, P.MODEL_FEATURES, fit_on=TRAIN)
+    scaler = fit_min_max(frame, P.MODEL_FEATURES, fit_on=is_train())
     scaled = scaler.expressions()
     if kind == "polynomial":
         base = frame.withColumns(scaled)
-        mom = moments(base, polynomial_terms(P.MODEL_FEATURES), P.TARGET, fit_on=TRAIN)
+        mom = moments(base, polynomial_terms(P.MODEL_FEATURES), P.TARGET, fit_on=is_train())
     else:
-        mom = moments(frame, [(f, scaled[f]) for f in P.MODEL_FEATURES], P.TARGET, fit_on=TRAIN)
+        mom = moments(frame, [(f, scaled[f]) for f in P.MODEL_FEATURES], P.TARGET, fit_on=is_train())
     if kind in ("ols", "polynomial"):
         model = ols(mom)
     elif kind == "lasso":
@@ -97,7 +101,7 @@ def predictions(split_df: DataFrame, fitted: FittedRegression | None = None) ->
     target and the median train prediction."""
     fitted = fitted or fit(split_df)
     base = fitted.frame.select("id", "split", q(P.TARGET), fitted.prediction().alias("yhat"))
-    med = median(base.filter(TRAIN), "yhat").get(())
+    med = median(base.filter(is_train()), "yhat").get(())
     return base.select(
         "id",
         "split",

@@ -289,7 +289,7 @@ def group_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _scaled(spark, sf_dir, fitter) -> DataFrame:
     sp = M.split_table(spark, sf_dir)
-    scaler = fitter(sp, P.QUANT_COLUMNS, fit_on=M.TRAIN)
+    scaler = fitter(sp, P.QUANT_COLUMNS, fit_on=M.is_train())
     return sp.select("id", "split", "logerror", *[e.alias(c) for c, e in scaler.expressions().items()])
 
 
@@ -304,7 +304,7 @@ def scale_standard(spark: SparkSession, sf_dir: str) -> DataFrame:
 def select_k_best(spark: SparkSession, sf_dir: str, k: int = 2) -> DataFrame:
     """F score of each quantitative feature against logerror on train rows."""
     sp = M.split_table(spark, sf_dir)
-    mom = moments(sp, P.QUANT_COLUMNS, "logerror", fit_on=M.TRAIN)
+    mom = moments(sp, P.QUANT_COLUMNS, "logerror", fit_on=M.is_train())
     scores = f_scores(mom)
     ranked = sorted(scores, key=lambda fs: (fs[1] is None, -(fs[1] or 0.0), fs[0]))
     rows = [(f, s, i + 1, i + 1 <= k and s is not None) for i, (f, s) in enumerate(ranked)]
@@ -314,16 +314,16 @@ def select_k_best(spark: SparkSession, sf_dir: str, k: int = 2) -> DataFrame:
 def select_rfe(spark: SparkSession, sf_dir: str, keep: int = 2) -> DataFrame:
     """Recursive feature elimination with least squares on min-max scaled train rows."""
     sp = M.split_table(spark, sf_dir)
-    scaler = fit_min_max(sp, P.QUANT_COLUMNS, fit_on=M.TRAIN)
+    scaler = fit_min_max(sp, P.QUANT_COLUMNS, fit_on=M.is_train())
     exprs = scaler.expressions()
-    mom = moments(sp, [(c, exprs[c]) for c in P.QUANT_COLUMNS], "logerror", fit_on=M.TRAIN)
+    mom = moments(sp, [(c, exprs[c]) for c in P.QUANT_COLUMNS], "logerror", fit_on=M.is_train())
     return spark.createDataFrame(rfe_ranking(mom, keep), "feature string, rank int")
 
 
 def _cluster_frame(spark, sf_dir) -> DataFrame:
     """Train rows with the two clustering features min-max scaled on train."""
     sp = M.split_table(spark, sf_dir)
-    base = sp.filter(M.TRAIN).select(
+    base = sp.filter(M.is_train()).select(
         "id", "logerror", F.col("bedrooms").cast("double").alias("bedrooms"),
         (F.col("month_sold") == F.lit(1)).cast("double").alias("month_sold_0"),
     )
@@ -379,7 +379,7 @@ def cluster_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 def target_clusters(spark: SparkSession, sf_dir: str, k: int = K_CLUSTERS) -> DataFrame:
     """Scaled train logerror cut into the k contiguous groups with the least
     within-group sum of squares."""
-    sp = M.split_table(spark, sf_dir).filter(M.TRAIN).select("logerror")
+    sp = M.split_table(spark, sf_dir).filter(M.is_train()).select("logerror")
     scaler = fit_min_max(sp, ["logerror"])
     x = scaler.expressions()["logerror"].alias("x")
     points = collect_points(sp.select(x), ["x"])
@@ -442,7 +442,7 @@ def baseline_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _errors_by_split(spark, sf_dir):
     pred = baseline_predictions(spark, sf_dir)
     errs = {r["split"]: r for r in M.split_errors(pred).collect()}
-    base = pred.filter(M.TRAIN).agg(
+    base = pred.filter(M.is_train()).agg(
         F.sum((F.col("yhat_baseline") - F.col("logerror")) ** 2).alias("sse"), F.count(F.lit(1)).alias("n")
     ).first()
     return errs, base

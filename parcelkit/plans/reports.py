@@ -70,7 +70,7 @@ def profile_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _train(spark, sf_dir) -> DataFrame:
-    return M.split_table(spark, sf_dir).filter(M.TRAIN).drop("split")
+    return M.split_table(spark, sf_dir).filter(M.is_train()).drop("split")
 
 
 def univariate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -193,10 +193,10 @@ def cluster_selected_features(spark: SparkSession, sf_dir: str, k: int = 4, n_fe
     centres, sizes and a rank-sum test of each cluster's logerror against
     the rest."""
     sp = M.split_table(spark, sf_dir)
-    mom = moments(sp, P.QUANT_COLUMNS, "logerror", fit_on=M.TRAIN)
+    mom = moments(sp, P.QUANT_COLUMNS, "logerror", fit_on=M.is_train())
     ranked = sorted(((f, s) for f, s in f_scores(mom) if s is not None), key=lambda fs: (-fs[1], fs[0]))
     chosen = [f for f, _ in ranked[:n_features]]
-    train = sp.filter(M.TRAIN)
+    train = sp.filter(M.is_train())
     scaler = fit_min_max(train, chosen)
     frame = train.select("id", "logerror", *[e.alias(c) for c, e in scaler.expressions().items()])
     model = fit_kmeans(frame, chosen, k, SAMPLE_SEED)

@@ -55,3 +55,28 @@ def over_prepared(name: str) -> str:
 
 def over_extract(name: str) -> str:
     return with_relations(load(name), extract=extract_sql())
+
+
+# Statements over the source tables only.
+OVER_SOURCES = [
+    "nulls_by_column", "nulls_by_row", "describe_columns", "value_counts", "mean_median", "sort_rows",
+    "remove_outliers_iqr", "union_by_name", "impute_mode", "correlation_matrix",
+]
+# Statements over the extract.
+OVER_EXTRACT = ["frequency_table", "logerror_by_county_month"]
+# Statements over the prepared table.
+OVER_PREPARED = [
+    "describe_by_class", "crosstab_margins", "melt_long", "expected_counts", "target_rate", "letter_values",
+    "pair_trends", "box_stats",
+]
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to a DuckDB statement over the source tables that returns
+    the same rows."""
+    out = {"acquire_pipeline": extract_sql(), "prepare_properties": prepared_sql()}
+    out.update({n: load(n) for n in OVER_SOURCES})
+    out.update({n: over_extract(n) for n in OVER_EXTRACT})
+    out.update({n: over_prepared(n) for n in OVER_PREPARED})
+    out["cleaning_shape_delta"] = with_relations(load("cleaning_shape_delta"), extract=extract_sql(), prepared=prepared_sql())
+    return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 
@@ -21,6 +22,8 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits):
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -37,13 +40,27 @@ def rows_of_spark(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _close(x, y, rel):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    return x == y
+
+
 def assert_same_rows(actual, expected, digits: int = 9):
-    """Order-insensitive multiset equality, doubles compared to ``digits`` significant digits."""
-    a = sorted((tuple(_norm(v, digits) for v in r) for r in actual), key=repr)
-    e = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=repr)
+    """Order-insensitive multiset equality; doubles agree to a relative
+    ``10 ** -digits`` (rows are paired after sorting on rounded values)."""
+    def key(r):
+        return repr(tuple(_norm(v, 6) for v in r))
+
+    def plain(r):
+        return tuple(float(v) if isinstance(v, Decimal) else v for v in r)
+
+    a = sorted((plain(r) for r in actual), key=key)
+    e = sorted((plain(r) for r in expected), key=key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
+    rel = 10.0 ** -digits
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(_close(u, v, rel) for u, v in zip(x, y)), f"{x} != {y}"
 
 
 def assert_matches_sql(df, con, sql: str, digits: int = 9):
