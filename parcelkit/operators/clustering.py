@@ -167,7 +167,7 @@ def _distributed_fit(pts: DataFrame, features: Sequence[str], k: int, seed: int)
     vec = VectorAssembler(inputCols=list(features), outputCol="_x").transform(pts).persist()
     try:
         model = KMeans(k=k, seed=seed, featuresCol="_x", weightCol="_w", maxIter=MAX_ITER, tol=0.0).fit(vec)
-        C = np.array([c.toArray() for c in model.clusterCenters()])
+        C = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
         labels_prev = None
         for _ in range(MAX_ITER):
             m = KMeansModel(tuple(features), tuple(tuple(map(float, c)) for c in _renumber(C)))
