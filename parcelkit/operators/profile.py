@@ -8,6 +8,7 @@ never grows with the number of columns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelkit.functions.columns import q
-from parcelkit.operators.quantiles import OrderStat, interpolate, linear_ranks, order_statistics
+from parcelkit.operators.quantiles import OrderStat, interpolate, linear_ranks, order_statistics, quantiles
 from parcelkit.operators.sampling import sort_with_position
 
 CATEGORICAL_MAX_DISTINCT = 12
@@ -32,6 +33,10 @@ def long_values(df: DataFrame, columns: Sequence[str], as_type: str = "double")
     Spark's unpivot (an Expand node) keeps the generated code small however
     many columns there are, where one wide expression per column would not.
     """
+    plain = all(re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", c) for c in columns) and len(set(columns)) == len(columns)
+    if plain:
+        typed = df.select(*[q(c).cast(as_type).alias(c) for c in columns])
+        return typed.unpivot([], list(columns), "column_name", "value")
     names = [f"c{i}" for i in range(len(columns))]
     typed = df.select(*[q(c).cast(as_type).alias(n) for c, n in zip(columns, names)])
     long = typed.unpivot([], names, "_k", "value")
@@ -108,7 +113,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         .collect()
     }
-    qs = _quartile_lookup(df, long, "column_name", [0.25, 0.5, 0.75])
+    first = {(c,): (r["count"], r["min"], r["max"]) for c, r in got.items()}
+    qs = {g[0]: v for g, v in quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"], first=first).items()}
     rows = []
     for c in columns:
         r = got.get(c)
@@ -183,15 +189,26 @@ def left_closed_edges(lo: float, hi: float, bins: int = 10) -> list[float]:
     return [float(x) for x in np.linspace(lo, hi, bins + 1)]
 
 
-def right_closed_bin(v: Column, inner_edges: Column) -> Column:
-    """Bin b (1-based) with ``edges[b-1] < v <= edges[b]``, given the edges
-    between the first and the last as an array column."""
-    return F.lit(1) + F.size(F.filter(inner_edges, lambda e: v > e))
+def _clamp(b: Column, bins: int) -> Column:
+    return F.least(F.greatest(b, F.lit(1)), F.lit(bins))
 
 
-def left_closed_bin(v: Column, inner_edges: Column) -> Column:
+def right_closed_bin(v: Column, edges: Column, bins: int = 10) -> Column:
+    """Bin b (1-based) with ``edges[b-1] < v <= edges[b]``, given all bins + 1
+    edges as an array column: an estimate from the width, then one exact
+    comparison with each neighbouring edge."""
+    lo, hi = F.element_at(edges, 1), F.element_at(edges, bins + 1)
+    est = _clamp(F.ceil((v - lo) / ((hi - lo) / F.lit(float(bins)))).cast("int"), bins)
+    est = F.when((est > 1) & (v <= F.element_at(edges, est)), est - 1).otherwise(est)
+    return F.when((est < bins) & (v > F.element_at(edges, est + 1)), est + 1).otherwise(est)
+
+
+def left_closed_bin(v: Column, edges: Column, bins: int = 10) -> Column:
     """Bin b with ``edges[b-1] <= v < edges[b]``; the last bin also holds the top edge."""
-    return F.lit(1) + F.size(F.filter(inner_edges, lambda e: v >= e))
+    lo, hi = F.element_at(edges, 1), F.element_at(edges, bins + 1)
+    est = _clamp((F.floor((v - lo) / ((hi - lo) / F.lit(float(bins)))) + 1).cast("int"), bins)
+    est = F.when((est > 1) & (v < F.element_at(edges, est)), est - 1).otherwise(est)
+    return F.when((est < bins) & (v >= F.element_at(edges, est + 1)), est + 1).otherwise(est)
 
 
 def binned_counts_frame(df: DataFrame, columns: Sequence[str], edges_of, bin_of, bins: int = 10) -> DataFrame:
@@ -212,11 +229,11 @@ def binned_counts_frame(df: DataFrame, columns: Sequence[str], edges_of, bin_of,
     )
     if not used:
         return grid.withColumn("count", F.lit(0).cast("long"))
-    inner = spark.createDataFrame([(c, edges[c][1:-1]) for c in used], "column_name string, inner array<double>")
+    inner = spark.createDataFrame([(c, edges[c]) for c in used], "column_name string, edges array<double>")
     counts = (
         long.filter(F.col("value").isNotNull())
         .join(F.broadcast(inner), on="column_name")
-        .select("column_name", bin_of(F.col("value"), F.col("inner")).cast("int").alias("bin"))
+        .select("column_name", bin_of(F.col("value"), F.col("edges"), bins).cast("int").alias("bin"))
         .groupBy("column_name", "bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )

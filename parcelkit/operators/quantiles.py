@@ -4,14 +4,16 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer of one task, which fails on wide-ranging columns at scale. Here each
 pass is an ordinary partial-then-final aggregate over the input:
 
-1. count, min and max per group;
-2. counts in equal-width buckets of the range that still holds a wanted rank;
-3. repeat on the bucket holding the rank until it holds few rows or one value,
-   then read those few (value, count) pairs exactly.
-
-Only counts per bucket or per value of a narrowed range reach the driver, so
-memory is bounded by ``buckets`` and ``collect_limit``, never by the data.
-Results are exact: the same order statistics a full sort would give.
+1. count, min and max per group (or the caller's own first pass);
+2. counts per exact value when a range holds at most ``exact_limit`` rows,
+   otherwise counts in equal-width buckets of the range;
+3. running totals of those counts per range, joined to the wanted ranks, so
+   only the one bucket or value holding each rank reaches the driver;
+4. repeat on the bucket holding a rank until it is resolved.
+
+Memory on the driver is bounded by the number of wanted ranks, and no task
+holds more than one range's counts. Results are exact: the same order
+statistics a full sort would give.
 """
 
 from __future__ import annotations
@@ -20,15 +22,19 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelkit.functions.columns import q
 
-BUCKETS = 4096
-COLLECT_LIMIT = 50_000
+BUCKETS = 65_536
+EXACT_LIMIT = 20_000
+CELL_BUDGET = 200_000
 MAX_GROUPS = 100_000
+# Groups of at most this many values may use Spark's exact percentile, whose
+# buffer holds every distinct value of a group; larger ones refine.
+PERCENTILE_SAFE_ROWS = 1_000_000
 MAX_LEVELS = 24
 
 
@@ -69,36 +75,42 @@ def order_statistics(
     group_cols: Sequence[str] = (),
     *,
     buckets: int = BUCKETS,
-    collect_limit: int = COLLECT_LIMIT,
+    exact_limit: int = EXACT_LIMIT,
     max_groups: int = MAX_GROUPS,
+    first_pass: dict[tuple, tuple] | None = None,
 ) -> dict[tuple, tuple[int, dict[int, OrderStat]]]:
     """Order statistics of the non-null values of ``value`` per group.
 
     ``ranks_for(n)`` gives the 0-based ranks wanted in a group of ``n`` values.
-    Returns ``{group: (n, {rank: OrderStat})}``; groups without values are absent.
+    ``first_pass`` may carry ``{group: (n, min, max)}`` from an aggregate the
+    caller already ran. Returns ``{group: (n, {rank: OrderStat})}``; groups
+    without values are absent.
     """
     base, vtype = _value_frame(df, value, group_cols)
     gnames = [f"_g{i}" for i in range(len(group_cols))]
     spark = df.sparkSession
 
-    stats = (
-        base.groupBy(*gnames)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-        .limit(max_groups + 1)
-        .collect()
-    )
-    if len(stats) > max_groups:
-        raise ValueError(f"more than {max_groups} groups; order statistics are kept per group on the driver")
+    if first_pass is None:
+        rows = (
+            base.groupBy(*gnames)
+            .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+            .limit(max_groups + 1)
+            .collect()
+        )
+        if len(rows) > max_groups:
+            raise ValueError(f"more than {max_groups} groups; order statistics are kept per group on the driver")
+        first_pass = {tuple(r[i] for i in range(len(gnames))): (r["n"], r["lo"], r["hi"]) for r in rows}
 
     result: dict[tuple, tuple[int, dict[int, OrderStat]]] = {}
     pending: list[_Interval] = []
-    for row in stats:
-        g = tuple(row[i] for i in range(len(gnames)))
-        n = int(row["n"])
+    for g, (n, lo, hi) in first_pass.items():
+        n = int(n or 0)
+        if n == 0:
+            continue
         ranks = sorted({int(r) for r in ranks_for(n) if 0 <= r < n})
         result[g] = (n, {})
         if ranks:
-            pending.append(_Interval(g, row["lo"], row["hi"], 0, n, set(ranks)))
+            pending.append(_Interval(g, lo, hi, 0, n, set(ranks)))
 
     levels = 0
     while pending:
@@ -113,62 +125,45 @@ def order_statistics(
         if not still:
             break
         exact_all = levels >= MAX_LEVELS
-        rows = _refine_pass(spark, base, gnames, vtype, still, buckets, collect_limit, exact_all)
-        by_iid: dict[int, list] = {}
-        for r in rows:
-            by_iid.setdefault(int(r["iid"]), []).append(r)
+        hits = _refine_pass(spark, base, gnames, vtype, still, buckets, exact_limit, exact_all)
         nxt: dict[tuple, _Interval] = {}
-        for iid, iv in enumerate(still):
-            cells = sorted(by_iid.get(iid, []), key=lambda r: (r["b"], r["lo"]))
-            starts = []
-            cum = 0
-            for c in cells:
-                starts.append(cum)
-                cum += int(c["n"])
-            exact = iv.count <= collect_limit or exact_all
-            for rank in sorted(iv.ranks):
-                local = rank - iv.below
-                j = _find_cell(starts, cells, local)
-                c = cells[j]
-                below = iv.below + starts[j]
-                if exact or c["lo"] == c["hi"]:
-                    result[iv.group][1][rank] = OrderStat(c["lo"], below, int(c["n"]))
-                else:
-                    key = (iv.group, c["lo"], c["hi"])
-                    if key not in nxt:
-                        nxt[key] = _Interval(iv.group, c["lo"], c["hi"], below, int(c["n"]))
-                    nxt[key].ranks.add(rank)
+        for h in hits:
+            iv = still[int(h["iid"])]
+            rank = iv.below + int(h["local"])
+            below = iv.below + int(h["start"])
+            exact = iv.count <= exact_limit or exact_all
+            if exact or h["lo"] == h["hi"]:
+                result[iv.group][1][rank] = OrderStat(h["lo"], below, int(h["n"]))
+            else:
+                key = (iv.group, h["lo"], h["hi"])
+                if key not in nxt:
+                    nxt[key] = _Interval(iv.group, h["lo"], h["hi"], below, int(h["n"]))
+                nxt[key].ranks.add(rank)
         pending = list(nxt.values())
     return result
 
 
-def _find_cell(starts: list[int], cells: list, local: int) -> int:
-    lo, hi = 0, len(starts) - 1
-    while lo < hi:
-        mid = (lo + hi + 1) // 2
-        if starts[mid] <= local:
-            lo = mid
-        else:
-            hi = mid - 1
-    return lo
-
-
-def _refine_pass(spark, base: DataFrame, gnames, vtype, intervals: list[_Interval], buckets, collect_limit, exact_all):
-    """One aggregate: rows inside each interval, counted per bucket (large
-    intervals) or per exact value (small ones)."""
+def _refine_pass(spark, base: DataFrame, gnames, vtype, intervals: list[_Interval], buckets, exact_limit, exact_all):
+    """One aggregate: rows inside each interval, counted per exact value
+    (intervals of at most ``exact_limit`` rows) or per bucket (larger ones),
+    with running totals per interval; returns only the cells holding a wanted
+    rank."""
     v = F.col("_v")
+    modes = [bool(exact_all or iv.count <= exact_limit) for iv in intervals]
     if not gnames:
         iid = None
         for i, iv in enumerate(intervals):
             cond = (v >= F.lit(iv.lo).cast(vtype)) & (v <= F.lit(iv.hi).cast(vtype))
             iid = F.when(cond, F.lit(i)) if iid is None else iid.when(cond, F.lit(i))
         tagged = base.withColumn("iid", iid).filter(F.col("iid").isNotNull())
-        lo_c = F.element_at(F.array(*[F.lit(iv.lo).cast(vtype) for iv in intervals]), F.col("iid") + 1)
-        hi_c = F.element_at(F.array(*[F.lit(iv.hi).cast(vtype) for iv in intervals]), F.col("iid") + 1)
-        ex_c = F.element_at(
-            F.array(*[F.lit(bool(exact_all or iv.count <= collect_limit)) for iv in intervals]), F.col("iid") + 1
+        idx = F.col("iid") + 1
+        tagged = tagged.withColumns(
+            {
+                "_lo": F.element_at(F.array(*[F.lit(iv.lo).cast(vtype) for iv in intervals]), idx),
+                "_hi": F.element_at(F.array(*[F.lit(iv.hi).cast(vtype) for iv in intervals]), idx),
+                "_exact": F.element_at(F.array(*[F.lit(m) for m in modes]), idx),
+            }
         )
-        tagged = tagged.withColumn("_lo", lo_c).withColumn("_hi", hi_c).withColumn("_exact", ex_c)
     else:
         schema = T.StructType(
             [T.StructField(g, base.schema[g].dataType) for g in gnames]
@@ -179,16 +174,15 @@ def _refine_pass(spark, base: DataFrame, gnames, vtype, intervals: list[_Interva
                 T.StructField("_exact", T.BooleanType()),
             ]
         )
-        data = [
-            (*iv.group, i, iv.lo, iv.hi, bool(exact_all or iv.count <= collect_limit))
-            for i, iv in enumerate(intervals)
-        ]
+        data = [(*iv.group, i, iv.lo, iv.hi, m) for i, (iv, m) in enumerate(zip(intervals, modes))]
         # The interval table has one row per wanted rank at most, bounded by
         # max_groups times the ranks per group, so broadcasting it is safe.
         ivs = spark.createDataFrame(data, schema)
         tagged = base.join(F.broadcast(ivs), on=gnames, how="inner").filter(
             (v >= F.col("_lo")) & (v <= F.col("_hi"))
         )
+    n_bucketed = sum(1 for m in modes if not m)
+    buckets = max(256, min(buckets, CELL_BUDGET // max(1, n_bucketed)))
     width = F.col("_hi").cast("double") - F.col("_lo").cast("double")
     bucket = F.least(
         F.floor((v.cast("double") - F.col("_lo").cast("double")) / width * F.lit(float(buckets))).cast("long"),
@@ -200,10 +194,17 @@ def _refine_pass(spark, base: DataFrame, gnames, vtype, intervals: list[_Interva
         F.when(F.col("_exact"), v).alias("x"),
         v,
     )
-    agg = keyed.groupBy("iid", "b", "x").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+    cells = keyed.groupBy("iid", "b", "x").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    w = Window.partitionBy("iid").orderBy("b", "lo").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    wanted = spark.createDataFrame(
+        [(i, r - iv.below) for i, iv in enumerate(intervals) for r in iv.ranks], "iid int, local long"
     )
-    return agg.select("iid", "b", "n", "lo", "hi").collect()
+    # One row per wanted rank.
+    hits = cells.join(F.broadcast(wanted), on="iid").filter(
+        (F.col("start") <= F.col("local")) & (F.col("local") < F.col("start") + F.col("n"))
+    )
+    return hits.select("iid", "local", "start", "n", "lo", "hi").collect()
 
 
 def linear_ranks(probs: Sequence[float]) -> Callable[[int], list[int]]:
@@ -227,6 +228,21 @@ def interpolate(n: int, stats: dict[int, OrderStat], p: float) -> float:
     return a + (b - a) * (pos - lo)
 
 
+def first_pass(df: DataFrame, value: Column | str, group_cols: Sequence[str] = ()) -> dict[tuple, tuple]:
+    """``{group: (n, min, max)}`` of the non-null values, one aggregate."""
+    base, _ = _value_frame(df, value, group_cols)
+    gnames = [f"_g{i}" for i in range(len(group_cols))]
+    rows = (
+        base.groupBy(*gnames)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+        .limit(MAX_GROUPS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups; quantiles are kept per group on the driver")
+    return {tuple(r[g] for g in gnames): (r["n"], r["lo"], r["hi"]) for r in rows}
+
+
 def quantiles(
     df: DataFrame,
     value: Column | str,
@@ -235,16 +251,21 @@ def quantiles(
     *,
     method: str = "exact",
     accuracy: int = 10_000,
+    first: dict[tuple, tuple] | None = None,
 ) -> dict[tuple, list[float | None]]:
     """Quantiles of ``value`` per group, interpolated linearly between order
     statistics (1, 2, 3, 4 gives 1.75, 2.5, 3.25 for the quartiles).
 
-    ``method='approx'`` uses ``percentile_approx`` instead: one pass, rank error
-    at most ``n / accuracy``, and values that occur in the data.
+    Exact by default. The first pass (or ``first``, from the caller's own
+    aggregate) bounds every group's size: when all groups hold at most
+    ``PERCENTILE_SAFE_ROWS`` values, one grouped ``percentile`` pass answers
+    exactly with a bounded buffer; larger groups go through the refinement of
+    :func:`order_statistics`. ``method='approx'`` uses ``percentile_approx``
+    instead: one pass, rank error at most ``n / accuracy``.
     """
+    base, _ = _value_frame(df, value, group_cols)
+    gnames = [f"_g{i}" for i in range(len(group_cols))]
     if method == "approx":
-        base, _ = _value_frame(df, value, group_cols)
-        gnames = [f"_g{i}" for i in range(len(group_cols))]
         rows = (
             base.groupBy(*gnames)
             .agg(F.percentile_approx(F.col("_v").cast("double"), list(probs), accuracy).alias("qs"))
@@ -252,7 +273,13 @@ def quantiles(
             .collect()
         )
         return {tuple(r[g] for g in gnames): [float(x) for x in r["qs"]] for r in rows}
-    stats = order_statistics(df, value, linear_ranks(probs), group_cols)
+    if first is None:
+        first = first_pass(df, value, group_cols)
+    sizes = [int(n or 0) for n, _, _ in first.values()]
+    if sizes and max(sizes) <= PERCENTILE_SAFE_ROWS:
+        rows = base.groupBy(*gnames).agg(F.percentile(F.col("_v").cast("double"), list(probs)).alias("qs")).collect()
+        return {tuple(r[g] for g in gnames): [float(x) for x in r["qs"]] for r in rows}
+    stats = order_statistics(df, value, linear_ranks(probs), group_cols, first_pass=first)
     return {g: [interpolate(n, st, p) for p in probs] for g, (n, st) in stats.items()}
 
 

@@ -39,7 +39,7 @@ def test_order_statistics_match_a_sort(spark, seed):
     vals += [None, None]
     df = frame(spark, vals).repartition(7)
     ranks = [0, 1, 17, 1499, 1500, 2999]
-    got = order_statistics(df, "x", lambda n: ranks, buckets=8, collect_limit=20)[()]
+    got = order_statistics(df, "x", lambda n: ranks, buckets=8, exact_limit=20)[()]
     srt = sorted(v for v in vals if v is not None)
     assert got[0] == 3000
     for r in ranks:
@@ -326,3 +326,18 @@ def test_letter_values_and_density(spark):
     dens = V.group_density(df, "x", "g").orderBy("point").collect()
     xs = np.array([r["x"] for r in dens])
     assert len(dens) == 101 and np.trapezoid([r["density"] for r in dens], xs) == pytest.approx(1.0, abs=0.01)
+
+
+def test_refinement_and_percentile_paths_agree(spark, monkeypatch):
+    import parcelkit.operators.quantiles as Q
+
+    rng = np.random.default_rng(9)
+    rows = [(str(g), float(v)) for g in range(3) for v in np.round(rng.standard_cauchy(700), 2)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.03125, 0.25, 0.5, 0.75, 0.96875]
+    direct = quantiles(df, "x", probs, ["g"])
+    monkeypatch.setattr(Q, "PERCENTILE_SAFE_ROWS", 0)
+    monkeypatch.setattr(Q, "EXACT_LIMIT", 16)
+    refined = quantiles(df, "x", probs, ["g"])
+    for g in direct:
+        assert refined[g] == pytest.approx(direct[g], rel=1e-12)
