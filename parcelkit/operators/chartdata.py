@@ -159,34 +159,56 @@ def pair_trends(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pair_moments(df, pairs).select("x", "y", "n", "slope", "intercept")
 
 
-def _left_bin_literal(v, edges):
-    b = F.lit(1)
-    for e in edges[1:-1]:
-        b = b + (v >= F.lit(e)).cast("int")
-    return b
+def _pair_cells(names, inner_edges, bins):
+    """Per task: the left-closed bin of every value, then one 2-D count per
+    column pair over the rows where both are present."""
+    import numpy as np
+    import pandas as pd
+
+    k = len(names)
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+
+    def run(batches):
+        acc = np.zeros((len(pairs), bins * bins), dtype=np.int64)
+        for pdf in batches:
+            a = pdf.to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(a)
+            b = np.zeros(a.shape, dtype=np.int64)
+            for c in range(k):
+                # Count of inner edges at or below the value: bin - 1.
+                b[:, c] = np.searchsorted(inner_edges[c], np.where(present[:, c], a[:, c], 0.0), side="right")
+            for p, (i, j) in enumerate(pairs):
+                m = present[:, i] & present[:, j]
+                acc[p] += np.bincount(b[m, i] * bins + b[m, j], minlength=bins * bins)
+        p_idx, cell = np.nonzero(acc)
+        if len(p_idx) == 0:
+            return
+        yield pd.DataFrame(
+            {
+                "x": [names[pairs[p][0]] for p in p_idx],
+                "y": [names[pairs[p][1]] for p in p_idx],
+                "x_bin": (cell // bins + 1).astype("int32"),
+                "y_bin": (cell % bins + 1).astype("int32"),
+                "count": acc[p_idx, cell],
+            }
+        )
+
+    return run
 
 
 def pair_distribution(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Counts of rows per (x bin, y bin) for every pair, each column binned as
-    :func:`histogram` bins it; empty cells are left out."""
+    :func:`histogram` bins it; empty cells are left out.
+
+    Each task bins its Arrow batches with numpy and keeps one count table per
+    pair; only non-empty cells (at most pairs times bins squared per task) are
+    shuffled and summed.
+    """
     ranges = min_max(df, columns)
     edges = {c: left_closed_edges(lo, hi, bins) for c, (lo, hi) in ranges.items() if lo is not None}
     used = [c for c in columns if c in edges]
-    binned = df.select(
-        *[
-            F.when(q(c).isNotNull(), _left_bin_literal(q(c).cast("double"), edges[c])).cast("int").alias(f"b{i}")
-            for i, c in enumerate(used)
-        ]
-    )
-    structs = [
-        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"b{i}").alias("x_bin"), F.col(f"b{j}").alias("y_bin"))
-        for i, a in enumerate(used)
-        for j, b in enumerate(used)
-        if j > i
-    ]
-    return (
-        _explode_structs(binned, structs)
-        .filter(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
-        .groupBy("x", "y", "x_bin", "y_bin")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    inner = [edges[c][1:-1] for c in used]
+    frame = df.select(*[q(c).cast("double").alias(f"c{i}") for i, c in enumerate(used)])
+    schema = "x string, y string, x_bin int, y_bin int, count long"
+    cells = frame.mapInPandas(_pair_cells(used, inner, bins), schema)
+    return cells.groupBy("x", "y", "x_bin", "y_bin").agg(F.sum("count").alias("count"))

@@ -30,6 +30,7 @@ from parcelkit.functions.columns import q
 
 BUCKETS = 65_536
 EXACT_LIMIT = 20_000
+EXACT_TOTAL = 1_000_000
 CELL_BUDGET = 200_000
 MAX_GROUPS = 100_000
 # Groups of at most this many values may use Spark's exact percentile, whose
@@ -124,7 +125,9 @@ def order_statistics(
                 still.append(iv)
         if not still:
             break
-        exact_all = levels >= MAX_LEVELS
+        # Exact values everywhere when the ranges are few rows in total (each
+        # range's values then sit in one window partition of bounded size).
+        exact_all = levels >= MAX_LEVELS or sum(iv.count for iv in still) <= EXACT_TOTAL
         hits = _refine_pass(spark, base, gnames, vtype, still, buckets, exact_limit, exact_all)
         nxt: dict[tuple, _Interval] = {}
         for h in hits:

@@ -33,12 +33,15 @@ def test_quartiles_interpolate(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_order_statistics_match_a_sort(spark, seed):
+def test_order_statistics_match_a_sort(spark, seed, monkeypatch):
+    import parcelkit.operators.quantiles as Q
+
     rng = random.Random(seed)
     vals = [rng.choice([rng.gauss(0, 1), float(rng.randint(-3, 3)), 1e9 * rng.random()]) for _ in range(3000)]
     vals += [None, None]
     df = frame(spark, vals).repartition(7)
     ranks = [0, 1, 17, 1499, 1500, 2999]
+    monkeypatch.setattr(Q, "EXACT_TOTAL", 0)
     got = order_statistics(df, "x", lambda n: ranks, buckets=8, exact_limit=20)[()]
     srt = sorted(v for v in vals if v is not None)
     assert got[0] == 3000
@@ -338,6 +341,25 @@ def test_refinement_and_percentile_paths_agree(spark, monkeypatch):
     direct = quantiles(df, "x", probs, ["g"])
     monkeypatch.setattr(Q, "PERCENTILE_SAFE_ROWS", 0)
     monkeypatch.setattr(Q, "EXACT_LIMIT", 16)
+    monkeypatch.setattr(Q, "EXACT_TOTAL", 0)
     refined = quantiles(df, "x", probs, ["g"])
     for g in direct:
         assert refined[g] == pytest.approx(direct[g], rel=1e-12)
+
+
+def test_pair_distribution_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    a = rng.normal(size=400)
+    b = rng.integers(0, 5, 400).astype(float)
+    b[::9] = np.nan
+    df = spark.createDataFrame([(float(x), None if np.isnan(y) else float(y)) for x, y in zip(a, b)], "a double, b double")
+    got = {(r["x_bin"], r["y_bin"]): r["count"] for r in V.pair_distribution(df, ["a", "b"]).collect()}
+    m = ~np.isnan(b)
+    ea = np.linspace(a.min(), a.max(), 11)
+    eb = np.linspace(np.nanmin(b), np.nanmax(b), 11)
+    ba = np.minimum(np.searchsorted(ea, a, side="right"), 10)
+    bb = np.minimum(np.searchsorted(eb, np.nan_to_num(b), side="right"), 10)
+    want = {}
+    for x, y in zip(ba[m], bb[m]):
+        want[(int(x), int(y))] = want.get((int(x), int(y)), 0) + 1
+    assert got == want
