@@ -587,3 +587,35 @@ def end_to_end_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     from parcelkit.plans import reports
 
     return reports.end_to_end_evaluation(spark, sf_dir)
+
+
+# ---------------------------------------------------------------- building blocks on their own
+
+
+def latest_sale_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest sale date of every parcel with a dated sale."""
+    from parcelkit.operators.relational import group_max
+
+    sales = _sales(spark, sf_dir).filter(F.col("transactiondate").isNotNull())
+    return group_max(sales, "parcelid", "transactiondate")
+
+
+def decoded_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every property record with its seven codes decoded (left joins, so
+    codes without a lookup row keep a null description)."""
+    from parcelkit.operators.relational import join_lookups
+
+    props = _props(spark, sf_dir)
+    lookups = [(read_table(spark, sf_dir, name).select(key, desc), key) for name, key, desc in LOOKUPS]
+    return join_lookups(props, lookups).select(*props.columns, *[d for _, _, d in LOOKUPS])
+
+
+def encoded_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The split table with heating type, county and sale month replaced by
+    0/1 indicators named ``<column>_<value>``; the vocabulary comes from train
+    rows, so every split has the same columns and unseen values are all zeros."""
+    from parcelkit.operators.features import fit_one_hot
+
+    sp = M.split_table(spark, sf_dir)
+    model = fit_one_hot(sp, ["heating_type", "county", "month_sold"], fit_on=M.is_train())
+    return model.transform(sp)
