@@ -22,7 +22,7 @@ from parcelkit.operators.profile import (
     long_values,
     min_max,
 )
-from parcelkit.operators.quantiles import interpolate, linear_ranks, order_statistics
+from parcelkit.operators.quantiles import MAX_GROUPS, interpolate, linear_ranks, order_statistics
 from parcelkit.operators.stats import pair_moments
 
 
@@ -96,7 +96,9 @@ def group_density(df: DataFrame, value: str, group: str, points: int = 101) -> D
     rows = df.filter(q(group).isNotNull() & q(value).isNotNull())
     stats = rows.groupBy(q(group).alias("g")).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp(q(value)).alias("s"), F.min(q(value)).alias("lo"), F.max(q(value)).alias("hi")
-    ).collect()
+    ).limit(MAX_GROUPS + 1).collect()
+    if len(stats) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups for kernel densities")
     grids = {}
     for r in stats:
         n, s = int(r["n"]), r["s"]

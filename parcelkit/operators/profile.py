@@ -21,6 +21,8 @@ from parcelkit.operators.quantiles import OrderStat, interpolate, linear_ranks,
 from parcelkit.operators.sampling import sort_with_position
 
 CATEGORICAL_MAX_DISTINCT = 12
+# Cells of a cross tabulation kept on the driver.
+MAX_CELLS = 1_000_000
 
 
 def _explode_structs(df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -313,8 +315,11 @@ def crosstab_margins(df: DataFrame, a: str, b: str, total_label: str = "All") ->
         df.filter(q(a).isNotNull() & q(b).isNotNull())
         .groupBy(q(a).cast("string").alias("a"), q(b).cast("string").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .limit(MAX_CELLS + 1)
         .collect()
     )
+    if len(rows) > MAX_CELLS:
+        raise ValueError(f"more than {MAX_CELLS} cells in the cross tabulation of {a} by {b}")
     cells = {(r["a"], r["b"]): int(r["n"]) for r in rows}
     avals = sorted({k[0] for k in cells})
     bvals = sorted({k[1] for k in cells})
