@@ -30,7 +30,7 @@ from parcelkit.plans.extract import extract
 from parcelkit.plans.prepare import prepared
 from parcelkit.sources import csvio
 from parcelkit.sources.storage import new_table_path
-from parcelkit.sources.tables import LOOKUPS, PROPERTIES, SALES, numeric_columns, read_table, string_columns
+from parcelkit.sources.tables import LOOKUPS, PROPERTIES, SALES, balanced, numeric_columns, read_table, string_columns
 
 SAMPLE_SEED = 42
 LASSO_ALPHA = 0.0005
@@ -43,6 +43,11 @@ def _props(spark, sf_dir):
     return read_table(spark, sf_dir, PROPERTIES)
 
 
+def _props_wide(spark, sf_dir):
+    """The property records for jobs that do much work per row and column."""
+    return balanced(read_table(spark, sf_dir, PROPERTIES))
+
+
 def _sales(spark, sf_dir):
     return read_table(spark, sf_dir, SALES)
 
@@ -92,30 +97,30 @@ def missing_value_pruning(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nulls_by_column(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.nulls_by_column(_props(spark, sf_dir))
+    return A.nulls_by_column(_props_wide(spark, sf_dir))
 
 
 def nulls_by_row(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.nulls_by_row(_props(spark, sf_dir))
+    return A.nulls_by_row(_props_wide(spark, sf_dir))
 
 
 def describe_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    df = _props(spark, sf_dir)
+    df = _props_wide(spark, sf_dir)
     return A.describe_columns(df, numeric_columns(df, exclude=("id",)))
 
 
 def value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    df = _props(spark, sf_dir)
+    df = _props_wide(spark, sf_dir)
     return A.value_counts(df, string_columns(df))
 
 
 def binned_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    df = _props(spark, sf_dir)
+    df = _props_wide(spark, sf_dir)
     return A.binned_counts(df, numeric_columns(df, exclude=("id",)))
 
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    df = _props(spark, sf_dir)
+    df = _props_wide(spark, sf_dir)
     from parcelkit.sources.tables import double_columns
 
     return T.correlation_matrix(df, double_columns(df))
@@ -136,12 +141,12 @@ def impute_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    df = _props(spark, sf_dir)
+    df = _props_wide(spark, sf_dir)
     return A.approx_quantiles(df, numeric_columns(df, exclude=("id",)))
 
 
 def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return A.approx_distinct_counts(_props(spark, sf_dir))
+    return A.approx_distinct_counts(_props_wide(spark, sf_dir))
 
 
 def csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
