@@ -60,14 +60,3 @@ def string_columns(df: DataFrame) -> list[str]:
 
 def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """Spreads a scan over the cluster's cores when it has fewer partitions
-    than that, as a small table stored in one or two row groups has. Scans of
-    large inputs already have many partitions and pass through unshuffled."""
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
