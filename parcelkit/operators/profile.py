@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelkit.functions.columns import q
-from parcelkit.operators.quantiles import OrderStat, interpolate, linear_ranks, order_statistics, quantiles
+from parcelkit.operators.quantiles import PERCENTILE_SAFE_ROWS, OrderStat, interpolate, linear_ranks, order_statistics, quantiles
 from parcelkit.operators.sampling import sort_with_position
 
 CATEGORICAL_MAX_DISTINCT = 12
@@ -100,23 +100,31 @@ def _quartile_lookup(df: DataFrame, long: DataFrame, group: str, probs: Sequence
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles, max and range per column,
     over its non-null values. Quartiles interpolate linearly (1, 2, 3, 4 gives
-    1.75, 2.5, 3.25) and are exact order statistics."""
+    1.75, 2.5, 3.25) and are exact order statistics.
+
+    A row count (on Parquet it reads no column) bounds every column's values:
+    under the exact-percentile bound one long-form pass gives everything;
+    above it, the moments pass feeds the refinement of exact quartiles.
+    """
     spark = df.sparkSession
     long = long_values(df, columns)
-    got = {
-        r["column_name"]: r
-        for r in long.groupBy("column_name")
-        .agg(
-            F.count("value").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        )
-        .collect()
-    }
-    first = {(c,): (r["count"], r["min"], r["max"]) for c, r in got.items()}
-    qs = {g[0]: v for g, v in quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"], first=first).items()}
+    moments = [
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ]
+    if df.count() <= PERCENTILE_SAFE_ROWS:
+        got = {
+            r["column_name"]: r
+            for r in long.groupBy("column_name").agg(*moments, F.percentile("value", [0.25, 0.5, 0.75]).alias("qs")).collect()
+        }
+        qs = {c: list(r["qs"]) if r["qs"] is not None else None for c, r in got.items()}
+    else:
+        got = {r["column_name"]: r for r in long.groupBy("column_name").agg(*moments).collect()}
+        first = {(c,): (r["count"], r["min"], r["max"]) for c, r in got.items()}
+        qs = {g[0]: v for g, v in quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"], first=first).items()}
     rows = []
     for c in columns:
         r = got.get(c)

@@ -363,3 +363,15 @@ def test_pair_distribution_matches_numpy(spark):
     for x, y in zip(ba[m], bb[m]):
         want[(int(x), int(y))] = want.get((int(x), int(y)), 0) + 1
     assert got == want
+
+
+def test_describe_columns_both_paths_agree(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    rows = [(float(a), None if i % 5 == 0 else float(b)) for i, (a, b) in enumerate(zip(rng.normal(size=300), rng.integers(0, 9, 300)))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    small = {r["column_name"]: tuple(r) for r in A.describe_columns(df, ["a", "b"]).collect()}
+    monkeypatch.setattr(A, "PERCENTILE_SAFE_ROWS", 0)
+    large = {r["column_name"]: tuple(r) for r in A.describe_columns(df, ["a", "b"]).collect()}
+    for c in ("a", "b"):
+        assert small[c][0] == large[c][0]
+        assert small[c][1:] == pytest.approx(large[c][1:], rel=1e-12)
