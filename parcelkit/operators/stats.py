@@ -8,7 +8,6 @@ from that table, never from rows on the driver.
 from __future__ import annotations
 
 import math
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window

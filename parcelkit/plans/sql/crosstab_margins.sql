@@ -10,6 +10,6 @@ full_cells AS (
   SELECT g.county, g.month, coalesce(c.n, 0) AS n FROM grid g LEFT JOIN cells c USING (county, month)
 )
 SELECT county, month, n FROM full_cells
-UNION ALL SELECT county, 'All', sum(n) FROM full_cells GROUP BY county
-UNION ALL SELECT 'All', month, sum(n) FROM full_cells GROUP BY month
-UNION ALL SELECT 'All', 'All', sum(n) FROM full_cells
+UNION ALL SELECT county, 'All', CAST(sum(n) AS BIGINT) FROM full_cells GROUP BY county
+UNION ALL SELECT 'All', month, CAST(sum(n) AS BIGINT) FROM full_cells GROUP BY month
+UNION ALL SELECT 'All', 'All', CAST(sum(n) AS BIGINT) FROM full_cells
