@@ -55,3 +55,51 @@ def test_kmeans_assignment_is_a_fixed_point(spark, sf001):
         d = {k: (r["bedrooms"] - c[0]) ** 2 + (r["month_sold_0"] - c[1]) ** 2 for k, c in centres.items()}
         best = min(d.values())
         assert abs(d[r["cluster"]] - best) <= 1e-12 and r["cluster"] == min(k for k, v in d.items() if abs(v - best) <= 1e-12)
+
+
+def _props_frame(sf):
+    import os
+
+    import pyarrow.parquet as pq
+
+    return pq.read_table(os.path.join(sf, "properties_2017.parquet")).to_pandas()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_approx_quantiles_rank_error(spark, request, which):
+    import numpy as np
+
+    sf = request.getfixturevalue(which)
+    pdf = _props_frame(sf)
+    for r in Q.approx_quantiles(spark, sf).collect():
+        vals = np.sort(pdf[r["column_name"]].dropna().to_numpy(dtype=float))
+        n = len(vals)
+        for p, key in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            if n == 0:
+                assert r[key] is None
+                continue
+            lo = np.searchsorted(vals, r[key], side="left")
+            hi = np.searchsorted(vals, r[key], side="right")
+            assert lo < hi, "not a value of the column"
+            assert lo - 0.001 * n - 1 <= p * n <= hi + 0.001 * n + 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_approx_distinct_within_five_percent(spark, request, which):
+    sf = request.getfixturevalue(which)
+    pdf = _props_frame(sf)
+    for r in Q.approx_distinct_counts(spark, sf).collect():
+        exact = pdf[r["column_name"]].dropna().nunique()
+        assert abs(r["n_distinct_approx"] - exact) <= 0.05 * exact + 1e-9
+
+
+def test_group_points_are_whole_rows(spark, sf001):
+    prep = Q.prepare_properties(spark, sf001)
+    pts = Q.group_points(spark, sf001)
+    sizes = {r["county"]: r["count"] for r in prep.groupBy("county").count().collect()}
+    got = {r["county"]: r["count"] for r in pts.groupBy("county").count().collect()}
+    assert got == {c: min(200, n) for c, n in sizes.items()}
+    assert pts.select("county", "id", "logerror").exceptAll(prep.select("county", "id", "logerror")).count() == 0
+    mean = prep.agg({"logerror": "avg"}).first()[0]
+    means = [r[0] for r in pts.select("overall_mean").distinct().collect()]
+    assert len(means) == 1 and means[0] == pytest.approx(mean)
