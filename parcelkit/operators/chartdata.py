@@ -22,7 +22,7 @@ from parcelkit.operators.profile import (
     long_values,
     min_max,
 )
-from parcelkit.operators.quantiles import MAX_GROUPS, interpolate, linear_ranks, order_statistics
+from parcelkit.operators.quantiles import MAX_GROUPS, quantiles
 from parcelkit.operators.stats import pair_moments
 
 
@@ -37,8 +37,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> Da
     the quartiles, and the count of values beyond the whiskers."""
     spark = df.sparkSession
     long = long_values(df, columns)
-    stats = order_statistics(long, "value", linear_ranks([0.25, 0.5, 0.75]), ["column_name"])
-    qs = {g[0]: [interpolate(n, st, p) for p in (0.25, 0.5, 0.75)] for g, (n, st) in stats.items()}
+    qs = {g[0]: v for g, v in quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"]).items()}
     used = [c for c in columns if c in qs]
     if not used:
         return spark.createDataFrame(
@@ -73,12 +72,12 @@ def letter_values(df: DataFrame, value: str, group: str, depth: int = 5) -> Data
     probs = []
     for d in range(1, depth + 1):
         probs += [2.0 ** -(d + 1), 1 - 2.0 ** -(d + 1)]
-    stats = order_statistics(rows, value, linear_ranks(probs), [group])
+    qs = quantiles(rows, value, probs, [group])
     mean = df.agg(F.avg(q(value))).first()[0]
     out = []
-    for g, (n, st) in stats.items():
+    for g, v in qs.items():
         for d in range(1, depth + 1):
-            out.append((g[0], d, interpolate(n, st, probs[2 * d - 2]), interpolate(n, st, probs[2 * d - 1]), mean))
+            out.append((g[0], d, v[2 * d - 2], v[2 * d - 1], mean))
     gtype = df.schema[group].dataType.simpleString()
     return spark.createDataFrame(out, f"`{group}` {gtype}, depth int, lower double, upper double, overall_mean double")
 

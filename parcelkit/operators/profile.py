@@ -150,9 +150,9 @@ def describe_by_group(df: DataFrame, value: str, group: str) -> DataFrame:
         F.min(q(value)).alias("min"),
         F.max(q(value)).alias("max"),
     )
-    stats = order_statistics(rows, value, linear_ranks([0.25, 0.5, 0.75]), [group])
+    qs = quantiles(rows, value, [0.25, 0.5, 0.75], [group])
     gtype = df.schema[group].dataType.simpleString()
-    qrows = [(g[0], *[interpolate(n, st, p) for p in (0.25, 0.5, 0.75)]) for g, (n, st) in stats.items()]
+    qrows = [(g[0], *v) for g, v in qs.items()]
     qdf = spark.createDataFrame(qrows, f"`{group}` {gtype}, q25 double, q50 double, q75 double")
     out = moments.join(qdf, on=group, how="left")
     return out.select(group, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -347,8 +347,7 @@ def mean_median(df: DataFrame, column: str) -> DataFrame:
     non-null values."""
     spark = df.sparkSession
     row = df.agg(F.count(q(column)).alias("n"), F.avg(q(column)).alias("mean")).first()
-    stats = order_statistics(df, column, linear_ranks([0.5])).get(())
-    med = interpolate(stats[0], stats[1], 0.5) if stats else None
+    med = (quantiles(df, column, [0.5]).get(()) or [None])[0]
     return spark.createDataFrame([(int(row["n"]), row["mean"], med)], "n bigint, mean double, median double")
 
 

@@ -20,7 +20,7 @@ from parcelkit.operators.clean import impute_mode as impute_mode_op
 from parcelkit.operators.clean import iqr_bounds, prune_missing_values
 from parcelkit.operators.clustering import collect_points, fit_kmeans, inertia, optimal_partition_1d
 from parcelkit.operators.features import fit_min_max, fit_standard
-from parcelkit.operators.quantiles import interpolate, linear_ranks, order_statistics
+from parcelkit.operators.quantiles import quantiles
 from parcelkit.operators.regression import f_scores, moments, rfe_ranking
 from parcelkit.operators.relational import latest_per_key, melt, union_by_name as union_frames
 from parcelkit.operators.sampling import sample_n, sample_per_group, sort_with_position
@@ -30,7 +30,7 @@ from parcelkit.plans.extract import extract
 from parcelkit.plans.prepare import prepared
 from parcelkit.sources import csvio
 from parcelkit.sources.storage import new_table_path
-from parcelkit.sources.tables import LOOKUPS, PROPERTIES, SALES, numeric_columns, read_table, string_columns
+from parcelkit.sources.tables import LOOKUPS, PROPERTIES, SALES, double_columns, numeric_columns, read_table, string_columns
 
 SAMPLE_SEED = 42
 LASSO_ALPHA = 0.0005
@@ -116,8 +116,6 @@ def binned_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = _props(spark, sf_dir)
-    from parcelkit.sources.tables import double_columns
-
     return T.correlation_matrix(df, double_columns(df))
 
 
@@ -203,10 +201,8 @@ def logerror_by_county_month(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.month("transactiondate").alias("month"),
         "logerror",
     )
-    stats = order_statistics(keyed, "logerror", linear_ranks([0.5]), ["county", "month"])
-    med = spark.createDataFrame(
-        [(g[0], g[1], interpolate(n, st, 0.5)) for g, (n, st) in stats.items()], "county string, month int, median double"
-    )
+    medians = quantiles(keyed, "logerror", [0.5], ["county", "month"])
+    med = spark.createDataFrame([(g[0], g[1], v[0]) for g, v in medians.items()], "county string, month int, median double")
     agg = keyed.groupBy("county", "month").agg(F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean"))
     return agg.join(med, on=["county", "month"], how="left").select("county", "month", "n", "mean", "median")
 
