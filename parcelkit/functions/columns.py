@@ -63,3 +63,14 @@ def unit_hash(seed: int, cols: list[str]) -> Column:
     partitioning and in every row order, and it orders rows uniformly at random.
     """
     return F.xxhash64(F.lit(int(seed)), *[q(c) for c in cols])
+
+
+def key_hash(seed: int, cols: list[str]) -> Column:
+    """The first 60 bits of ``md5('<seed>|<values>')`` as a long.
+
+    Like :func:`unit_hash` it depends only on the seed and the values, and it
+    orders rows uniformly at random; being MD5 of plain text, any SQL engine
+    can reproduce the order.
+    """
+    text = F.concat_ws("|", F.lit(str(int(seed))), *[q(c).cast("string") for c in cols])
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")

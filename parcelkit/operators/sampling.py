@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelkit.functions.columns import q, unit_hash
+from parcelkit.functions.columns import key_hash, q, unit_hash
 from parcelkit.operators.quantiles import order_statistics
 from parcelkit.sources.storage import new_table_path, write_and_read
 
@@ -103,6 +103,7 @@ def split_three_way(
     test_prop: float = 0.2,
     validate_prop: float = 0.3,
     split_col: str = "split",
+    key_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every row once, with ``split_col`` set to 'train', 'validate' or 'test'
     in exact sizes (see :func:`split_sizes`).
@@ -114,9 +115,13 @@ def split_three_way(
     projection with no global sort. Identical rows share a hash; when a cut
     falls inside such a group, the group is re-expanded from its distinct
     rows with the right number of each label, in chunks spread over tasks.
+
+    With ``key_cols`` the order is the MD5 of the seed and those columns (see
+    :func:`parcelkit.functions.columns.key_hash`), ties broken by all columns
+    in table order, which a SQL engine can reproduce row for row.
     """
     cols = df.columns
-    hashed = df.withColumn("_h", unit_hash(seed, cols))
+    hashed = df.withColumn("_h", key_hash(seed, list(key_cols)) if key_cols else unit_hash(seed, cols))
     sizes: dict[str, int] = {}
 
     def wanted(n: int) -> list[int]:

@@ -53,6 +53,15 @@ def over_prepared(name: str) -> str:
     return with_relations(load(name), prepared=prepared_sql())
 
 
+def split_sql() -> str:
+    return with_relations(load("split_prepared"), prepared=prepared_sql())
+
+
+def over_split(name: str) -> str:
+    """A statement of ``sql/<name>.sql`` that reads a relation named split."""
+    return with_relations(load(name), split=split_sql())
+
+
 def over_extract(name: str) -> str:
     return with_relations(load(name), extract=extract_sql())
 
@@ -64,6 +73,8 @@ OVER_SOURCES = [
 ]
 # Statements over the extract.
 OVER_EXTRACT = ["frequency_table", "logerror_by_county_month"]
+# Statements over the split table.
+OVER_SPLIT = ["scale_min_max", "scale_standard", "baseline_errors"]
 # Statements over the prepared table.
 OVER_PREPARED = [
     "describe_by_class", "crosstab_margins", "melt_long", "expected_counts", "target_rate", "letter_values",
@@ -78,5 +89,7 @@ def reference_sql() -> dict[str, str]:
     out.update({n: load(n) for n in OVER_SOURCES})
     out.update({n: over_extract(n) for n in OVER_EXTRACT})
     out.update({n: over_prepared(n) for n in OVER_PREPARED})
+    out["split_prepared"] = split_sql()
+    out.update({n: over_split(n) for n in OVER_SPLIT})
     out["cleaning_shape_delta"] = with_relations(load("cleaning_shape_delta"), extract=extract_sql(), prepared=prepared_sql())
     return out
