@@ -69,16 +69,16 @@ def over_extract(name: str) -> str:
 # Statements over the source tables only.
 OVER_SOURCES = [
     "nulls_by_column", "nulls_by_row", "describe_columns", "value_counts", "mean_median", "sort_rows",
-    "remove_outliers_iqr", "union_by_name", "impute_mode", "correlation_matrix",
+    "remove_outliers_iqr", "union_by_name", "impute_mode", "correlation_matrix", "binned_counts",
 ]
 # Statements over the extract.
 OVER_EXTRACT = ["frequency_table", "logerror_by_county_month"]
 # Statements over the split table.
-OVER_SPLIT = ["scale_min_max", "scale_standard", "baseline_errors"]
+OVER_SPLIT = ["scale_min_max", "scale_standard", "baseline_errors", "select_k_best"]
 # Statements over the prepared table.
 OVER_PREPARED = [
     "describe_by_class", "crosstab_margins", "melt_long", "expected_counts", "target_rate", "letter_values",
-    "pair_trends", "box_stats",
+    "pair_trends", "box_stats", "histogram",
 ]
 
 
