@@ -72,13 +72,13 @@ OVER_SOURCES = [
     "remove_outliers_iqr", "union_by_name", "impute_mode", "correlation_matrix", "binned_counts",
 ]
 # Statements over the extract.
-OVER_EXTRACT = ["frequency_table", "logerror_by_county_month"]
+OVER_EXTRACT = ["frequency_table", "logerror_by_county_month", "column_info", "column_roles"]
 # Statements over the split table.
 OVER_SPLIT = ["scale_min_max", "scale_standard", "baseline_errors", "select_k_best"]
 # Statements over the prepared table.
 OVER_PREPARED = [
     "describe_by_class", "crosstab_margins", "melt_long", "expected_counts", "target_rate", "letter_values",
-    "pair_trends", "box_stats", "histogram",
+    "pair_trends", "box_stats", "histogram", "group_density",
 ]
 
 
