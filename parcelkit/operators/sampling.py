@@ -21,18 +21,24 @@ from parcelkit.sources.storage import new_table_path, write_and_read
 EXPAND_CHUNK = 1_000_000
 
 
-def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
+def _row_key(df: DataFrame, seed: int, key_cols: Sequence[str] | None) -> Column:
+    return key_hash(seed, list(key_cols)) if key_cols else unit_hash(seed, df.columns)
+
+
+def sample_n(df: DataFrame, n: int, seed: int, key_cols: Sequence[str] | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniformly without replacement.
 
-    The rows with the ``n`` smallest hashes: planned as a distributed top-n,
-    where each task keeps only its own ``n`` best rows.
+    The rows with the ``n`` smallest hashes (of all values, or of
+    ``key_cols`` with ties broken by all values): planned as a distributed
+    top-n, where each task keeps only its own ``n`` best rows.
     """
     cols = df.columns
-    h = unit_hash(seed, cols)
+    h = _row_key(df, seed, key_cols)
     return df.withColumn("_h", h).orderBy(F.col("_h"), *[q(c) for c in cols]).limit(n).drop("_h")
 
 
-def sample_per_group(df: DataFrame, group_cols: Sequence[str], n: int, seed: int, order_cols: Sequence[str] = ()) -> DataFrame:
+def sample_per_group(df: DataFrame, group_cols: Sequence[str], n: int, seed: int, order_cols: Sequence[str] = (),
+                     key_cols: Sequence[str] | None = None) -> DataFrame:
     """Up to ``n`` rows per group, uniformly without replacement.
 
     ``row_number() <= n`` is planned as a window group limit, which trims each
@@ -43,7 +49,7 @@ def sample_per_group(df: DataFrame, group_cols: Sequence[str], n: int, seed: int
     ties = list(order_cols) or cols
     w = Window.partitionBy(*[q(g) for g in group_cols]).orderBy(F.col("_h"), *[q(c) for c in ties])
     return (
-        df.withColumn("_h", unit_hash(seed, cols))
+        df.withColumn("_h", _row_key(df, seed, key_cols))
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") <= n)
         .drop("_h", "_rn")

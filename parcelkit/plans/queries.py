@@ -124,7 +124,7 @@ def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sample_n(_props(spark, sf_dir), 1000, SAMPLE_SEED)
+    return sample_n(_props(spark, sf_dir), 1000, SAMPLE_SEED, key_cols=["id"])
 
 
 def impute_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -276,7 +276,7 @@ def pair_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     prep = prepared(spark, sf_dir)
     mean = prep.agg(F.avg("logerror")).first()[0]
-    pts = sample_per_group(prep, ["county"], 200, SAMPLE_SEED)
+    pts = sample_per_group(prep, ["county"], 200, SAMPLE_SEED, key_cols=["id"])
     return pts.select("county", "id", "logerror", F.lit(mean).cast("double").alias("overall_mean"))
 
 

@@ -70,6 +70,7 @@ def over_extract(name: str) -> str:
 OVER_SOURCES = [
     "nulls_by_column", "nulls_by_row", "describe_columns", "value_counts", "mean_median", "sort_rows",
     "remove_outliers_iqr", "union_by_name", "impute_mode", "correlation_matrix", "binned_counts",
+    "sample_rows",
 ]
 # Statements over the extract.
 OVER_EXTRACT = ["frequency_table", "logerror_by_county_month", "column_info", "column_roles"]
@@ -78,7 +79,7 @@ OVER_SPLIT = ["scale_min_max", "scale_standard", "baseline_errors", "select_k_be
 # Statements over the prepared table.
 OVER_PREPARED = [
     "describe_by_class", "crosstab_margins", "melt_long", "expected_counts", "target_rate", "letter_values",
-    "pair_trends", "box_stats", "histogram", "group_density",
+    "pair_trends", "box_stats", "histogram", "group_density", "group_points",
 ]
 
 
