@@ -70,7 +70,7 @@ def over_extract(name: str) -> str:
 OVER_SOURCES = [
     "nulls_by_column", "nulls_by_row", "describe_columns", "value_counts", "mean_median", "sort_rows",
     "remove_outliers_iqr", "union_by_name", "impute_mode", "correlation_matrix", "binned_counts",
-    "sample_rows",
+    "sample_rows", "latest_sale", "latest_sale_date", "decoded_properties", "latest_sale_upsert_stream",
 ]
 # Statements over the extract.
 OVER_EXTRACT = ["frequency_table", "logerror_by_county_month", "column_info", "column_roles"]
