@@ -103,3 +103,17 @@ def test_group_points_are_whole_rows(spark, sf001):
     mean = prep.agg({"logerror": "avg"}).first()[0]
     means = [r[0] for r in pts.select("overall_mean").distinct().collect()]
     assert len(means) == 1 and means[0] == pytest.approx(mean)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_missing_value_pruning_matches_pandas(spark, request, which):
+    sf = request.getfixturevalue(which)
+    pdf = _props_frame(sf)
+    data = [c for c in pdf.columns if c != "id"]
+    col_threshold = round(0.5 * len(pdf))
+    kept = [c for c in data if pdf[c].notna().sum() >= col_threshold]
+    row_threshold = round(0.7 * len(kept))
+    want = pdf.loc[pdf[kept].notna().sum(axis=1) >= row_threshold, ["id", *kept]]
+    got = Q.missing_value_pruning(spark, sf)
+    assert got.columns == ["id", *kept]
+    assert sorted(r["id"] for r in got.select("id").collect()) == sorted(want["id"].tolist())
