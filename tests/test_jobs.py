@@ -117,3 +117,67 @@ def test_missing_value_pruning_matches_pandas(spark, request, which):
     got = Q.missing_value_pruning(spark, sf)
     assert got.columns == ["id", *kept]
     assert sorted(r["id"] for r in got.select("id").collect()) == sorted(want["id"].tolist())
+
+
+def _model_arrays(spark, sf):
+    import numpy as np
+
+    sp = Q.split_prepared(spark, sf).toPandas()
+    feats = ["census_tb", "county_Ventura", "bedrooms", "month_sold_1", "home_area", "latitude", "longitude", "tax_paid"]
+    sp["county_Ventura"] = (sp["county"] == "Ventura").astype(float)
+    sp["month_sold_1"] = (sp["month_sold"] == 1).astype(float)
+    X = sp[feats].astype(float).to_numpy()
+    train = (sp["split"] == "train").to_numpy()
+    lo, hi = X[train].min(axis=0), X[train].max(axis=0)
+    rng = np.where(hi - lo == 0, 1.0, hi - lo)
+    return sp, feats, (X - lo) / rng, sp["logerror"].to_numpy(), train
+
+
+def test_least_squares_matches_numpy(spark, sf001):
+    import numpy as np
+
+    sp, feats, Xs, y, train = _model_arrays(spark, sf001)
+    A_ = np.column_stack([np.ones(train.sum()), Xs[train]])
+    coef = np.linalg.lstsq(A_, y[train], rcond=None)[0]
+    got = {r["term"]: r["coefficient"] for r in Q.regress_ols(spark, sf001).collect()}
+    assert got["intercept"] == pytest.approx(coef[0], rel=1e-6, abs=1e-9)
+    for f, c in zip(feats, coef[1:]):
+        assert got[f] == pytest.approx(c, rel=1e-6, abs=1e-9)
+    pred = coef[0] + Xs @ coef[1:]
+    ev = {r["metric"]: r["model_error"] for r in Q.regression_evaluation(spark, sf001).collect()}
+    for s in ("train", "validate", "test"):
+        m = (sp["split"] == s).to_numpy()
+        assert ev[f"SSE_{s}"] == pytest.approx(((pred[m] - y[m]) ** 2).sum(), rel=1e-9)
+    assert ev["SSE_baseline"] == pytest.approx(((y[train] - y[train].mean()) ** 2).sum(), rel=1e-9)
+
+
+def test_ridge_matches_closed_form(spark, sf001):
+    import numpy as np
+
+    _, feats, Xs, y, train = _model_arrays(spark, sf001)
+    X, t = Xs[train], y[train]
+    Xc, tc = X - X.mean(axis=0), t - t.mean()
+    n = len(t)
+    w = np.linalg.solve(Xc.T @ Xc / n + 1.0 * np.eye(len(feats)), Xc.T @ tc / n)
+    got = {r["term"]: r["coefficient"] for r in Q.regress_tweedie(spark, sf001).collect()}
+    for f, c in zip(feats, w):
+        assert got[f] == pytest.approx(c, rel=1e-6, abs=1e-10)
+    assert got["intercept"] == pytest.approx(t.mean() - X.mean(axis=0) @ w, rel=1e-6, abs=1e-10)
+
+
+def test_polynomial_fit_reaches_least_squares(spark, sf001):
+    import numpy as np
+
+    sp, feats, Xs, y, train = _model_arrays(spark, sf001)
+    got = {r["term"]: r["coefficient"] for r in Q.regress_polynomial(spark, sf001).collect()}
+    assert len(got) == 45
+    cols = [Xs[:, i] for i in range(8)] + [Xs[:, i] ** 2 for i in range(8)]
+    cols += [Xs[:, i] * Xs[:, j] for i in range(8) for j in range(i + 1, 8)]
+    P_ = np.column_stack(cols)
+    names = feats + [f"{f}^2" for f in feats] + [f"{a} {b}" for i, a in enumerate(feats) for b in feats[i + 1:]]
+    w = np.array([got[nm] for nm in names])
+    pred = got["intercept"] + P_[train] @ w
+    best = np.linalg.lstsq(np.column_stack([np.ones(train.sum()), P_[train]]), y[train], rcond=None)[0]
+    best_pred = best[0] + P_[train] @ best[1:]
+    sse, best_sse = ((pred - y[train]) ** 2).sum(), ((best_pred - y[train]) ** 2).sum()
+    assert sse == pytest.approx(best_sse, rel=1e-6)
