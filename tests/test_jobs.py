@@ -181,3 +181,31 @@ def test_polynomial_fit_reaches_least_squares(spark, sf001):
     best_pred = best[0] + P_[train] @ best[1:]
     sse, best_sse = ((pred - y[train]) ** 2).sum(), ((best_pred - y[train]) ** 2).sum()
     assert sse == pytest.approx(best_sse, rel=1e-6)
+
+
+def test_lasso_meets_its_optimality_conditions(spark, sf001):
+    import numpy as np
+
+    _, feats, Xs, y, train = _model_arrays(spark, sf001)
+    got = {r["term"]: r["coefficient"] for r in Q.regress_lasso(spark, sf001).collect()}
+    w = np.array([got[f] for f in feats])
+    X, t = Xs[train], y[train]
+    resid = t - got["intercept"] - X @ w
+    assert abs(resid.mean()) < 1e-9
+    grad = (X - X.mean(axis=0)).T @ resid / len(t)
+    alpha = 0.0005
+    for g, wj in zip(grad, w):
+        if wj == 0:
+            assert abs(g) <= alpha + 1e-9
+        else:
+            assert g == pytest.approx(alpha * np.sign(wj), abs=1e-9)
+
+
+def test_elbow_inertia_is_bounded(spark, sf001):
+    import numpy as np
+
+    frame = Q.kmeans_assign(spark, sf001).toPandas()
+    pts = frame[["bedrooms", "month_sold_0"]].to_numpy()
+    total = ((pts - pts.mean(axis=0)) ** 2).sum()
+    for r in Q.kmeans_elbow(spark, sf001).collect():
+        assert 0 <= r["inertia"] <= total + 1e-9
