@@ -209,3 +209,35 @@ def test_elbow_inertia_is_bounded(spark, sf001):
     total = ((pts - pts.mean(axis=0)) ** 2).sum()
     for r in Q.kmeans_elbow(spark, sf001).collect():
         assert 0 <= r["inertia"] <= total + 1e-9
+
+
+def test_chi_square_statistic_from_cells(spark, sf001):
+    cells = Q.expected_counts(spark, sf001).collect()
+    stat = sum((c["observed"] - c["expected"]) ** 2 / c["expected"] for c in cells)
+    r = Q.chi_square_test(spark, sf001).first()
+    counties = {c["county"] for c in cells}
+    heats = {c["heating_type"] for c in cells}
+    assert r["dof"] == (len(counties) - 1) * (len(heats) - 1)
+    if r["dof"] != 1:
+        assert r["statistic"] == pytest.approx(stat, rel=1e-9)
+    assert 0.0 <= r["p_value"] <= 1.0
+
+
+def test_mann_whitney_matches_pandas_ranks(spark, sf001):
+    import math
+
+    prep = Q.prepare_properties(spark, sf001).select("county", "logerror").toPandas()
+    both = prep[prep["county"].isin(["Orange", "Los Angeles"])].copy()
+    both["rank"] = both["logerror"].rank(method="average")
+    a = both[both["county"] == "Orange"]
+    n1, n2 = len(a), len(both) - len(a)
+    u = a["rank"].sum() - n1 * (n1 + 1) / 2
+    ties = both.groupby("logerror").size()
+    n = n1 + n2
+    sd = math.sqrt(n1 * n2 / 12 * ((n + 1) - ((ties ** 3 - ties).sum()) / (n * (n - 1))))
+    z = (abs(u - n1 * n2 / 2) - 0.5) / sd
+    r = Q.mann_whitney(spark, sf001).first()
+    assert (r["n1"], r["n2"]) == (n1, n2)
+    assert r["u_stat"] == pytest.approx(u, rel=1e-12)
+    assert r["z"] == pytest.approx(z, rel=1e-9)
+    assert r["p_value"] == pytest.approx(math.erfc(z / math.sqrt(2)), rel=1e-9)
