@@ -241,3 +241,48 @@ def test_mann_whitney_matches_pandas_ranks(spark, sf001):
     assert r["u_stat"] == pytest.approx(u, rel=1e-12)
     assert r["z"] == pytest.approx(z, rel=1e-9)
     assert r["p_value"] == pytest.approx(math.erfc(z / math.sqrt(2)), rel=1e-9)
+
+
+QUANT = ["bathrooms", "bedrooms", "home_area", "latitude", "longitude", "lot_area", "census_tb", "city_id", "zip_code",
+         "structure_tax", "tax_value", "land_tax_value", "tax_paid", "year_built", "yearly_tax", "tax_rate"]
+
+
+def test_pearson_screen_matches_numpy(spark, sf001):
+    import math
+
+    import numpy as np
+
+    prep = Q.prepare_properties(spark, sf001).toPandas()
+    y = prep["logerror"].to_numpy(dtype=float)
+    got = {r["feature"]: r for r in Q.pearson_screen(spark, sf001).collect()}
+    for f in QUANT:
+        x = prep[f].to_numpy(dtype=float)
+        r = np.corrcoef(x, y)[0, 1]
+        assert got[f]["corr"] == pytest.approx(r, rel=1e-9, abs=1e-12)
+        assert got[f]["t_stat"] == pytest.approx(r * math.sqrt(len(x) - 2) / math.sqrt(1 - r * r), rel=1e-8)
+    positions = sorted(got.values(), key=lambda r: r["position"])
+    ps = [r["p_value"] for r in positions]
+    assert ps == sorted(ps)
+
+
+def test_rfe_matches_numpy_elimination(spark, sf001):
+    import numpy as np
+
+    sp = Q.split_prepared(spark, sf001).toPandas()
+    train = sp[sp["split"] == "train"]
+    X = train[QUANT].astype(float).to_numpy()
+    lo, hi = X.min(axis=0), X.max(axis=0)
+    X = (X - lo) / np.where(hi - lo == 0, 1.0, hi - lo)
+    y = train["logerror"].to_numpy()
+    remaining = list(range(len(QUANT)))
+    dropped = []
+    while len(remaining) > 2:
+        Xc = X[:, remaining] - X[:, remaining].mean(axis=0)
+        w = np.linalg.lstsq(Xc, y - y.mean(), rcond=1e-10)[0]
+        worst = min(range(len(remaining)), key=lambda i: (abs(w[i]), tuple(-ord(ch) for ch in QUANT[remaining[i]]) + (np.inf,)))
+        dropped.append(QUANT[remaining.pop(worst)])
+    want = {QUANT[i]: 1 for i in remaining}
+    for i, f in enumerate(reversed(dropped)):
+        want[f] = i + 2
+    got = {r["feature"]: r["rank"] for r in Q.select_rfe(spark, sf001).collect()}
+    assert got == want
