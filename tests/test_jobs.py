@@ -286,3 +286,56 @@ def test_rfe_matches_numpy_elimination(spark, sf001):
         want[f] = i + 2
     got = {r["feature"]: r["rank"] for r in Q.select_rfe(spark, sf001).collect()}
     assert got == want
+
+
+def test_target_clusters_are_optimal(spark, sf001):
+    import numpy as np
+
+    sp = Q.split_prepared(spark, sf001).toPandas()
+    y = sp.loc[sp["split"] == "train", "logerror"].to_numpy()
+    x = (y - y.min()) / ((y.max() - y.min()) or 1.0)
+    vals, counts = np.unique(x, return_counts=True)
+    w = counts.astype(float)
+    m = len(vals)
+    W = np.concatenate([[0.0], np.cumsum(w)])
+    S1 = np.concatenate([[0.0], np.cumsum(w * vals)])
+    S2 = np.concatenate([[0.0], np.cumsum(w * vals * vals)])
+
+    def cost(i, j):
+        return (S2[j] - S2[i]) - (S1[j] - S1[i]) ** 2 / (W[j] - W[i])
+
+    best = cost(0, np.arange(1, m + 1))
+    best = np.concatenate([[np.inf], best])
+    for _ in range(3):
+        new = np.full(m + 1, np.inf)
+        for j in range(2, m + 1):
+            i = np.arange(1, j)
+            new[j] = np.min(best[i] + cost(i, np.full(len(i), j)))
+        best = new
+    rows = Q.target_clusters(spark, sf001).collect()
+    assert sum(r["n_rows"] for r in rows) == len(x)
+    total = 0.0
+    for r in rows:
+        seg = x[(x >= r["lower"]) & (x <= r["upper"])]
+        assert len(seg) == r["n_rows"] and r["centre"] == pytest.approx(seg.mean())
+        total += ((seg - seg.mean()) ** 2).sum()
+    assert total == pytest.approx(best[m], rel=1e-9, abs=1e-12)
+
+
+def test_cluster_rank_test_matches_pandas_ranks(spark, sf001):
+    import math
+
+    lab = Q.kmeans_assign(spark, sf001).toPandas()
+    got = {r["cluster"]: r for r in Q.cluster_rank_test(spark, sf001).collect()}
+    lab["rank"] = lab["logerror"].rank(method="average")
+    ties = lab.groupby("logerror").size()
+    n = len(lab)
+    tie_term = (ties ** 3 - ties).sum()
+    for k, r in got.items():
+        ins = lab[lab["cluster"] == k]
+        n1, n2 = len(ins), n - len(ins)
+        u = ins["rank"].sum() - n1 * (n1 + 1) / 2
+        sd = math.sqrt(n1 * n2 / 12 * ((n + 1) - tie_term / (n * (n - 1))))
+        assert (r["n_in"], r["n_rest"]) == (n1, n2)
+        assert r["u_stat"] == pytest.approx(u, rel=1e-12)
+        assert r["z"] == pytest.approx((abs(u - n1 * n2 / 2) - 0.5) / sd, rel=1e-9)
