@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelkit.functions.columns import q
-from parcelkit.operators.quantiles import PERCENTILE_SAFE_ROWS, OrderStat, interpolate, linear_ranks, order_statistics, quantiles
+from parcelkit.operators.quantiles import PERCENTILE_SAFE_ROWS, quantiles
 from parcelkit.operators.sampling import sort_with_position
 
 CATEGORICAL_MAX_DISTINCT = 12
@@ -92,11 +92,6 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
     )
 
 
-def _quartile_lookup(df: DataFrame, long: DataFrame, group: str, probs: Sequence[float]) -> dict:
-    stats = order_statistics(long, "value", linear_ranks(probs), [group])
-    return {g[0]: [interpolate(n, st, p) for p in probs] for g, (n, st) in stats.items()}
-
-
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles, max and range per column,
     over its non-null values. Quartiles interpolate linearly (1, 2, 3, 4 gives
@@ -398,9 +393,6 @@ def preview_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return spark.createDataFrame(rows, f"position int, column_name string, {cols}")
 
 
-def order_stats_to_quantiles(n: int, st: dict[int, OrderStat], probs: Sequence[float]) -> list[float]:
-    return [interpolate(n, st, p) for p in probs]
-
 
 def numeric_columns_of(df: DataFrame) -> list[str]:
     kinds = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import q
@@ -123,7 +123,3 @@ def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], var_name: str
     return df.select(*[q(c) for c in ids], *[q(c).cast("double").alias(c) for c in values]).unpivot(
         list(ids), list(values), var_name, value_name
     )
-
-
-def with_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    return df.withColumns(dict(exprs))

@@ -375,3 +375,20 @@ def test_describe_columns_both_paths_agree(spark, monkeypatch):
     for c in ("a", "b"):
         assert small[c][0] == large[c][0]
         assert small[c][1:] == pytest.approx(large[c][1:], rel=1e-12)
+
+
+def test_row_and_column_null_operators(spark):
+    from parcelkit.operators.clean import drop_null_rows, drop_sparse_columns, drop_sparse_rows
+    from parcelkit.operators.relational import attach_by_key
+
+    df = spark.createDataFrame(
+        [(1, 1.0, None, "a"), (2, None, None, "b"), (3, 3.0, None, None), (4, 4.0, 1.0, "d")],
+        "id long, x double, y double, s string",
+    )
+    assert drop_sparse_columns(df, 0.5).columns == ["id", "x", "s"]
+    assert sorted(r["id"] for r in drop_sparse_rows(df.drop("y"), 0.7).collect()) == [1, 2, 3, 4]
+    assert sorted(r["id"] for r in drop_sparse_rows(df.drop("y"), 0.8).collect()) == [1, 4]
+    assert [r["id"] for r in drop_null_rows(df).collect()] == [4]
+    right = spark.createDataFrame([(1, "one"), (4, "four")], "id long, name string")
+    got = {r["id"]: r["name"] for r in attach_by_key(df, right, "id", ["name"]).collect()}
+    assert got == {1: "one", 2: None, 3: None, 4: "four"}
