@@ -49,5 +49,5 @@ def extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     Later steps scan the stored Parquet table instead of re-running the joins;
     the key holds the input files' sizes and times, so changed inputs rebuild it.
     """
-    key = input_fingerprint(source_paths(sf_dir, EXTRACT_TABLES))
+    key = input_fingerprint(spark, source_paths(sf_dir, EXTRACT_TABLES))
     return stored_table(spark, "extract", key, lambda: acquire_extract(*read_extract_inputs(spark, sf_dir)))

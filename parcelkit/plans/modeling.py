@@ -33,7 +33,7 @@ def is_train() -> Column:
 
 def split_table(spark: SparkSession, sf_dir: str, seed: int = P.SPLIT_SEED) -> DataFrame:
     """The prepared rows with their split, written once and read back."""
-    key = (input_fingerprint(source_paths(sf_dir, EXTRACT_TABLES)), P.AS_OF_YEAR, seed)
+    key = (input_fingerprint(spark, source_paths(sf_dir, EXTRACT_TABLES)), P.AS_OF_YEAR, seed)
     return stored_table(spark, "split", key, lambda: split_three_way(prepared(spark, sf_dir), seed=seed, key_cols=["id"]))
 
 

@@ -98,5 +98,5 @@ def _require(df: DataFrame, columns: list[str]) -> None:
 
 def prepared(spark: SparkSession, sf_dir: str, *, as_of_year: int = P.AS_OF_YEAR) -> DataFrame:
     """The prepared table of ``sf_dir``, written once and read back."""
-    key = (input_fingerprint(source_paths(sf_dir, EXTRACT_TABLES)), as_of_year)
+    key = (input_fingerprint(spark, source_paths(sf_dir, EXTRACT_TABLES)), as_of_year)
     return stored_table(spark, "prepared", key, lambda: prepare(extract(spark, sf_dir), as_of_year=as_of_year))

@@ -8,7 +8,6 @@ lets later jobs scan columns instead of recomputing joins and shuffles.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import threading
 import uuid
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
 _stored: dict[tuple, str] = {}
+_own_paths: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,7 +49,23 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_table_path(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_dir(spark)}/parcelkit/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/parcelkit/{label}-{uuid.uuid4().hex[:12]}"
+    with _lock:
+        _own_paths.add(path)
+    return path
+
+
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Deletes an intermediate table of this run that no later step reads.
+
+    Only paths that :func:`new_table_path` made up in this process are accepted.
+    """
+    with _lock:
+        if path not in _own_paths:
+            raise ValueError(f"{path} is not an intermediate table of this run")
+        _own_paths.discard(path)
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -58,23 +74,26 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def input_fingerprint(paths: Iterable[str]) -> tuple:
-    """Identity of input files: path, size and modification time where visible."""
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_fingerprint(spark: SparkSession, paths: Iterable[str]) -> tuple:
+    """Identity of input tables: every file's path, size and modification time.
+
+    The listing comes from the file system that Spark itself reads, so it holds
+    for local paths, ``file:`` URIs and object stores alike; a path that can't
+    be listed is an error, never an identity.
+    """
     out = []
-    for p in paths:
-        try:
-            st = os.stat(p)
-            if os.path.isdir(p):
-                parts = []
-                for name in sorted(os.listdir(p)):
-                    s = os.stat(os.path.join(p, name))
-                    parts.append((name, s.st_size, s.st_mtime_ns))
-                out.append((p, tuple(parts)))
-            else:
-                out.append((p, st.st_size, st.st_mtime_ns))
-        except OSError:
-            out.append((p,))
-    return tuple(out)
+    for path in paths:
+        fs, hpath = _file_system(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
 
 
 def stored_table(
@@ -103,7 +122,5 @@ def stored_table(
 
 
 def _has_success(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path + "/_SUCCESS")
     return bool(fs.exists(hpath))
