@@ -1,20 +1,27 @@
 """The text operators applied to the tables of a folder.
 
 Each function takes a session and the folder that holds ``documents``,
-``labels`` and ``benchmark`` as Parquet files or folders.
+``labels`` and ``benchmark`` as Parquet files or folders. Jobs that need a
+vocabulary take it from the folder in the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelkit.llm import language_id, near_duplicates, quality, toxicity
+from parcelkit.llm import decontamination, fingerprints, language_id, lattice_model, near_duplicates, private_data, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good text."""
     docs = _table(spark, folder, "documents")
@@ -36,3 +43,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, predicted from its text."""
     docs = _table(spark, folder, "documents")
     return language_id.identify(docs, language_id.fit(docs))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under the lattice model and under plain word frequencies."""
+    return lattice_model.score(_table(spark, folder, "documents"), _vocabulary())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, and which."""
+    return decontamination.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's e-mail and IP addresses, card and phone numbers."""
+    docs = _table(spark, folder, "documents")
+    return private_data.find_private_data(docs, private_data.fit(docs))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's syncmer fingerprint, beside an edited copy's and the next document's."""
+    return fingerprints.fingerprint_documents(_table(spark, folder, "documents"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +14,8 @@ from parcelkit.functions.columns import q
 
 # Words are runs of anything but these characters: space, tab, line breaks, vertical tab, form feed.
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Different words that a task counts before it passes its sums on.
+COUNTED_IN_MEMORY = 500_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -46,3 +52,56 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, f
         .limit(rows)
     )
     return documents(docs).join(F.broadcast(ids), "doc_id")
+
+
+def count_words(docs: DataFrame, counted: Column, words=words_of) -> DataFrame:
+    """How often each word occurs: ``word``, ``n`` in all documents, and ``c`` in
+    those where ``counted`` is true.
+
+    Tasks count in memory and pass their sums on at a bounded number of words.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, rest = Counter(), Counter()
+
+        def flush() -> pd.DataFrame:
+            rows = pd.DataFrame({"word": [w.decode("utf-8", "replace") for part in (kept, rest) for w in part],
+                                 "n": np.fromiter((n for part in (kept, rest) for n in part.values()), np.int64),
+                                 "counted": [True] * len(kept) + [False] * len(rest)})
+            kept.clear()
+            rest.clear()
+            return rows
+
+        for batch in batches:
+            for text, yes in zip(batch["text"], batch["counted"]):
+                (kept if yes else rest).update(words(text))
+                if len(kept) + len(rest) > COUNTED_IN_MEMORY:
+                    yield flush()
+        yield flush()
+
+    rows = docs.select("text", counted.alias("counted")).mapInPandas(count, "word string, n long, counted boolean")
+    return rows.groupBy("word").agg(F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("counted"), F.col("n"))), F.lit(0)).alias("c"))
+
+
+def common_threshold(counts: DataFrame, most: int) -> float:
+    """The least ``n`` from which on no more than ``most`` words are as common.
+
+    Read off a histogram of the logarithm of ``n``, whose size depends on
+    neither the words nor the documents.
+    """
+    steps = counts.groupBy(F.ceil(F.log2("n") * 4).alias("step")).count().collect()
+    total = 0
+    for row in sorted(steps, key=lambda r: -r["step"]):
+        total += row["count"]
+        if total > most:
+            return 2 ** (row["step"] / 4) + 1e-6
+    return 0.0
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it.
+
+    The optimiser may write a column's expression into every place that reads
+    it, also inside a lambda that runs once per element; a lambda variable is
+    computed before.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
