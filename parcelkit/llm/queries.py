@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelkit.llm import decontamination, fingerprints, language_id, lattice_model, near_duplicates, private_data, quality, toxicity
+from parcelkit.llm import decontamination, fingerprints, language_id, lattice_model, lines, near_duplicates, private_data, quality, subwords, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's syncmer fingerprint, beside an edited copy's and the next document's."""
     return fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
+
+
+def subword_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as subword pieces, and the text they give back."""
+    return subwords.encode_and_decode(_table(spark, folder, "documents"), _vocabulary())
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier one."""
+    return lines.remove_repeated_lines(_table(spark, folder, "documents"))

@@ -54,17 +54,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, f
     return documents(docs).join(F.broadcast(ids), "doc_id")
 
 
-def count_words(docs: DataFrame, counted: Column, words=words_of) -> DataFrame:
+def count_words(docs: DataFrame, counted: Column, words: Callable = words_of, least: int = 1) -> DataFrame:
     """How often each word occurs: ``word``, ``n`` in all documents, and ``c`` in
     those where ``counted`` is true.
 
-    Tasks count in memory and pass their sums on at a bounded number of words.
+    Tasks count in memory and pass their sums on at a bounded number of words. A
+    ``least`` above 1 leaves out what a task saw less often: enough to tell
+    common words, at a fraction of the rows.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, rest = Counter(), Counter()
 
         def flush() -> pd.DataFrame:
-            rows = pd.DataFrame({"word": [w.decode("utf-8", "replace") for part in (kept, rest) for w in part],
+            for part in (kept, rest) if least > 1 else ():
+                for w in [w for w, n in part.items() if n < least]:
+                    del part[w]
+            rows = pd.DataFrame({"word": [w if isinstance(w, str) else w.decode("utf-8", "replace") for part in (kept, rest) for w in part],
                                  "n": np.fromiter((n for part in (kept, rest) for n in part.values()), np.int64),
                                  "counted": [True] * len(kept) + [False] * len(rest)})
             kept.clear()
