@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import q
-from parcelkit.llm.text import documents, let
+from parcelkit.llm.text import documents, let, without
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -109,5 +109,4 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    leaks = benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, q("doc_id") == F.col("_leak"), "left_anti")
+    return without(docs, benchmark_passages(docs, benchmark).select("doc_id"))

@@ -16,7 +16,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.functions.columns import q
 from parcelkit.llm.text import common_threshold, count_words, documents, words_of
 from parcelkit.sources.storage import new_table_path, write_and_read
 
@@ -134,9 +133,9 @@ def remove_repeated_lines(docs: DataFrame, most_common: int = 50_000) -> DataFra
     matched = first.join(near, (F.col("first.doc") == F.col("doc")) & (F.col("first.line") == F.col("line")), "left").select(
         "same", "first", "n", F.coalesce("near", F.lit(False)).alias("near")).filter(F.col("near") | (F.col("n") > 1))
     later = places.join(matched, "same").filter(F.col("near") | (F.struct("doc", "line") > F.col("first")))
-    gone = write_and_read(later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line").alias("_gone")), new_table_path(spark, "lines-gone"))
+    gone = _bounded(write_and_read(later.groupBy("doc").agg(F.collect_set("line").alias("gone")), new_table_path(spark, "lines-gone")))
 
-    kept = F.array_join(F.filter(F.split(q("text"), "\n"), lambda x, k: ~F.array_contains("_gone", k)), "\n")
-    text = F.when(F.col("_gone").isNull(), q("text")).otherwise(kept)
-    joined = docs.join(_bounded(gone), q("doc_id") == F.col("_doc"), "left")
-    return joined.select(*[text.alias("text") if c == "text" else q(c) for c in docs.columns])
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, k: ~F.array_contains(gone["gone"], k)), "\n")
+    text = F.when(gone["gone"].isNull(), docs["text"]).otherwise(kept)
+    joined = docs.join(gone, docs["doc_id"] == gone["doc"], "left")
+    return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -18,9 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.functions.columns import q
 from parcelkit.llm.components import connected_components
-from parcelkit.llm.text import documents, words_of
+from parcelkit.llm.text import documents, without, words_of
 from parcelkit.sources.storage import new_table_path, write_and_read
 
 BLOCK = 1 << 16
@@ -105,5 +104,4 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     document with the smallest id stays, with all its columns. Rows without an
     id stay."""
     groups = near_duplicates(docs, shingle_words, max_bits)
-    later = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(later, q("doc_id") == F.col("_later"), "left_anti")
+    return without(docs, groups.filter("doc_id <> component_id").select("doc_id"))

@@ -33,6 +33,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"\S*[0-9@]\S*")
 EDGE = ".,;:!?\"'()[]{}<>"
 FEATURES = 1 << 14
+# How much a token's own look can speak against a label (log scale); less than what a repetition says for it.
+AGAINST = 2.0
 
 Span = tuple[int, int, int]
 
@@ -176,7 +178,7 @@ def consistent_spans(texts: list[str], found: list[list[Span]], model: dict[str,
                 unary.append(np.where(np.arange(OTHER + 1) == kind, 0.0, -12.0))
             else:
                 scores = model["weights"][np.unique(token_features(text, start, end))].sum(axis=0) + model["bias"]
-                unary.append(np.maximum(scores - scores.max(), -4.0))
+                unary.append(np.maximum(scores - scores.max(), -AGAINST))
             if j:
                 edges.append((here - 1, here))
                 same.append(beside)

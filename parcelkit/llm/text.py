@@ -81,7 +81,8 @@ def count_words(docs: DataFrame, counted: Column, words: Callable = words_of, le
                 (kept if yes else rest).update(words(text))
                 if len(kept) + len(rest) > COUNTED_IN_MEMORY:
                     yield flush()
-        yield flush()
+        if kept or rest:
+            yield flush()
 
     rows = docs.select("text", counted.alias("counted")).mapInPandas(count, "word string, n long, counted boolean")
     return rows.groupBy("word").agg(F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("counted"), F.col("n"))), F.lit(0)).alias("c"))
@@ -110,3 +111,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     computed before.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is not in the first column of ``ids``; a null id is in no list."""
+    listed = ids.select(F.col(ids.columns[0]).alias("listed")).distinct()
+    return docs.join(listed, docs["doc_id"] == listed["listed"], "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.llm.ftrl import FtrlClassifier, softmax
-from parcelkit.llm.text import documents, held_out, labelled_sample
+from parcelkit.llm.text import documents, held_out, labelled_sample, without
 
 # Insults and abuse by kind. Every list is a voter.
 LEXICONS = {
@@ -173,5 +173,4 @@ def score(docs: DataFrame, model: dict, threshold: float = 0.3, folds: int = 4,
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents whose score stays under the threshold, with all their columns."""
-    toxic = score(docs, fit(docs, labels), threshold).filter("predicted = 1").select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"] == F.col("_toxic"), "left_anti")
+    return without(docs, score(docs, fit(docs, labels), threshold).filter("predicted = 1").select("doc_id"))
