@@ -95,7 +95,7 @@ def fit(docs: DataFrame, rows_per_language: int = 1000, epochs: int = 4, folds:
                 model.learn(i, v, target[y])
     weights, bias = model.weights()
     back = data[::5]
-    scores = np.array([v @ weights[i] + bias for i, v, _ in back]).reshape(len(back), -1)
+    scores = np.array([v @ weights[i] + bias for i, v, _ in back]).reshape(len(back), len(bias))
     return {"languages": languages, "idf": idf, "weights": weights, "bias": bias,
             "temperature": fit_temperature(scores, np.array([y for _, _, y in back], dtype=int))}
 
