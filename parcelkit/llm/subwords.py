@@ -12,7 +12,7 @@ task. The rest is segmented beside the document that holds it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -84,32 +84,46 @@ def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: float, k
     return lattice.select(*keys, F.aggregate("edges", begin, step, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
+def flatten(ids: Iterable, byte_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of several words in a row, characters outside the vocabulary as
+    their byte pieces, and the number of ids of each word."""
+    out: list[int] = []
+    ends = [0]
+    for row in ids:
+        for i in row:
+            out.extend([i] if i >= 0 else byte_ids[list(chr(-1 - i).encode("utf-8"))])
+        ends.append(len(out))
+    return np.array(out, np.int32), np.diff(ends)
+
+
 class KnownWords:
-    """Segmented words in flat arrays: small to send, quick to gather from."""
-
-    def __init__(self, words: list[str], ids: list, byte_ids: np.ndarray):
-        self.words, self.byte_ids = words, byte_ids
-        self.flat, self.ends = self.flatten(ids)
-
-    def flatten(self, ids: list) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, characters outside the vocabulary as their byte pieces, and each word's end."""
-        out: list[int] = []
-        ends = np.zeros(len(ids), np.int64)
-        for k, row in enumerate(ids):
-            for i in row:
-                if i < 0:
-                    out.extend(self.byte_ids[list(chr(-1 - i).encode("utf-8"))])
-                else:
-                    out.append(i)
-            ends[k] = len(out)
-        return np.array(out, np.int32), ends
+    """Segmented words as flat text and flat arrays: small to collect and to send."""
+
+    def __init__(self, segmented: DataFrame, byte_ids: np.ndarray):
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                flat, sizes = flatten(batch["ids"], byte_ids)
+                lengths = np.array([len(w) for w in batch["word"]], np.uint8)
+                yield pd.DataFrame({"letters": ["".join(batch["word"])], "lengths": [lengths.tobytes()], "flat": [flat.tobytes()],
+                                    "sizes": [sizes.astype(np.uint8).tobytes()]})
+
+        packs = segmented.select("word", "ids").mapInPandas(pack, "letters string, lengths binary, flat binary, sizes binary").collect()
+        self.letters = "".join(p.letters for p in packs)
+        self.lengths = np.frombuffer(b"".join(p.lengths for p in packs), np.uint8)
+        self.flat = np.frombuffer(b"".join(p.flat for p in packs), np.int32)
+        self.sizes = np.frombuffer(b"".join(p.sizes for p in packs), np.uint8)
 
     @cached_property
     def index(self) -> dict[str, int]:
-        return {w: k for k, w in enumerate(self.words)}
+        ends = self.lengths.cumsum(dtype=np.int64).tolist()
+        return {self.letters[i:j]: k for k, (i, j) in enumerate(zip([0, *ends], ends))}
+
+    @cached_property
+    def ends(self) -> np.ndarray:
+        return self.sizes.cumsum(dtype=np.int64)
 
 
-def encode(docs: DataFrame, vocabulary: str, most_common: int = 1_000_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_pieces`` and ``piece_ids``.
 
     The whole text is encoded, white space included, and :func:`decode` gives
@@ -125,8 +139,7 @@ def encode(docs: DataFrame, vocabulary: str, most_common: int = 1_000_000) -> Da
 
     counts = write_and_read(count_words(documents(docs), F.lit(True), units, least=2), new_table_path(spark, "unit-counts"))
     common = counts.filter(F.col("n") >= common_threshold(counts, most_common)).select("word")
-    found = segment(common, pieces, longest, unknown, ["word"]).toPandas()
-    known = KnownWords(found["word"].tolist(), found["ids"].tolist(), byte_ids)
+    known = KnownWords(segment(common, pieces, longest, unknown, ["word"]), byte_ids)
 
     @F.pandas_udf("array<string>")
     def other_words(texts: pd.Series) -> pd.Series:
@@ -146,7 +159,8 @@ def encode(docs: DataFrame, vocabulary: str, most_common: int = 1_000_000) -> Da
             for text, more, ids in zip(batch["text"], batch["words"], batch["ids"]):
                 flat, ends, extra = known.flat, known.ends, {}
                 if more is not None:
-                    more_flat, more_ends = known.flatten(list(ids))
+                    more_flat, more_sizes = flatten(ids, byte_ids)
+                    more_ends = more_sizes.cumsum()
                     extra = {w: k + len(words) for k, w in enumerate(more)}
                 cells = np.array([words[u] if u in words else extra[u] for u in units(text)], np.int64)
                 if extra:
