@@ -25,23 +25,29 @@ from parcelkit.sources.storage import new_table_path, write_and_read
 
 # A word with the space before it, a line break, or a run of spaces. Longer runs are cut; no piece crosses a cut.
 UNIT = re.compile(r" ?[^ \n]{1,48}|\n| {1,48}")
-UNKNOWN_PENALTY = 10.0
+UNKNOWN_COST = 10_000  # beyond the costliest piece
 # Vocabularies up to this many pieces are sent to every task; larger ones are joined by shuffling.
 BROADCAST_PIECES = 1_000_000
+# Spark groups lists in memory up to 128 groups a task and then sorts single rows, which multiplies their size. A
+# word's edges are a few hundred bytes, so a task can hold far more words than its share of the texts has.
+LISTS_IN_MEMORY = 1_000_000
 
 
 def units(text: str | None) -> list[str]:
     return UNIT.findall(text or "")
 
 
-def read_pieces(path: str) -> tuple[list[tuple[str, int, float]], np.ndarray, dict[int, bytes]]:
-    """A SentencePiece model file as rows ``(piece, id, score)``, the ids of the
-    256 byte pieces, and the bytes of every id. The vocabulary's mark for a
-    space is written as a space."""
+def read_pieces(path: str) -> tuple[list[tuple[str, int]], dict[str, int], np.ndarray, dict[int, bytes]]:
+    """A SentencePiece model file as rows ``(piece, cost)``, the id of every
+    piece, the ids of the 256 byte pieces, and the bytes of every id.
+
+    The vocabulary's mark for a space is written as a space. Costs are negated
+    scores in thousandths, so that sums are exact.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    rows, byte_ids, content = [], np.zeros(256, np.int32), {}
+    costs, ids, byte_ids, content = [], {}, np.zeros(256, np.int32), {}
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
@@ -49,49 +55,50 @@ def read_pieces(path: str) -> tuple[list[tuple[str, int, float]], np.ndarray, di
             content[i] = bytes([int(piece[3:5], 16)])
         elif not (model.is_control(i) or model.is_unknown(i)):
             piece = piece.replace("▁", " ")
-            rows.append((piece, i, model.get_score(i)))
+            costs.append((piece, round(-model.get_score(i) * 1e3)))
+            ids[piece] = i
             content[i] = piece.encode("utf-8")
-    return rows, byte_ids, content
+    return costs, ids, byte_ids, content
 
 
-def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: float, keys: list[str]) -> DataFrame:
-    """The best segmentation of each ``word``: its columns ``keys`` (which
-    identify a row and include ``word``) and ``ids``.
+def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: int, keys: list[str]) -> DataFrame:
+    """The best segmentation of each ``word`` of up to 63 characters: the columns
+    ``keys`` (which identify a row and include ``word``) and its ``parts``.
 
-    The path with the highest sum of scores wins; of equal ones, the one whose
-    last piece is longest. A character that is no piece becomes the number
-    ``-1 - code point``, at the cost ``unknown``.
+    The path with the least sum of costs wins; of equal ones, the one whose last
+    piece is longest. A character that is no piece is a part too, at the cost
+    ``unknown``. An edge is one number, its end, start and cost from the highest
+    bits down, so that edges sort by their ends and groups stay small.
     """
     start = words.withColumn("i", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)))
     ends = start.withColumn("j", F.explode(F.sequence(F.col("i") + 1, F.least(F.col("i") + longest, F.char_length("word")))))
     edges = ends.withColumn("piece", F.substring("word", F.col("i") + 1, F.col("j") - F.col("i"))).join(pieces, "piece", "left")
-    edges = edges.filter(F.col("id").isNotNull() | (F.col("j") == F.col("i") + 1))
-    edge = F.struct("j", "i", F.coalesce("id", -1 - F.ascii("piece")).alias("id"), F.coalesce("score", F.lit(unknown)).alias("score"))
+    edges = edges.filter(F.col("cost").isNotNull() | (F.col("j") == F.col("i") + 1))
+    edge = F.shiftleft(F.col("j").cast("long"), 56) + F.shiftleft(F.col("i").cast("long"), 48) + F.coalesce("cost", F.lit(unknown))
     lattice = edges.groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    state = "array<struct<score:double,ids:array<int>>>"
+    state = "array<struct<cost:bigint,cuts:array<int>>>"
 
     def step(best, e):
-        before = F.get(best, e["i"])
-        path = F.struct((before["score"] + e["score"]).alias("score"), F.concat(before["ids"], F.array(e["id"])).alias("ids"))
-        last = F.get(best, e["j"])
-        return (
-            F.when(last.isNull(), F.concat(best, F.array(path)))
-            .when(before["score"] + e["score"] > last["score"], F.concat(F.slice(best, F.lit(1), e["j"]), F.array(path)))
-            .otherwise(best)
-        )
+        end, begin = F.shiftright(e, 56).cast("int"), F.shiftright(e, 48).bitwiseAND(F.lit(255)).cast("int")
+        before, last = F.get(best, begin), F.get(best, end)
+        cost = before["cost"] + e.bitwiseAND(F.lit((1 << 48) - 1))
+        path = F.array(F.struct(cost.alias("cost"), F.concat(before["cuts"], F.array(end)).alias("cuts")))
+        return F.when(last.isNull(), F.concat(best, path)).when(cost < last["cost"], F.concat(F.slice(best, F.lit(1), end), path)).otherwise(best)
 
-    begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))).cast(state)
-    return lattice.select(*keys, F.aggregate("edges", begin, step, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    begin = F.array(F.struct(F.lit(0).alias("cost"), F.array(F.lit(0)).alias("cuts"))).cast(state)
+    cuts = lattice.select(*keys, F.aggregate("edges", begin, step, lambda best: F.element_at(best, -1)["cuts"]).alias("cuts"))
+    parts = F.zip_with("cuts", F.slice("cuts", F.lit(2), F.size("cuts") - 1), lambda i, j: F.substring(F.col("word"), i + 1, j - i))
+    return cuts.select(*keys, F.slice(parts, F.lit(1), F.size("cuts") - 1).alias("parts"))
 
 
-def flatten(ids: Iterable, byte_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def flatten(parts: Iterable, ids: dict[str, int], byte_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of several words in a row, characters outside the vocabulary as
     their byte pieces, and the number of ids of each word."""
     out: list[int] = []
     ends = [0]
-    for row in ids:
-        for i in row:
-            out.extend([i] if i >= 0 else byte_ids[list(chr(-1 - i).encode("utf-8"))])
+    for row in parts:
+        for part in row:
+            out.extend([ids[part]] if part in ids else byte_ids[list(part.encode("utf-8"))])
         ends.append(len(out))
     return np.array(out, np.int32), np.diff(ends)
 
@@ -99,15 +106,15 @@ def flatten(ids: Iterable, byte_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class KnownWords:
     """Segmented words as flat text and flat arrays: small to collect and to send."""
 
-    def __init__(self, segmented: DataFrame, byte_ids: np.ndarray):
+    def __init__(self, segmented: DataFrame, ids: dict[str, int], byte_ids: np.ndarray):
         def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                flat, sizes = flatten(batch["ids"], byte_ids)
+                flat, sizes = flatten(batch["parts"], ids, byte_ids)
                 lengths = np.array([len(w) for w in batch["word"]], np.uint8)
                 yield pd.DataFrame({"letters": ["".join(batch["word"])], "lengths": [lengths.tobytes()], "flat": [flat.tobytes()],
                                     "sizes": [sizes.astype(np.uint8).tobytes()]})
 
-        packs = segmented.select("word", "ids").mapInPandas(pack, "letters string, lengths binary, flat binary, sizes binary").collect()
+        packs = segmented.select("word", "parts").mapInPandas(pack, "letters string, lengths binary, flat binary, sizes binary").collect()
         self.letters = "".join(p.letters for p in packs)
         self.lengths = np.frombuffer(b"".join(p.lengths for p in packs), np.uint8)
         self.flat = np.frombuffer(b"".join(p.flat for p in packs), np.int32)
@@ -131,15 +138,16 @@ def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> Data
     their own row.
     """
     spark = docs.sparkSession
-    rows, byte_ids, _ = read_pieces(vocabulary)
-    pieces = spark.createDataFrame(rows, "piece string, id int, score double")
+    rows, ids, byte_ids, _ = read_pieces(vocabulary)
+    pieces = spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "cost"]), "piece string, cost long")
     if len(rows) <= BROADCAST_PIECES:
         pieces = F.broadcast(pieces)
-    longest, unknown = max(len(r[0]) for r in rows), min(r[2] for r in rows) - UNKNOWN_PENALTY
+    longest, unknown = max(len(r[0]) for r in rows), max(r[1] for r in rows) + UNKNOWN_COST
 
+    spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", LISTS_IN_MEMORY)
     counts = write_and_read(count_words(documents(docs), F.lit(True), units, least=2), new_table_path(spark, "unit-counts"))
     common = counts.filter(F.col("n") >= common_threshold(counts, most_common)).select("word")
-    known = KnownWords(segment(common, pieces, longest, unknown, ["word"]), byte_ids)
+    known = KnownWords(segment(common, pieces, longest, unknown, ["word"]), ids, byte_ids)
 
     @F.pandas_udf("array<string>")
     def other_words(texts: pd.Series) -> pd.Series:
@@ -148,27 +156,26 @@ def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> Data
 
     # Texts move once, by id; the rows made from them stay beside them.
     placed = documents(docs).withColumn("place", F.xxhash64("doc_id")).repartition("place")
-    other = placed.select("place", F.explode(other_words("text")).alias("word"))
-    by_word = segment(other, pieces, longest, unknown, ["place", "word"])
-    by_place = by_word.groupBy("place").agg(F.collect_list("word").alias("words"), F.collect_list("ids").alias("ids"))
+    other = placed.select("place", "doc_id", F.explode(other_words("text")).alias("word"))
+    by_word = segment(other, pieces, longest, unknown, ["place", "doc_id", "word"])
+    by_place = by_word.groupBy("place").agg(F.collect_list("word").alias("words"), F.collect_list("parts").alias("parts"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = known.index
         for batch in batches:
             out = []
-            for text, more, ids in zip(batch["text"], batch["words"], batch["ids"]):
+            for text, more, parts in zip(batch["text"], batch["words"], batch["parts"]):
                 flat, ends, extra = known.flat, known.ends, {}
                 if more is not None:
-                    more_flat, more_sizes = flatten(ids, byte_ids)
+                    more_flat, more_sizes = flatten(parts, ids, byte_ids)
                     more_ends = more_sizes.cumsum()
                     extra = {w: k + len(words) for k, w in enumerate(more)}
                 cells = np.array([words[u] if u in words else extra[u] for u in units(text)], np.int64)
                 if extra:
                     inner = cells < len(words)
-                    parts = [_spans(ends, cells[inner]), _spans(more_ends, cells[~inner] - len(words))]
                     begin, size = np.zeros(len(cells), np.int64), np.zeros(len(cells), np.int64)
-                    begin[inner], size[inner] = parts[0]
-                    begin[~inner], size[~inner] = parts[1]
+                    begin[inner], size[inner] = _spans(ends, cells[inner])
+                    begin[~inner], size[~inner] = _spans(more_ends, cells[~inner] - len(words))
                     begin[~inner] += len(flat)
                     out.append(_gather([flat, more_flat], begin, size))
                 else:
@@ -176,7 +183,7 @@ def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> Data
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_pieces": [len(x) for x in out], "piece_ids": out})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return placed.join(by_place, "place", "left").select("doc_id", "text", "words", "ids").mapInPandas(
+    return placed.join(by_place, "place", "left").select("doc_id", "text", "words", "parts").mapInPandas(
         write, f"doc_id {id_type}, n_pieces long, piece_ids array<int>")
 
 
@@ -199,7 +206,7 @@ def _gather(parts: list[np.ndarray], begin: np.ndarray, size: np.ndarray) -> np.
 
 def decoder(spark: SparkSession, vocabulary: str) -> Callable:
     """A column function from ``piece_ids`` to text."""
-    content = read_pieces(vocabulary)[2]
+    content = read_pieces(vocabulary)[3]
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:

@@ -181,21 +181,21 @@ def test_encoding_gives_every_text_back(spark, docs, texts):
 
 def test_segmentation_is_the_best_path(spark):
     rng = random.Random(2)
-    pieces = {p: -rng.random() * 5 for p in ["a", "b", "c", "ab", "bc", "abc", "ca", "cab", "bb"]}
-    table_ = spark.createDataFrame([(p, i, s) for i, (p, s) in enumerate(pieces.items())], "piece string, id int, score double")
+    costs = {p: rng.randint(1, 50) for p in ["a", "b", "c", "ab", "bc", "abc", "ca", "cab", "bb"]}
+    pieces = spark.createDataFrame(list(costs.items()), "piece string, cost long")
     words = list({"".join(rng.choice("abcx") for _ in range(rng.randint(1, 9))) for _ in range(80)})
-    got = {r.word: r.ids for r in subwords.segment(spark.createDataFrame([(w,) for w in words], "word string"), table_, 3, -20.0, ["word"]).collect()}
-    names, scores = list(pieces), list(pieces.values())
+    rows = subwords.segment(spark.createDataFrame([(w,) for w in words], "word string"), pieces, 3, 200, ["word"]).collect()
+    assert len(rows) == len(words)
 
     def best(w):
-        top = [0.0]
+        least = [0]
         for j in range(1, len(w) + 1):
-            top.append(max(top[i] + pieces.get(w[i:j], -20.0 if j == i + 1 else -math.inf) for i in range(max(0, j - 3), j)))
-        return top[-1]
+            least.append(min(least[i] + costs.get(w[i:j], 200 if j == i + 1 else math.inf) for i in range(max(0, j - 3), j)))
+        return least[-1]
 
-    for w in words:
-        assert "".join(names[i] if i >= 0 else chr(-1 - i) for i in got[w]) == w
-        assert sum(scores[i] if i >= 0 else -20.0 for i in got[w]) == pytest.approx(best(w))
+    for word, parts in rows:
+        assert "".join(parts) == word
+        assert sum(costs.get(p, 200) for p in parts) == best(word)
 
 
 def test_lattice_sums_all_segmentations():
