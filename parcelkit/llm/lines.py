@@ -23,7 +23,8 @@ from parcelkit.sources.storage import new_table_path, write_and_read
 LEAST_WORDS = 5
 # Lists of lines up to this size (about 100 MB) are sent to every task; longer ones are joined by shuffling.
 BROADCAST_LINES = 4_000_000
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
+TEXTS_AT_ONCE = 1000
 
 
 def _bounded(df: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def line_sets(docs: DataFrame, common: list[str]) -> DataFrame:
                 key = seen[word] = digest(word) >> 32
             return key
 
-        for batch in batches:
+        for batch in (b[i:i + TEXTS_AT_ONCE] for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             doc, line, words, same = [], [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 for k, row in enumerate((text or "").split("\n")):

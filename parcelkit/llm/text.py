@@ -15,7 +15,7 @@ from parcelkit.functions.columns import q
 # Words are runs of anything but these characters: space, tab, line breaks, vertical tab, form feed.
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 # Different words that a task counts before it passes its sums on.
-COUNTED_IN_MEMORY = 500_000
+COUNTED_IN_MEMORY = 200_000
 
 
 def words_of(text: str | None) -> list[bytes]:
