@@ -39,8 +39,12 @@ def t_two_sided_from_r(r: Column, n: Column) -> Column:
 
 
 def normal_two_sided(z: Column) -> Column:
-    """Two-sided p of a standard normal statistic, capped at 1."""
-    erfc = F.reflect(F.lit(_ERF), F.lit("erfc"), F.abs(_d(z)) / F.lit(math.sqrt(2.0)))
+    """Two-sided p of the size of a deviation, in standard deviations; at most 1.
+
+    A continuity correction can turn a tiny deviation negative, which is no
+    evidence at all: p is then 1.
+    """
+    erfc = F.reflect(F.lit(_ERF), F.lit("erfc"), _d(z) / F.lit(math.sqrt(2.0)))
     return F.when(z.isNull(), F.lit(None).cast("double")).otherwise(F.least(erfc.cast("double"), F.lit(1.0)))
 
 

@@ -66,12 +66,12 @@ def column_info(df: DataFrame) -> DataFrame:
 
 def nulls_by_column(df: DataFrame) -> DataFrame:
     """Rows missing each column, as a number and a percentage of all rows."""
-    flags = df.select(*[q(c).isNull().cast("int").alias(c) for c in df.columns])
-    long = long_values(flags, df.columns, "int")
-    return long.groupBy("column_name").agg(
-        F.sum("value").cast("long").alias("num_rows_missing"),
-        (F.lit(100.0) * F.sum("value") / F.count(F.lit(1))).alias("percent_rows_missing"),
-    )
+    held = df.agg(F.count(F.lit(1)).alias("_n"), F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.count(q(c)).alias("held")) for c in df.columns
+    ]).alias("_a")).filter("_n > 0")
+    missing = F.col("_n") - F.col("held")
+    return held.select("_n", F.explode("_a").alias("_s")).select("_n", "_s.*").select(
+        "column_name", missing.alias("num_rows_missing"), (F.lit(100.0) * missing / F.col("_n")).alias("percent_rows_missing"))
 
 
 def nulls_by_row(df: DataFrame) -> DataFrame:

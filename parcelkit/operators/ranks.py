@@ -73,11 +73,12 @@ def default_buckets(df: DataFrame) -> int:
 def u_summary(n1: int, n2: int, u: float, ties: float) -> dict:
     """U with its tie-corrected normal approximation and continuity correction."""
     n = n1 + n2
-    out = {"n1": n1, "n2": n2, "u_stat": u if n1 and n2 else None, "z": None}
+    out = {"n1": n1, "n2": n2, "u_stat": u if n1 and n2 else None, "z": None, "z_less": None, "z_greater": None}
     if n1 and n2 and n > 1:
         var = n1 * n2 / 12.0 * ((n + 1) - ties / (n * (n - 1)))
         if var > 0:
-            out["z"] = (abs(u - n1 * n2 / 2.0) - 0.5) / math.sqrt(var)
+            off, sd = u - n1 * n2 / 2.0, math.sqrt(var)
+            out.update(z=(abs(off) - 0.5) / sd, z_less=(off + 0.5) / sd, z_greater=(off - 0.5) / sd)
     return out
 
 

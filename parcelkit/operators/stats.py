@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import q
-from parcelkit.functions.pvalues import chi2_upper_tail, normal_two_sided, t_two_sided_from_r
+from parcelkit.functions.pvalues import chi2_upper_tail, normal_one_sided, normal_two_sided, t_two_sided_from_r
 from parcelkit.operators.gram import pair_statistics, pairwise_sums
 from parcelkit.operators.ranks import rank_sum_one_vs_rest, rank_sum_two_samples
 
@@ -173,12 +173,19 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     F.col("r").alias("corr"))
 
 
-def mann_whitney(df: DataFrame, value: str, group: str, first, second) -> DataFrame:
-    """Rank-sum test of ``value`` between the rows of two groups."""
-    s = rank_sum_two_samples(df, value, q(group), first, second).get((), {"n1": 0, "n2": 0, "u_stat": None, "z": None})
+def mann_whitney(df: DataFrame, value: str, group: str, first, second, alternative: str = "two-sided") -> DataFrame:
+    """Rank-sum test of ``value`` between the rows of two groups.
+
+    ``alternative`` says how the first group differs from the second if the
+    test rejects: 'two-sided', 'less' or 'greater'. The one-sided ``z`` keeps its
+    sign.
+    """
+    key = {"two-sided": "z", "less": "z_less", "greater": "z_greater"}[alternative]
+    s = rank_sum_two_samples(df, value, q(group), first, second).get((), {"n1": 0, "n2": 0, "u_stat": None, key: None})
     spark: SparkSession = df.sparkSession
-    out = spark.createDataFrame([(s["n1"], s["n2"], s["u_stat"], s["z"])], "n1 bigint, n2 bigint, u_stat double, z double")
-    return out.withColumn("p_value", normal_two_sided(F.col("z")))
+    out = spark.createDataFrame([(s["n1"], s["n2"], s["u_stat"], s[key])], "n1 bigint, n2 bigint, u_stat double, z double")
+    z = F.col("z")
+    return out.withColumn("p_value", normal_two_sided(z) if key == "z" else normal_one_sided(z, upper=alternative == "greater"))
 
 
 def mann_whitney_by(df: DataFrame, value: str, group: str, first, second, by: str) -> DataFrame:

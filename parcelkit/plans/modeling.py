@@ -96,20 +96,16 @@ def fit(split_df: DataFrame, kind: str = "ols", alpha: float = 0.0) -> FittedReg
     return FittedRegression(scaler, mom, model, frame)
 
 
-def predictions(split_df: DataFrame, fitted: FittedRegression | None = None) -> DataFrame:
-    """id, split, logerror, yhat, and the two baselines: the mean train
-    target and the median train prediction."""
+def predictions(split_df: DataFrame, fitted: FittedRegression | None = None, with_median: bool = True) -> DataFrame:
+    """id, split, logerror, yhat, and the baselines: the mean train target and,
+    ``with_median``, the median train prediction."""
     fitted = fitted or fit(split_df)
     base = fitted.frame.select("id", "split", q(P.TARGET), fitted.prediction().alias("yhat"))
+    out = base.withColumn("yhat_baseline", F.lit(fitted.moments.mean_y))
+    if not with_median:
+        return out
     med = median(base.filter(is_train()), "yhat").get(())
-    return base.select(
-        "id",
-        "split",
-        q(P.TARGET),
-        "yhat",
-        F.lit(fitted.moments.mean_y).alias("yhat_baseline"),
-        F.lit(med).cast("double").alias("yhat_median"),
-    )
+    return out.withColumn("yhat_median", F.lit(med).cast("double"))
 
 
 def split_errors(pred: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ from parcelkit.plans import preset as P
 from parcelkit.plans.extract import extract
 from parcelkit.plans.prepare import prepared
 from parcelkit.sources import csvio
-from parcelkit.sources.storage import new_table_path
-from parcelkit.sources.tables import LOOKUPS, PROPERTIES, SALES, double_columns, numeric_columns, read_table, string_columns
+from parcelkit.sources.storage import new_table_path, write_and_read
+from parcelkit.sources.tables import LOOKUPS, PROPERTIES, SALES, double_columns, numeric_columns, read_table, string_columns, table_path
 
 SAMPLE_SEED = 42
 LASSO_ALPHA = 0.0005
@@ -435,8 +435,13 @@ def baseline_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return g.select("split", "n", sse.alias("sse"), F.col("_v").alias("mse"), F.sqrt("_v").alias("rmse"))
 
 
+def stored_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored table of every row's split, target, prediction and mean baseline."""
+    return write_and_read(M.predictions(M.split_table(spark, sf_dir), with_median=False), new_table_path(spark, "predictions"))
+
+
 def _errors_by_split(spark, sf_dir):
-    pred = baseline_predictions(spark, sf_dir)
+    pred = stored_predictions(spark, sf_dir)
     errs = {r["split"]: r for r in M.split_errors(pred).collect()}
     base = pred.filter(M.is_train()).agg(
         F.sum((F.col("yhat_baseline") - F.col("logerror")) ** 2).alias("sse"), F.count(F.lit(1)).alias("n")
@@ -514,7 +519,7 @@ def baseline_verdict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, sf_dir: str) -> DataFrame:
     pred = baseline_predictions(spark, sf_dir).filter(F.col("split") == "test")
-    return sample_n(pred.select("id", "logerror", "yhat_baseline", "yhat"), 1000, SAMPLE_SEED)
+    return sample_n(pred.select("id", "logerror", "yhat_baseline", "yhat"), 1000, SAMPLE_SEED, key_cols=["id"])
 
 
 def residual_vs_actual(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -523,7 +528,7 @@ def residual_vs_actual(spark: SparkSession, sf_dir: str) -> DataFrame:
         "id", "logerror", (F.col("yhat") - F.col("logerror")).alias("residual"),
         (F.col("yhat_baseline") - F.col("logerror")).alias("residual_baseline"),
     )
-    return sample_n(rows, 1000, SAMPLE_SEED)
+    return sample_n(rows, 1000, SAMPLE_SEED, key_cols=["id"])
 
 
 # ---------------------------------------------------------------- stream
@@ -535,7 +540,7 @@ def latest_sale_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     from parcelkit.streaming import latest_sale as S
 
     base = new_table_path(spark, "latest-sale")
-    query = S.start(spark, sf_dir, f"{base}/table", f"{base}/checkpoint", glob=f"{SALES}.parquet")
+    query = S.start(spark, table_path(sf_dir, SALES), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return S.read_state(spark, f"{base}/table")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import q
@@ -132,7 +132,10 @@ def bivariate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         parts.append(to_long("describe_by_class", d, "_g", [], ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]))
         mw = T.mann_whitney_by(ql, "value", CLASS_COLUMN, 0, 1, "feature")
         parts.append(to_long("rank_sum", mw, "feature", [], ["n1", "n2", "u_stat", "z", "p_value"]))
-        lv = V.letter_values(ql, "value", "_g")
+        means = ql.groupBy("feature", "_g").agg(F.sum("value").alias("_s"), F.count("value").alias("_n"))
+        of_feature = Window.partitionBy("feature")
+        means = means.select("_g", (F.sum("_s").over(of_feature) / F.sum("_n").over(of_feature)).alias("overall_mean"))
+        lv = V.letter_values(ql, "value", "_g").drop("overall_mean").join(means, "_g")
         parts.append(to_long("letter_values", lv, "_g", ["depth"], ["lower", "upper", "overall_mean"]))
     return _union(parts, spark)
 

@@ -99,13 +99,22 @@ def read_state(spark: SparkSession, table_dir: str, before: int | None = None) -
 
 
 def upsert_batch(table_dir: str):
-    """A ``foreachBatch`` function merging each batch into the stored table."""
+    """A ``foreachBatch`` function merging each batch into the stored table.
+
+    It deletes the versions it wrote itself once two newer ones are finished: the
+    newest is the table, and the one before is the base of a batch that re-runs.
+    """
+    written: list[int] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = read_state(spark, table_dir, before=batch_id)
         merged = merge(current, summarise(batch))
         merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
+        written.append(batch_id)
+        while len(written) > 2:
+            fs, old = _fs(spark, _version_path(table_dir, written.pop(0)))
+            fs.delete(old, True)
 
     return run
 
@@ -129,10 +138,14 @@ def start(
     glob: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Streams Parquet sale files from ``source`` in file order into the
-    stored table at ``table_dir``. With ``available_now`` the query processes
+    """Streams Parquet sale files from ``source``, a folder or one file, in file
+    order into the stored table at ``table_dir``. With ``available_now`` the query processes
     what is there and stops; otherwise it keeps polling for new files."""
     reader = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    fs, path = _fs(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        # A stream watches folders: take the file's own and look for nothing else there.
+        source, glob = path.getParent().toString(), path.getName()
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(source)
