@@ -14,23 +14,28 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelkit.llm.lattice_model import read_vocabulary
 from parcelkit.llm.text import common_threshold, count_words, documents
 from parcelkit.sources.storage import new_table_path, write_and_read
 
-# A word with the space before it, a line break, or a run of spaces. Longer runs are cut; no piece crosses a cut.
-UNIT = re.compile(r" ?[^ \n]{1,48}|\n| {1,48}")
+# Letters, digits or other signs with the space before them, a line break, or a run of spaces. Pieces hold one kind of
+# character, so cutting here loses none and leaves far fewer different words. Longer runs are cut, and no piece crosses a cut.
+UNIT = re.compile(r" ?[^\W\d_]{1,48}| ?(?:[^\w \n]|_){1,48}| ?\d{1,48}|\n| {1,48}")
 UNKNOWN_COST = 10_000  # beyond the costliest piece
 # Vocabularies up to this many pieces are sent to every task; larger ones are joined by shuffling.
 BROADCAST_PIECES = 1_000_000
 # Spark groups lists in memory up to 128 groups a task and then sorts single rows, which multiplies their size. A
 # word's edges are a few hundred bytes, so a task can hold far more words than its share of the texts has.
 LISTS_IN_MEMORY = 1_000_000
+TEXTS_AT_ONCE = 1000
 
 
 def units(text: str | None) -> list[str]:
@@ -42,23 +47,19 @@ def read_pieces(path: str) -> tuple[list[tuple[str, int]], dict[str, int], np.nd
     piece, the ids of the 256 byte pieces, and the bytes of every id.
 
     The vocabulary's mark for a space is written as a space. Costs are negated
-    scores in thousandths, so that sums are exact.
+    log probabilities in thousandths, so that sums are exact.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    costs, ids, byte_ids, content = [], {}, np.zeros(256, np.int32), {}
-    for i in range(model.get_piece_size()):
-        piece = model.id_to_piece(i)
-        if model.is_byte(i):
-            byte_ids[int(piece[3:5], 16)] = i
-            content[i] = bytes([int(piece[3:5], 16)])
-        elif not (model.is_control(i) or model.is_unknown(i)):
-            piece = piece.replace("▁", " ")
-            costs.append((piece, round(-model.get_score(i) * 1e3)))
-            ids[piece] = i
-            content[i] = piece.encode("utf-8")
-    return costs, ids, byte_ids, content
+    pieces, log_p = read_vocabulary(path)
+    ids = {piece.replace("▁", " "): model.piece_to_id(piece) for piece in pieces}
+    content = {i: piece.encode("utf-8") for piece, i in ids.items()}
+    byte_ids = np.zeros(256, np.int32)
+    for i in filter(model.is_byte, range(model.get_piece_size())):
+        byte = int(model.id_to_piece(i)[3:5], 16)
+        byte_ids[byte], content[i] = i, bytes([byte])
+    return list(zip(ids, np.round(-1e3 * log_p).astype(int).tolist())), ids, byte_ids, content
 
 
 def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: int, keys: list[str]) -> DataFrame:
@@ -67,28 +68,33 @@ def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: int, key
 
     The path with the least sum of costs wins; of equal ones, the one whose last
     piece is longest. A character that is no piece is a part too, at the cost
-    ``unknown``. An edge is one number, its end, start and cost from the highest
-    bits down, so that edges sort by their ends and groups stay small.
+    ``unknown``.
+
+    An edge is one number: from the highest bits down its end, cost and start, so
+    that edges sort by their ends. The fold keeps such a number, the least cost
+    and the last start, for each position reached.
     """
     start = words.withColumn("i", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)))
     ends = start.withColumn("j", F.explode(F.sequence(F.col("i") + 1, F.least(F.col("i") + longest, F.char_length("word")))))
     edges = ends.withColumn("piece", F.substring("word", F.col("i") + 1, F.col("j") - F.col("i"))).join(pieces, "piece", "left")
     edges = edges.filter(F.col("cost").isNotNull() | (F.col("j") == F.col("i") + 1))
-    edge = F.shiftleft(F.col("j").cast("long"), 56) + F.shiftleft(F.col("i").cast("long"), 48) + F.coalesce("cost", F.lit(unknown))
+    edge = F.shiftleft(F.col("j").cast("long"), 56) + F.shiftleft(F.coalesce("cost", F.lit(unknown)).cast("long"), 8) + F.col("i")
     lattice = edges.groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    state = "array<struct<cost:bigint,cuts:array<int>>>"
 
-    def step(best, e):
-        end, begin = F.shiftright(e, 56).cast("int"), F.shiftright(e, 48).bitwiseAND(F.lit(255)).cast("int")
-        before, last = F.get(best, begin), F.get(best, end)
-        cost = before["cost"] + e.bitwiseAND(F.lit((1 << 48) - 1))
-        path = F.array(F.struct(cost.alias("cost"), F.concat(before["cuts"], F.array(end)).alias("cuts")))
-        return F.when(last.isNull(), F.concat(best, path)).when(cost < last["cost"], F.concat(F.slice(best, F.lit(1), end), path)).otherwise(best)
+    def step(best: Column, e: Column) -> Column:
+        end, begin = F.shiftright(e, 56).cast("int"), e.bitwiseAND(F.lit(255)).cast("int")
+        path = F.get(best, begin).bitwiseAND(F.lit(-256)) + e.bitwiseAND(F.lit((1 << 56) - 1))
+        return F.concat(F.slice(best, F.lit(1), end), F.array(F.least(path, F.get(best, end))))
+
+    def cuts(best: Column) -> Column:
+        def back(found: Column, k: Column) -> Column:
+            return F.when(F.get(found, F.lit(0)) == k, F.concat(F.array(F.get(best, k).bitwiseAND(F.lit(255)).cast("int")), found)).otherwise(found)
+
+        return F.aggregate(F.sequence(F.size(best) - 1, F.lit(1), F.lit(-1)), F.array(F.size(best) - 1), back)
 
-    begin = F.array(F.struct(F.lit(0).alias("cost"), F.array(F.lit(0)).alias("cuts"))).cast(state)
-    cuts = lattice.select(*keys, F.aggregate("edges", begin, step, lambda best: F.element_at(best, -1)["cuts"]).alias("cuts"))
+    found = lattice.select(*keys, F.aggregate("edges", F.array(F.lit(0).cast("long")), step, cuts).alias("cuts"))
     parts = F.zip_with("cuts", F.slice("cuts", F.lit(2), F.size("cuts") - 1), lambda i, j: F.substring(F.col("word"), i + 1, j - i))
-    return cuts.select(*keys, F.slice(parts, F.lit(1), F.size("cuts") - 1).alias("parts"))
+    return found.select(*keys, F.slice(parts, F.lit(1), F.size("cuts") - 1).alias("parts"))
 
 
 def flatten(parts: Iterable, ids: dict[str, int], byte_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +110,7 @@ def flatten(parts: Iterable, ids: dict[str, int], byte_ids: np.ndarray) -> tuple
 
 
 class KnownWords:
-    """Segmented words as flat text and flat arrays: small to collect and to send."""
+    """Segmented words, the most common first, as flat text and flat arrays: small to collect and to send."""
 
     def __init__(self, segmented: DataFrame, ids: dict[str, int], byte_ids: np.ndarray):
         def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,7 +120,8 @@ class KnownWords:
                 yield pd.DataFrame({"letters": ["".join(batch["word"])], "lengths": [lengths.tobytes()], "flat": [flat.tobytes()],
                                     "sizes": [sizes.astype(np.uint8).tobytes()]})
 
-        packs = segmented.select("word", "parts").mapInPandas(pack, "letters string, lengths binary, flat binary, sizes binary").collect()
+        packs = segmented.orderBy(F.desc("n"), "word").select("word", "parts").mapInPandas(
+            pack, "letters string, lengths binary, flat binary, sizes binary").collect()
         self.letters = "".join(p.letters for p in packs)
         self.lengths = np.frombuffer(b"".join(p.lengths for p in packs), np.uint8)
         self.flat = np.frombuffer(b"".join(p.flat for p in packs), np.int32)
@@ -125,9 +132,15 @@ class KnownWords:
         ends = self.lengths.cumsum(dtype=np.int64).tolist()
         return {self.letters[i:j]: k for k, (i, j) in enumerate(zip([0, *ends], ends))}
 
-    @cached_property
-    def ends(self) -> np.ndarray:
-        return self.sizes.cumsum(dtype=np.int64)
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones: small numbers take little room."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
 def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> DataFrame:
@@ -143,47 +156,57 @@ def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> Data
     if len(rows) <= BROADCAST_PIECES:
         pieces = F.broadcast(pieces)
     longest, unknown = max(len(r[0]) for r in rows), max(r[1] for r in rows) + UNKNOWN_COST
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", LISTS_IN_MEMORY)
     counts = write_and_read(count_words(documents(docs), F.lit(True), units, least=2), new_table_path(spark, "unit-counts"))
-    common = counts.filter(F.col("n") >= common_threshold(counts, most_common)).select("word")
-    known = KnownWords(segment(common, pieces, longest, unknown, ["word"]), ids, byte_ids)
+    # Words move before they are cut up; the rows made from them stay where they are.
+    common = counts.filter(F.col("n") >= common_threshold(counts, most_common)).select("word", "n").repartition(tasks, "word")
+    known = KnownWords(segment(common, pieces, longest, unknown, ["word", "n"]), ids, byte_ids)
 
-    @F.pandas_udf("array<string>")
-    def other_words(texts: pd.Series) -> pd.Series:
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every text as numbers of known words, followed by numbers of its own ``others``."""
         words = known.index
-        return pd.Series([list({u for u in units(t) if u not in words}) for t in texts], dtype=object)
+        for batch in (b[i:i + TEXTS_AT_ONCE] for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+            cells, others = [], []
+            for text in batch["text"]:
+                found, more = units(text), {}
+                row = np.fromiter(map(words.get, found, repeat(-1)), np.int32, len(found))
+                for k in np.flatnonzero(row < 0).tolist():
+                    row[k] = more.setdefault(found[k], len(words) + len(more))
+                cells.append(pack_numbers(row))
+                others.append(list(more))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "cells": cells, "others": others})
 
-    # Texts move once, by id; the rows made from them stay beside them.
-    placed = documents(docs).withColumn("place", F.xxhash64("doc_id")).repartition("place")
-    other = placed.select("place", "doc_id", F.explode(other_words("text")).alias("word"))
-    by_word = segment(other, pieces, longest, unknown, ["place", "doc_id", "word"])
-    by_place = by_word.groupBy("place").agg(F.collect_list("word").alias("words"), F.collect_list("parts").alias("parts"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    placed = documents(docs).mapInPandas(look_up, f"doc_id {id_type}, cells binary, others array<string>")
+    placed = placed.withColumn("place", F.xxhash64("doc_id", "cells")).repartition(tasks, "place")
+    # Both uses of the placed rows read all their columns and the join's sides share no column, so that Spark recognises
+    # the repeated part and looks up and moves the rows once.
+    other = placed.select("place", "doc_id", F.length("cells").alias("size"), F.explode("others").alias("word"))
+    by_word = segment(other, pieces, longest, unknown, ["place", "doc_id", "size", "word"])
+    by_place = by_word.groupBy("place").agg(F.collect_list("parts").alias("parts")).select(F.col("place").alias("home"), "parts")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = known.index
-        for batch in batches:
+        known_ends = known.sizes.cumsum(dtype=np.int64)
+        for batch in (b[i:i + TEXTS_AT_ONCE] for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             out = []
-            for text, more, parts in zip(batch["text"], batch["words"], batch["parts"]):
-                flat, ends, extra = known.flat, known.ends, {}
-                if more is not None:
-                    more_flat, more_sizes = flatten(parts, ids, byte_ids)
-                    more_ends = more_sizes.cumsum()
-                    extra = {w: k + len(words) for k, w in enumerate(more)}
-                cells = np.array([words[u] if u in words else extra[u] for u in units(text)], np.int64)
-                if extra:
-                    inner = cells < len(words)
+            for cells, others, parts in zip(batch["cells"], batch["others"], batch["parts"]):
+                cells = unpack_numbers(cells)
+                if len(others):
+                    more = {"".join(p): p for p in parts}
+                    more_flat, more_sizes = flatten([more[w] for w in others], ids, byte_ids)
+                    inner = cells < len(known_ends)
                     begin, size = np.zeros(len(cells), np.int64), np.zeros(len(cells), np.int64)
-                    begin[inner], size[inner] = _spans(ends, cells[inner])
-                    begin[~inner], size[~inner] = _spans(more_ends, cells[~inner] - len(words))
-                    begin[~inner] += len(flat)
-                    out.append(_gather([flat, more_flat], begin, size))
+                    begin[inner], size[inner] = _spans(known_ends, cells[inner])
+                    begin[~inner], size[~inner] = _spans(more_sizes.cumsum(), cells[~inner] - len(known_ends))
+                    begin[~inner] += len(known.flat)
+                    out.append(_gather([known.flat, more_flat], begin, size))
                 else:
-                    out.append(_gather([flat], *_spans(ends, cells)))
+                    out.append(_gather([known.flat], *_spans(known_ends, cells)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_pieces": [len(x) for x in out], "piece_ids": out})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return placed.join(by_place, "place", "left").select("doc_id", "text", "words", "parts").mapInPandas(
+    return placed.join(by_place, F.col("place") == F.col("home"), "left").select("doc_id", "cells", "others", "parts").mapInPandas(
         write, f"doc_id {id_type}, n_pieces long, piece_ids array<int>")
 
 
