@@ -65,6 +65,7 @@ def read_pieces(path: str) -> tuple[list[tuple[str, int]], dict[str, int], np.nd
 def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: int, keys: list[str]) -> DataFrame:
     """The best segmentation of each ``word`` of up to 63 characters: the columns
     ``keys`` (which identify a row and include ``word``) and its ``parts``.
+    ``pieces`` holds ``(piece, cost)``.
 
     The path with the least sum of costs wins; of equal ones, the one whose last
     piece is longest. A character that is no piece is a part too, at the cost
@@ -74,9 +75,13 @@ def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: int, key
     that edges sort by their ends. The fold keeps such a number, the least cost
     and the last start, for each position reached.
     """
+    pieces = pieces.select(F.xxhash64("piece").alias("piece"), "cost")
+    if pieces.count() <= BROADCAST_PIECES:
+        pieces = F.broadcast(pieces)
     start = words.withColumn("i", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)))
     ends = start.withColumn("j", F.explode(F.sequence(F.col("i") + 1, F.least(F.col("i") + longest, F.char_length("word")))))
-    edges = ends.withColumn("piece", F.substring("word", F.col("i") + 1, F.col("j") - F.col("i"))).join(pieces, "piece", "left")
+    # Numbers join faster than texts. Should two texts ever share a hash, the part is no piece and is written as bytes.
+    edges = ends.withColumn("piece", F.xxhash64(F.substring("word", F.col("i") + 1, F.col("j") - F.col("i")))).join(pieces, "piece", "left")
     edges = edges.filter(F.col("cost").isNotNull() | (F.col("j") == F.col("i") + 1))
     edge = F.shiftleft(F.col("j").cast("long"), 56) + F.shiftleft(F.coalesce("cost", F.lit(unknown)).cast("long"), 8) + F.col("i")
     lattice = edges.groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
@@ -143,18 +148,17 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
-def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_pieces`` and ``piece_ids``.
+def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000, decoded: bool = False) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_pieces`` and ``piece_ids``, and on
+    request the text that these give back as ``decoded``.
 
-    The whole text is encoded, white space included, and :func:`decode` gives
+    The whole text is encoded, white space included, and :func:`decoder` gives
     it back exactly. Null and empty texts have no pieces; repeated rows each get
     their own row.
     """
     spark = docs.sparkSession
-    rows, ids, byte_ids, _ = read_pieces(vocabulary)
+    rows, ids, byte_ids, content = read_pieces(vocabulary)
     pieces = spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "cost"]), "piece string, cost long")
-    if len(rows) <= BROADCAST_PIECES:
-        pieces = F.broadcast(pieces)
     longest, unknown = max(len(r[0]) for r in rows), max(r[1] for r in rows) + UNKNOWN_COST
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -180,11 +184,11 @@ def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> Data
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     placed = documents(docs).mapInPandas(look_up, f"doc_id {id_type}, cells binary, others array<string>")
-    placed = placed.withColumn("place", F.xxhash64("doc_id", "cells")).repartition(tasks, "place")
-    # Both uses of the placed rows read all their columns and the join's sides share no column, so that Spark recognises
-    # the repeated part and looks up and moves the rows once.
-    other = placed.select("place", "doc_id", F.length("cells").alias("size"), F.explode("others").alias("word"))
-    by_word = segment(other, pieces, longest, unknown, ["place", "doc_id", "size", "word"])
+    place = F.xxhash64("doc_id", "cells")
+    placed = placed.repartition(tasks, place).withColumn("place", place)
+    # Both uses of the placed rows read all their columns, keep rows without others, and leave the join's sides no
+    # column in common. So Spark recognises the repeated part, and looks up and moves the rows once.
+    by_word = segment(placed.select("place", F.explode_outer("others").alias("word")), pieces, longest, unknown, ["place", "word"])
     by_place = by_word.groupBy("place").agg(F.collect_list("parts").alias("parts")).select(F.col("place").alias("home"), "parts")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,10 +208,11 @@ def encode(docs: DataFrame, vocabulary: str, most_common: int = 600_000) -> Data
                     out.append(_gather([known.flat, more_flat], begin, size))
                 else:
                     out.append(_gather([known.flat], *_spans(known_ends, cells)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_pieces": [len(x) for x in out], "piece_ids": out})
+            result = pd.DataFrame({"doc_id": batch["doc_id"], "n_pieces": [len(x) for x in out], "piece_ids": out})
+            yield result.assign(decoded=[join_pieces(x, content) for x in out]) if decoded else result
 
     return placed.join(by_place, F.col("place") == F.col("home"), "left").select("doc_id", "cells", "others", "parts").mapInPandas(
-        write, f"doc_id {id_type}, n_pieces long, piece_ids array<int>")
+        write, f"doc_id {id_type}, n_pieces long, piece_ids array<int>" + ", decoded string" * decoded)
 
 
 def _spans(ends: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -227,17 +232,21 @@ def _gather(parts: list[np.ndarray], begin: np.ndarray, size: np.ndarray) -> np.
     return out
 
 
+def join_pieces(ids: np.ndarray, content: dict[int, bytes]) -> str:
+    return b"".join(map(content.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 def decoder(spark: SparkSession, vocabulary: str) -> Callable:
     """A column function from ``piece_ids`` to text."""
     content = read_pieces(vocabulary)[3]
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(map(content.__getitem__, row.tolist())).decode("utf-8", "replace") for row in ids], dtype=object)
+        return pd.Series([join_pieces(row, content) for row in ids], dtype=object)
 
     return decode
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The encoded documents with the text that their pieces give back as ``decoded``."""
-    return encode(docs, vocabulary).withColumn("decoded", decoder(docs.sparkSession, vocabulary)("piece_ids"))
+    return encode(docs, vocabulary, decoded=True)
