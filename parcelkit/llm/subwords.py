@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.llm.lattice_model import read_vocabulary
-from parcelkit.llm.text import common_threshold, count_words, documents
+from parcelkit.llm.text import common_threshold, count_words, documents, let
 from parcelkit.sources.storage import new_table_path, write_and_read
 
 # Letters, digits or other signs with the space before them, a line break, or a run of spaces. Pieces hold one kind of
@@ -73,7 +73,9 @@ def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: int, key
 
     An edge is one number: from the highest bits down its end, cost and start, so
     that edges sort by their ends. The fold keeps such a number, the least cost
-    and the last start, for each position reached.
+    and its last start, for each position: ``best`` for those that are done and
+    ``last`` for the one whose edges are being read, so that the array is copied
+    once a position and not once an edge.
     """
     pieces = pieces.select(F.xxhash64("piece").alias("piece"), "cost")
     if pieces.count() <= BROADCAST_PIECES:
@@ -86,10 +88,12 @@ def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: int, key
     edge = F.shiftleft(F.col("j").cast("long"), 56) + F.shiftleft(F.coalesce("cost", F.lit(unknown)).cast("long"), 8) + F.col("i")
     lattice = edges.groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
-    def step(best: Column, e: Column) -> Column:
-        end, begin = F.shiftright(e, 56).cast("int"), e.bitwiseAND(F.lit(255)).cast("int")
-        path = F.get(best, begin).bitwiseAND(F.lit(-256)) + e.bitwiseAND(F.lit((1 << 56) - 1))
-        return F.concat(F.slice(best, F.lit(1), end), F.array(F.least(path, F.get(best, end))))
+    def step(state: Column, e: Column) -> Column:
+        best, last = state["best"], state["last"]
+        path = F.coalesce(F.get(best, e.bitwiseAND(F.lit(255)).cast("int")), last).bitwiseAND(F.lit(-256)) + e.bitwiseAND(F.lit((1 << 56) - 1))
+        same = F.struct(best.alias("best"), F.least(last, path).alias("last"))
+        following = F.struct(F.concat(best, F.array(last)).alias("best"), path.alias("last"))
+        return F.when(F.shiftright(e, 56) == F.size(best), same).otherwise(following)
 
     def cuts(best: Column) -> Column:
         def back(found: Column, k: Column) -> Column:
@@ -97,7 +101,8 @@ def segment(words: DataFrame, pieces: DataFrame, longest: int, unknown: int, key
 
         return F.aggregate(F.sequence(F.size(best) - 1, F.lit(1), F.lit(-1)), F.array(F.size(best) - 1), back)
 
-    found = lattice.select(*keys, F.aggregate("edges", F.array(F.lit(0).cast("long")), step, cuts).alias("cuts"))
+    begin = F.struct(F.array().cast("array<bigint>").alias("best"), F.lit(0).cast("long").alias("last"))
+    found = lattice.select(*keys, F.aggregate("edges", begin, step, lambda s: let(F.concat(s["best"], F.array(s["last"])), cuts)).alias("cuts"))
     parts = F.zip_with("cuts", F.slice("cuts", F.lit(2), F.size("cuts") - 1), lambda i, j: F.substring(F.col("word"), i + 1, j - i))
     return found.select(*keys, F.slice(parts, F.lit(1), F.size("cuts") - 1).alias("parts"))
 
