@@ -164,27 +164,35 @@ def consistent_spans(texts: list[str], found: list[list[Span]], model: dict[str,
     """What the random field adds to the pattern matches of each text.
 
     All texts of a batch are one graph without links between texts. A repeated
-    token is linked to its next occurrence only, so links grow with the tokens.
+    token is linked to its previous occurrence and to one pattern match that it
+    repeats: the last before it, else the first after it. The label of a match is
+    certain, so each repeat gets its word however many there are, and links still
+    grow with the tokens.
     """
     places, unary, edges, same = [], [], [], []
     for d, text in enumerate(texts):
         nodes, last = tokens(text, found[d]), {}
         if all(k >= 0 for _, _, k in nodes):
             continue
+        first = len(places)
+        keys = [likeness_key(text[start:end]) for start, end, _ in nodes]
+        match = {key: first + j for j, key in reversed(list(enumerate(keys))) if nodes[j][2] >= 0}
         for j, (start, end, kind) in enumerate(nodes):
             here = len(places)
             places.append((d, start, end, kind))
             if kind >= 0:
-                unary.append(np.where(np.arange(OTHER + 1) == kind, 0.0, -12.0))
+                unary.append(np.where(np.arange(OTHER + 1) == kind, 0.0, -np.inf))
             else:
                 scores = model["weights"][np.unique(token_features(text, start, end))].sum(axis=0) + model["bias"]
                 unary.append(np.maximum(scores - scores.max(), -AGAINST))
             if j:
                 edges.append((here - 1, here))
                 same.append(beside)
-            key = likeness_key(text[start:end])
-            if key in last:
-                edges.append((last[key], here))
+            key = keys[j]
+            if kind >= 0:
+                match[key] = here
+            for other in {last.get(key, here), match.get(key, here)} - {here}:
+                edges.append((other, here))
                 same.append(repeated)
             last[key] = here
     added: list[list[Span]] = [[] for _ in texts]

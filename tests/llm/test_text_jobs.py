@@ -268,6 +268,20 @@ def test_repeated_numbers_share_their_label(spark):
         assert r.n_phone == 1 and marked == [f"+1 (555) 012-{r.doc_id + 1000}", f"1555012{r.doc_id + 1000}"]
 
 
+@pytest.mark.parametrize("repeats", [2, 3, 10])
+@pytest.mark.parametrize("match_first", [True, False])
+def test_every_repeat_of_a_number_is_found(spark, repeats, match_first):
+    # Made-up contact lines: only one mention has the plus sign that the pattern needs.
+    rows = []
+    for i in range(1000, 1100):
+        mentions = [f"call +1 (555) 012-{i} now", *[f"or later 1555012{i} again; room {i + n}" for n in range(repeats)]]
+        rows.append(", ".join(mentions if match_first else mentions[::-1]))
+    docs = table(spark, rows)
+    for r in private_data.find_private_data(docs, private_data.fit(docs)).collect():
+        marked = Counter(rows[r.doc_id][int(s):int(e)] for _, s, e in (x.split(":") for x in r.spans.split(",")))
+        assert marked == {f"+1 (555) 012-{r.doc_id + 1000}": 1, f"1555012{r.doc_id + 1000}": repeats}
+
+
 def test_quality_toxicity_and_language_on_held_out_rows(spark):
     rng = random.Random(4)
     en, fr = "the of and to that with from this water house people".split(), "le la les des une avec pour dans maison gens eau".split()
