@@ -1,10 +1,10 @@
 """A language model that sums over every way to cut words into known pieces.
 
 The pieces of an existing vocabulary are the edges of a lattice over each word;
-a forward recursion in log space adds up all paths. The vocabulary's own scores
-are the first weights, re-estimated from the corpus by expected piece counts.
-Words that the corpus holds are also an edge of their own, with the share that
-absolute discounting leaves them.
+a forward recursion in log space adds up all paths. That sum is the probability
+of every word, whether the corpus holds it or not. A piece's weight is a mean of
+the vocabulary's own score and of the piece's expected share in the corpus, in
+proportions that don't depend on the size of the corpus.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from parcelkit.sources.storage import new_table_path, write_and_read
 
 START = "▁"  # the mark that vocabularies put before a word
 BASE = np.uint64(0x9E3779B97F4A7C15)
-DISCOUNT = 0.75
+VOCABULARY_SHARE = 0.5  # of a piece's weight; the corpus gives the rest
 ROUNDS = 1
 
 
@@ -47,15 +47,16 @@ class Lattice:
     """Pieces with log probabilities, looked up by a polynomial hash of their characters.
 
     A character that is no piece itself is written as its UTF-8 bytes, which
-    share the probability ``byte_share`` evenly.
+    share the probability ``byte_share`` evenly. ``end_share`` is the probability
+    that a text ends instead of going on with a piece.
     """
 
-    def __init__(self, pieces: list[str], log_p: np.ndarray, byte_share: float = 1e-4):
+    def __init__(self, pieces: list[str], log_p: np.ndarray, byte_share: float = 1e-4, end_share: float = 0.0):
         keys = np.array([self._prefix(np.array([[ord(c) for c in p]], np.uint64))[0, -1] for p in pieces], np.uint64)
         order = np.argsort(keys)
-        self.keys, self.order, self.log_p = keys[order], order, log_p[order] + np.log1p(-byte_share)
+        self.keys, self.order, self.log_p = keys[order], order, log_p[order] + np.log1p(-byte_share) + np.log1p(-end_share)
         self.longest = max(map(len, pieces))
-        self.byte = np.log(byte_share / 256)
+        self.byte = np.log(byte_share / 256) + np.log1p(-end_share)
 
     @staticmethod
     def _prefix(points: np.ndarray) -> np.ndarray:
@@ -106,9 +107,11 @@ class Lattice:
             out[part] = self._forward(points)[-1]
         return out
 
-    def expected_counts(self, words: list[str]) -> np.ndarray:
-        """How often each piece is expected to occur in these words, over all segmentations."""
+    def expected_counts(self, words: list[str], times: np.ndarray | None = None) -> np.ndarray:
+        """How often each piece is expected to occur in these words, over all
+        segmentations; ``times`` says how often each word occurs (default: once)."""
         found = np.zeros(len(self.keys))
+        times = np.ones(len(words)) if times is None else times
         for part, points in self._same_length(words):
             edges: dict = {}
             forward, n = self._forward(points, edges), points.shape[1]
@@ -120,35 +123,37 @@ class Lattice:
                     backward[i] = np.logaddexp(backward[i], weight + backward[j])
                     hit = piece >= 0
                     share = np.exp(forward[i, hit] + weight[hit] + backward[j, hit] - forward[n, hit])
-                    found += np.bincount(piece[hit], share, len(found))
+                    found += np.bincount(piece[hit], share * times[part[hit]], len(found))
         back = np.empty(len(found))
         back[self.order] = found
         return back
 
 
-def fit_pieces(counts: DataFrame, pieces: list[str], log_p: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Piece weights re-estimated from the words of the corpus (columns ``word``, ``c``).
+def fit_pieces(counts: DataFrame, pieces: list[str], log_p: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, float]:
+    """Piece weights adjusted to the words of the corpus (columns ``word``, ``c``),
+    and the expected number of pieces in it.
 
-    Every different word counts once, since that is what discounting leaves the
-    lattice to explain. Each round adds the expected counts to a start of one
-    occurrence per piece on average, spread as the vocabulary's own weights.
+    Each round takes the expected counts of the pieces over all occurrences. The
+    vocabulary's weights keep ``VOCABULARY_SHARE`` of the result at any size.
     """
-    prior = np.exp(log_p) * len(pieces)
+    own, n_pieces = np.exp(log_p), 0.0
     for _ in range(rounds):
         lattice = Lattice(pieces, log_p)
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros(len(pieces))
             for batch in batches:
-                total += lattice.expected_counts(batch["word"].tolist())
+                total += lattice.expected_counts(batch["word"].tolist(), batch["c"].to_numpy(float))
             seen = np.flatnonzero(total)
             yield pd.DataFrame({"piece": seen, "n": total[seen]})
 
-        found = prior.copy()
-        for piece, n in counts.filter("c > 0").select("word").mapInPandas(expect, "piece int, n double").groupBy("piece").agg(F.sum("n")).collect():
-            found[piece] += n
-        log_p = np.log(found) - np.log(found.sum())
-    return log_p
+        found = np.zeros(len(pieces))
+        for piece, n in counts.filter("c > 0").select("word", "c").mapInPandas(expect, "piece int, n double").groupBy("piece").agg(F.sum("n")).collect():
+            found[piece] = n
+        n_pieces = float(found.sum())
+        if n_pieces:
+            log_p = np.log(VOCABULARY_SHARE * own + (1 - VOCABULARY_SHARE) * found / n_pieces)
+    return log_p, n_pieces
 
 
 def score(docs: DataFrame, vocabulary: str, folds: int = 7, fold: int = 2, most_common: int = 300_000) -> DataFrame:
@@ -173,17 +178,15 @@ def score(docs: DataFrame, vocabulary: str, folds: int = 7, fold: int = 2, most_
     words, different = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     total, kinds = words + ends, different + (ends > 0)
     pieces, log_p = read_vocabulary(vocabulary)
-    lattice = Lattice(pieces, fit_pieces(counts, pieces, log_p))
-    end_share = max(ends, 1) / max(total, 1)
-    # Without training words all probability but the end's goes to the lattice.
-    spare = DISCOUNT * different / total if words else max(1 - end_share, 0.5)
+    log_p, n_pieces = fit_pieces(counts, pieces, log_p)
+    end_share = (ends + 1) / (n_pieces + ends + 2)
+    lattice = Lattice(pieces, log_p, end_share=end_share)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             c = batch["c"].to_numpy(float)
-            own = np.log(np.maximum(c - DISCOUNT, 1e-300) / max(total, 1))
-            model = np.logaddexp(own, np.log(spare) + lattice.log_likelihood(batch["word"].tolist()))
-            yield pd.DataFrame({"key": batch["key"], "n": batch["n"], "known": c > 0, "model": model / np.log(10),
+            model = lattice.log_likelihood(batch["word"].tolist()) / np.log(10)
+            yield pd.DataFrame({"key": batch["key"], "n": batch["n"], "known": c > 0, "model": model,
                                 "base": np.log10((c + 1) / (total + kinds + 1))})
 
     weighed = write_and_read(

@@ -225,6 +225,20 @@ def test_language_model_scores(docs, texts):
             assert -math.inf < r.score < 0
 
 
+def test_the_lattice_scores_words_seen_in_training(spark):
+    docs = table(spark, ["water water house"] * 300)
+    pieces, own = lattice_model.read_vocabulary(vocabulary())
+    n_train = sum(zlib.crc32(str(i).encode()) % 7 != 2 for i in range(300))
+    counts = spark.createDataFrame([("water", 2 * n_train), ("house", n_train)], "word string, c long")
+    log_p, n_pieces = lattice_model.fit_pieces(counts, pieces, own)
+    assert np.exp(log_p).sum() == pytest.approx(1)
+    assert (np.exp(log_p) >= 0.4999 * np.exp(own)).all()
+    end = (n_train + 1) / (n_pieces + n_train + 2)
+    water, house = lattice_model.Lattice(pieces, log_p, end_share=end).log_likelihood(["water", "house"])
+    for r in lattice_model.score(docs, vocabulary()).collect():
+        assert r.score == pytest.approx((2 * water + house + math.log(end)) / math.log(10))
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
