@@ -14,10 +14,11 @@ centre.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -210,15 +211,17 @@ def inertia(df: DataFrame, model: KMeansModel, points=None) -> float:
     return float(row["s"] or 0.0)
 
 
-def optimal_partition_1d(values: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
+def optimal_partition_1d(values: np.ndarray, weights: np.ndarray, k: int, within: np.ndarray | float = 0.0) -> list[int]:
     """Start indices of the ``k`` contiguous groups of sorted distinct values
     with the least total within-group sum of squares (exact dynamic program
-    with divide and conquer over the monotone split points)."""
+    with divide and conquer over the monotone split points). A value can also be
+    the mean of a range that stays whole; ``within`` is then the range's own sum
+    of squares around it."""
     m = len(values)
     k = min(k, m)
     W = np.concatenate([[0.0], np.cumsum(weights)])
     S1 = np.concatenate([[0.0], np.cumsum(weights * values)])
-    S2 = np.concatenate([[0.0], np.cumsum(weights * values * values)])
+    S2 = np.concatenate([[0.0], np.cumsum(weights * values * values + within)])
 
     def cost(i, j):
         # Cost of the group of values[i:j]; i and j may be arrays.
@@ -262,3 +265,114 @@ def optimal_partition_1d(values: np.ndarray, weights: np.ndarray, k: int) -> lis
         bounds.append(i)
         j = i
     return [0] + sorted(bounds)
+
+
+def _least_costs(n: np.ndarray, total: np.ndarray, squares: np.ndarray, inside: np.ndarray, k: int) -> np.ndarray:
+    """Lower bounds of the within-group sum of squares of the first j ranges in
+    1 to ``k - 1`` groups (one row per number of groups, j from 0).
+
+    A range marked in ``inside`` may also be cut somewhere within; its rows are
+    then left out, which never raises a sum of squares.
+    """
+    N, S, Q = (np.concatenate([[0.0], np.cumsum(a)]) for a in (n, total, squares))
+
+    def cost(i, j):
+        rows = N[j] - N[i]
+        return np.maximum(Q[j] - Q[i] - (S[j] - S[i]) ** 2 / np.maximum(rows, 1.0), 0.0)
+
+    m = len(N)
+    out = [cost(np.zeros(m, int), np.arange(m))]
+    for _ in range(k - 2):
+        before = out[-1].copy()
+        before[1:] = np.where(inside, np.minimum(before[1:], out[-1][:-1]), before[1:])
+        # The best start of the last group grows with j: halve the steps between solved j.
+        best, start, step = np.zeros(m), np.zeros(m, int), 1 << m.bit_length()
+        while step:
+            j = np.arange(step, m, 2 * step)
+            if len(j):
+                low = start[j - step]
+                high = np.where(j + step < m, start[np.minimum(j + step, m - 1)], j)
+                size = np.minimum(high, j) - low + 1
+                first = np.cumsum(size) - size
+                i = np.arange(size.sum()) - np.repeat(first - low, size)
+                value = before[i] + cost(i, np.repeat(j, size))
+                best[j] = np.minimum.reduceat(value, first)
+                hit = np.flatnonzero(value == np.repeat(best[j], size))
+                start[j] = i[hit[np.searchsorted(hit, first)]]
+            step //= 2
+        out.append(best)
+    return np.array(out)
+
+
+def _range_sums(df: DataFrame, column: str, low: np.ndarray, high: np.ndarray, parts: int, origin: float) -> pd.DataFrame:
+    """Count, sum and sum of squares (both from ``origin``), least and greatest
+    value of every non-empty part of the given ranges, in ascending order."""
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size = len(low) * parts
+        n, s, sq = np.zeros(size), np.zeros(size), np.zeros(size)
+        least, most = np.full(size, np.inf), np.full(size, -np.inf)
+        for batch in batches:
+            v = batch[column].to_numpy(float)
+            at = np.searchsorted(low, v, "right") - 1
+            keep = (at >= 0) & (v <= high[at])
+            v, at = v[keep], at[keep]
+            cell = at * parts + np.minimum((v - low[at]) / (high[at] - low[at]) * parts, parts - 1).astype(int)
+            d = v - origin
+            n += np.bincount(cell, minlength=size)
+            s += np.bincount(cell, d, size)
+            sq += np.bincount(cell, d * d, size)
+            np.minimum.at(least, cell, v)
+            np.maximum.at(most, cell, v)
+        c = np.flatnonzero(n)
+        yield pd.DataFrame({"cell": c, "n": n[c], "s": s[c], "sq": sq[c], "low": least[c], "high": most[c]})
+
+    cells = df.mapInPandas(sums, "cell long, n double, s double, sq double, low double, high double")
+    return cells.groupBy("cell").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("sq").alias("sq"), F.min("low").alias("low"), F.max("high").alias("high")
+    ).toPandas().sort_values("cell").drop(columns="cell")
+
+
+def optimal_clusters_1d(df: DataFrame, column: str, k: int, cells: int = 16_384) -> list[tuple[float, float, float, int]]:
+    """The ``k`` contiguous groups of a column's values with the least total
+    within-group sum of squares, as (least, greatest, mean, rows).
+
+    Exact for any number of rows and distinct values. Spark sums up ranges of
+    values. The best partition that cuts between ranges bounds the optimum from
+    above; a range is cut finer only while a cut within it could still do as
+    well, and ranges without a possible cut are merged. Only sums of ranges
+    reach the driver, about ``cells`` in each pass.
+    """
+    df = df.select(q(column).cast("double").alias(column)).dropna()
+    low, high, origin = df.agg(F.min(column), F.max(column), F.avg(column)).first()
+    if low is None:
+        return []
+    ranges = pd.DataFrame({"n": [1.0], "s": [0.0], "sq": [0.0], "low": [low], "high": [high]})
+    inside = np.array([True])
+    while inside.any():
+        wide = ranges[inside]
+        finer = _range_sums(df, column, wide["low"].to_numpy(), wide["high"].to_numpy() if low < high else np.array([np.nextafter(high, np.inf)]),
+                            max(2, cells // len(wide)), origin)
+        finer["inside"] = finer["low"] < finer["high"]
+        ranges = pd.concat([ranges[~inside].assign(inside=False), finer]).sort_values("low", ignore_index=True)
+        n, s, sq = (ranges[c].to_numpy() for c in ("n", "s", "sq"))
+        starts = optimal_partition_1d(s / n, n, k, np.maximum(sq - s * s / n, 0.0))
+        groups = np.add.reduceat(np.array([n, s, sq]), starts, axis=1)
+        bound = (groups[2] - groups[1] ** 2 / groups[0]).sum() * (1 + 1e-9) + 1e-12 * sq.sum()
+        inside = ranges["inside"].to_numpy(bool)
+        if k < 2:
+            break
+        left = _least_costs(n, s, sq, inside, k)
+        right = _least_costs(n[::-1], s[::-1], sq[::-1], inside[::-1], k)[::-1, ::-1]
+        inside = inside & ((left[:, :-1] + right[:, 1:]).min(axis=0) <= bound)
+        edge = (left + right).min(axis=0)[:-1] <= bound
+        edge[starts] = True
+        edge |= inside
+        edge[1:] |= inside[:-1]
+        first = np.flatnonzero(edge)
+        ranges = pd.DataFrame({c: f.reduceat(ranges[c].to_numpy(), first) for c, f in
+                               {"n": np.add, "s": np.add, "sq": np.add, "low": np.minimum, "high": np.maximum}.items()})
+        inside = inside[first]
+    n, s, sq = (ranges[c].to_numpy() for c in ("n", "s", "sq"))
+    starts = optimal_partition_1d(s / n, n, k, np.maximum(sq - s * s / n, 0.0))
+    return [(float(g["low"].min()), float(g["high"].max()), float(origin + g["s"].sum() / g["n"].sum()), int(g["n"].sum()))
+            for g in (ranges.iloc[a:b] for a, b in zip(starts, [*starts[1:], len(ranges)]))]

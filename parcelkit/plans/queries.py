@@ -18,7 +18,7 @@ from parcelkit.operators import profile as A
 from parcelkit.operators import stats as T
 from parcelkit.operators.clean import impute_mode as impute_mode_op
 from parcelkit.operators.clean import iqr_bounds, prune_missing_values
-from parcelkit.operators.clustering import collect_points, fit_kmeans, inertia, optimal_partition_1d
+from parcelkit.operators.clustering import collect_points, fit_kmeans, inertia, optimal_clusters_1d
 from parcelkit.operators.features import fit_min_max, fit_standard
 from parcelkit.operators.quantiles import quantiles
 from parcelkit.operators.regression import f_scores, moments, rfe_ranking
@@ -378,17 +378,7 @@ def target_clusters(spark: SparkSession, sf_dir: str, k: int = K_CLUSTERS) -> Da
     sp = M.split_table(spark, sf_dir).filter(M.is_train()).select("logerror")
     scaler = fit_min_max(sp, ["logerror"])
     x = scaler.expressions()["logerror"].alias("x")
-    points = collect_points(sp.select(x), ["x"])
-    if points[0] is None:
-        raise ValueError("too many distinct values for the exact one-dimensional partition")
-    X, w = points[0]
-    v = X[:, 0]
-    starts = optimal_partition_1d(v, w, k) if len(v) else []
-    rows = []
-    ends = starts[1:] + [len(v)]
-    for i, (a, b) in enumerate(zip(starts, ends)):
-        seg_w = w[a:b]
-        rows.append((i, float(v[a]), float(v[b - 1]), float((v[a:b] * seg_w).sum() / seg_w.sum()), int(seg_w.sum())))
+    rows = [(i, *group) for i, group in enumerate(optimal_clusters_1d(sp.select(x), "x", k))]
     return spark.createDataFrame(rows, "cluster int, lower double, upper double, centre double, n_rows bigint")
 
 

@@ -322,6 +322,14 @@ def test_target_clusters_are_optimal(spark, sf001):
     assert total == pytest.approx(best[m], rel=1e-9, abs=1e-12)
 
 
+def test_target_clusters_of_many_distinct_values(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(300_000).select((F.col("id") / 1000).alias("logerror"), F.lit("train").alias("split"))
+    monkeypatch.setattr(Q.M, "split_table", lambda *_: rows)
+    assert [r["n_rows"] for r in Q.target_clusters(spark, "").collect()] == [75_000] * 4
+
+
 def test_cluster_rank_test_matches_pandas_ranks(spark, sf001):
     import math
 

@@ -321,6 +321,17 @@ def test_one_dimensional_partition_is_optimal():
         assert math.isclose(cost(got + [m]), best, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_distributed_partition_is_optimal(spark):
+    rng = np.random.default_rng(5)
+    for values, k in ((rng.normal(size=900), 4), (rng.integers(0, 30, 500) / 7, 3), (rng.lognormal(0, 3, 700), 5), (np.array([2.0, 2.0, 3.0]), 4),
+                      (np.full(5, 7.0), 2), (rng.normal(size=50), 1)):
+        v, w = np.unique(values, return_counts=True)
+        starts = K.optimal_partition_1d(v, w.astype(float), k)
+        expected = [(v[a], v[b - 1], np.average(v[a:b], weights=w[a:b]), w[a:b].sum()) for a, b in zip(starts, [*starts[1:], len(v)])]
+        got = K.optimal_clusters_1d(spark.createDataFrame([(float(x),) for x in values], "x double"), "x", k, cells=24)
+        assert np.array(got) == pytest.approx(np.array(expected))
+
+
 def test_letter_values_and_density(spark):
     rows = [("a", float(v)) for v in range(1, 101)]
     df = spark.createDataFrame(rows, "g string, x double")
