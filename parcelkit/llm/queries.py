@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelkit.llm import decontamination, fingerprints, language_id, lattice_model, lines, near_duplicates, private_data, quality, subwords, toxicity
+from parcelkit.llm import (
+    decontamination, fingerprints, host_rules, language_id, lattice_model, lines, near_duplicates, private_data, quality, subwords, token_alignment, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +77,15 @@ def subword_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier one."""
     return lines.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's groups and links of two tokenizers' tokens, with a digest of the groups."""
+    byte_vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    aligned = token_alignment.align_tokenizers(_table(spark, folder, "documents"), byte_vocabulary, _vocabulary())
+    return aligned.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+
+
+def documents_by_host_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text measures, and whether it and its host pass the quality rules."""
+    return host_rules.apply_rules(_table(spark, folder, "documents"))

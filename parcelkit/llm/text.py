@@ -27,6 +27,35 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def numbered(words: list) -> np.ndarray:
+    """A number per word, equal for equal words."""
+    numbers = {w: k for k, w in enumerate(set(words))}
+    return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+
+
+def doubled(names: np.ndarray, size: int) -> np.ndarray:
+    """Names of all windows of ``2 * size`` items, given those of all windows of
+    ``size`` items in the same order. Equal windows have equal names."""
+    if len(names) <= size:
+        return names[:0]
+    return pd.factorize(names[:-size] * (names.max() + 1) + names[size:])[0]
+
+
+def in_parts(batches: Iterator[pd.DataFrame], rows: int = 1000, characters: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """The batches cut into parts of at most ``rows`` rows and about so many
+    characters of ``text``, so that a task's memory doesn't grow with the texts."""
+    for batch in batches:
+        lengths = batch["text"].str.len().fillna(0).to_numpy(np.int64)
+        begin = total = 0
+        for k, length in enumerate(lengths.tolist()):
+            if k > begin and (k - begin == rows or total + length > characters):
+                yield batch.iloc[begin:k]
+                begin, total = k, 0
+            total += length
+        if len(batch):
+            yield batch.iloc[begin:]
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """True for the rows of the fold kept out of training: the CRC-32 of the id
     as text, modulo ``folds``. A null id counts as the empty text."""
