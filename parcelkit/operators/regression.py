@@ -9,7 +9,7 @@ recursive feature elimination, share a single scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,8 +126,8 @@ def lasso(m: Moments, alpha: float, tol: float = 1e-13, max_sweeps: int = 100_00
             delta = max(delta, abs(new - w[j]))
             w[j] = new
         if delta < tol:
-            break
-    return LinearModel(m.features, tuple(float(x) for x in w), _intercept(m, w))
+            return LinearModel(m.features, tuple(float(x) for x in w), _intercept(m, w))
+    raise RuntimeError(f"the coefficients still moved after {max_sweeps} sweeps")
 
 
 def polynomial_terms(features: Sequence[str]) -> list[tuple[str, Column]]:
@@ -141,15 +141,14 @@ def polynomial_terms(features: Sequence[str]) -> list[tuple[str, Column]]:
     return terms
 
 
-def rfe_ranking(m: Moments, keep: int) -> list[tuple[str, int]]:
-    """Recursive feature elimination with least squares: refit on the
-    remaining features, drop the smallest absolute coefficient (on ties the
+def rfe_ranking(m: Moments, keep: int, estimator: Callable[[Moments], LinearModel] = ols) -> list[tuple[str, int]]:
+    """Recursive feature elimination: fit the estimator to the remaining features, drop the smallest absolute coefficient (on ties the
     later name first), until ``keep`` remain. Survivors rank 1, the last
     dropped 2, and so on. Every refit reuses the same moments."""
     remaining = list(m.features)
     dropped: list[str] = []
     while len(remaining) > keep:
-        fit = ols(m.subset(remaining))
+        fit = estimator(m.subset(remaining))
         worst = min(zip(fit.features, fit.coefficients), key=lambda fw: (abs(fw[1]), _desc_key(fw[0])))[0]
         remaining.remove(worst)
         dropped.append(worst)
@@ -174,3 +173,8 @@ def f_scores(m: Moments) -> list[tuple[str, float | None]]:
         r = max(-1.0, min(1.0, m.cov_xy[j] / np.sqrt(sxx * m.var_y)))
         out.append((f, float("inf") if r * r >= 1 else float(r * r / (1 - r * r) * (m.n - 2))))
     return out
+
+
+def ranked_f_scores(m: Moments) -> list[tuple[str, float | None]]:
+    """The F scores from the highest on, ties by name and features without a score last."""
+    return sorted(f_scores(m), key=lambda fs: (fs[1] is None, -(fs[1] or 0.0), fs[0]))

@@ -18,10 +18,10 @@ from parcelkit.operators import profile as A
 from parcelkit.operators import stats as T
 from parcelkit.operators.clean import impute_mode as impute_mode_op
 from parcelkit.operators.clean import iqr_bounds, prune_missing_values
-from parcelkit.operators.clustering import collect_points, fit_kmeans, inertia, optimal_clusters_1d
-from parcelkit.operators.features import fit_min_max, fit_standard
+from parcelkit.operators.clustering import KMeansModel, collect_points, fit_kmeans, inertia, optimal_clusters_1d
+from parcelkit.operators.features import ScalerModel, fit_min_max, fit_standard
 from parcelkit.operators.quantiles import quantiles
-from parcelkit.operators.regression import f_scores, moments, rfe_ranking
+from parcelkit.operators.regression import moments, ranked_f_scores, rfe_ranking
 from parcelkit.operators.relational import latest_per_key, melt, union_by_name as union_frames
 from parcelkit.operators.sampling import sample_n, sample_per_group, sort_with_position
 from parcelkit.plans import modeling as M
@@ -300,10 +300,8 @@ def scale_standard(spark: SparkSession, sf_dir: str) -> DataFrame:
 def select_k_best(spark: SparkSession, sf_dir: str, k: int = 2) -> DataFrame:
     """F score of each quantitative feature against logerror on train rows."""
     sp = M.split_table(spark, sf_dir)
-    mom = moments(sp, P.QUANT_COLUMNS, "logerror", fit_on=M.is_train())
-    scores = f_scores(mom)
-    ranked = sorted(scores, key=lambda fs: (fs[1] is None, -(fs[1] or 0.0), fs[0]))
-    rows = [(f, s, i + 1, i + 1 <= k and s is not None) for i, (f, s) in enumerate(ranked)]
+    ranked = ranked_f_scores(moments(sp, P.QUANT_COLUMNS, "logerror", fit_on=M.is_train()))
+    rows = [(f, s, i + 1, i + 1 <= k) for i, (f, s) in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, f_score double, rank int, selected boolean")
 
 
@@ -316,17 +314,27 @@ def select_rfe(spark: SparkSession, sf_dir: str, keep: int = 2) -> DataFrame:
     return spark.createDataFrame(rfe_ranking(mom, keep), "feature string, rank int")
 
 
-def _cluster_frame(spark, sf_dir) -> DataFrame:
-    """Train rows with the two clustering features min-max scaled on train."""
-    sp = M.split_table(spark, sf_dir)
-    base = sp.filter(M.is_train()).select(
+def _cluster_inputs(split: DataFrame) -> DataFrame:
+    return split.filter(M.is_train()).select(
         "id", "logerror", F.col("bedrooms").cast("double").alias("bedrooms"),
         (F.col("month_sold") == F.lit(1)).cast("double").alias("month_sold_0"),
     )
+
+
+def _cluster_frame(spark, sf_dir) -> DataFrame:
+    """Train rows with the two clustering features min-max scaled on train."""
+    base = _cluster_inputs(M.split_table(spark, sf_dir))
     scaler = fit_min_max(base, CLUSTER_FEATURES)
     return base.select("id", "logerror", *[e.alias(c) for c, e in scaler.expressions().items()])
 
 
+def fit_clusters(split: DataFrame, k: int = K_CLUSTERS) -> tuple[ScalerModel, KMeansModel]:
+    """The clusters of the training rows, with the scaling that their two features had."""
+    base = _cluster_inputs(split)
+    scaler = fit_min_max(base, CLUSTER_FEATURES)
+    return scaler, fit_kmeans(scaler.transform(base), CLUSTER_FEATURES, k, SAMPLE_SEED)
+
+
 def _kmeans(spark, sf_dir, k=K_CLUSTERS):
     frame = _cluster_frame(spark, sf_dir)
     points = collect_points(frame, CLUSTER_FEATURES)
