@@ -1,15 +1,11 @@
 """K-means clustering and the optimal one-dimensional partition.
 
-Rows are first reduced in Spark to their distinct feature vectors with a
-weight (map-side combined, so repeated points cost nothing). When that
-summary is small (at most ``LOCAL_POINTS_LIMIT`` distinct points, checked
-before anything is collected) it is solved in memory: restarts, Lloyd steps
-and the elbow curve then cost no further Spark jobs. Larger summaries are
-clustered with MLlib's k-means on the weighted points and polished with
-distributed Lloyd steps. Either way the result is a fixed point: every point
-is in the cluster of its nearest centre (ties to the lower number), every
-centre is the mean of its points, and clusters are numbered by ascending
-centre.
+K-means starts from a summary of the points, the means of the cells of a grid. It
+is small at any number of rows, so restarts on it are cheap. The best centres then
+take part in passes over all points, in which the tasks assign every point and add
+up the clusters, until no centre moves. The result is a fixed point: every point is
+in the cluster of its nearest centre (ties to the lower number), every centre is
+the mean of its points, and clusters are numbered by ascending centre.
 """
 
 from __future__ import annotations
@@ -24,9 +20,10 @@ from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import q
 
-LOCAL_POINTS_LIMIT = 200_000
+SUMMARY_CELLS = 1 << 14
+SUMMARY_STEPS = 100
 RESTARTS = 10
-MAX_ITER = 300
+PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -58,155 +55,129 @@ class KMeansModel:
         return F.least(*ds) if len(ds) > 1 else ds[0]
 
 
-def weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Distinct complete feature vectors with their row counts as ``_w``."""
-    return (
-        df.select(*[q(f).cast("double").alias(f) for f in features])
-        .dropna()
-        .groupBy(*[q(f) for f in features])
-        .agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    )
+def _summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Means and row counts of the cells of a grid over the points, at most
+    ``SUMMARY_CELLS`` of them. Beyond 14 features the grid leaves the others out."""
+    on = list(features)[:SUMMARY_CELLS.bit_length() - 1]
+    bins = int(SUMMARY_CELLS ** (1 / len(on)) + 1e-9)
+    ranges = points.agg(*[f(q(c)).alias(f"{n}{i}") for i, c in enumerate(on) for n, f in (("low", F.min), ("high", F.max))]).first()
+    if ranges["low0"] is None:
+        return np.zeros((0, len(features))), np.zeros(0)
+    cells = []
+    for i, c in enumerate(on):
+        low, width = ranges[f"low{i}"], ranges[f"high{i}"] - ranges[f"low{i}"]
+        cells.append(F.least(F.floor((q(c) - F.lit(low)) / F.lit(width) * bins), F.lit(bins - 1)) if width else F.lit(0))
+    grouped = points.groupBy(*[c.cast("int").alias(f"cell{i}") for i, c in enumerate(cells)])
+    rows = grouped.agg(F.count("*").alias("n"), *[F.avg(q(c)).alias(f"mean{i}") for i, c in enumerate(features)]).drop(*[f"cell{i}" for i in range(len(on))])
+    found = rows.toPandas().to_numpy(float)
+    found = found[np.lexsort(found.T[:0:-1])]
+    return found[:, 1:], found[:, 0]
 
 
-def _assign(X: np.ndarray, C: np.ndarray) -> np.ndarray:
-    d = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
-    return d.argmin(axis=1)
+def _distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
+    return ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
 
 
-def _means(X, w, labels, k, C):
-    out = C.copy()
-    for j in range(k):
-        m = labels == j
-        if m.any():
-            out[j] = (X[m] * w[m, None]).sum(axis=0) / w[m].sum()
-    return out
+def _in_order(C: np.ndarray) -> np.ndarray:
+    return C[np.lexsort(C.T[::-1])]
 
 
-def _plus_plus(X, w, k, rng):
-    first = rng.choice(len(X), p=w / w.sum())
-    C = [X[first]]
-    for _ in range(1, k):
-        d = ((X[:, None, :] - np.array(C)[None, :, :]) ** 2).sum(axis=2).min(axis=1)
-        p = w * d
-        if p.sum() <= 0:
-            break
-        C.append(X[rng.choice(len(X), p=p / p.sum())])
-    return np.array(C)
-
-
-def _renumber(C: np.ndarray) -> np.ndarray:
-    order = sorted(range(len(C)), key=lambda j: tuple(C[j]))
-    return C[order]
-
-
-def _fixed_point(X, w, C, k):
-    """Lloyd steps with renumbering until the labelling no longer changes;
-    an emptied cluster takes the point farthest from its centre."""
-    labels = None
-    for _ in range(10 * MAX_ITER):
-        C = _renumber(C)
-        new = _assign(X, C)
-        counts = np.bincount(new, minlength=len(C))
-        if (counts == 0).any() and len(X) >= k:
-            d = ((X - C[new]) ** 2).sum(axis=1)
-            for j in np.where(counts == 0)[0]:
-                far = int(np.argmax(np.where(np.bincount(new, minlength=len(C))[new] > 1, d, -1)))
-                C[j] = X[far]
-                new[far] = j
-                d[far] = -1
-            C = _means(X, w, new, len(C), C)
-            continue
-        C2 = _means(X, w, new, len(C), C)
-        if labels is not None and np.array_equal(new, labels) and np.allclose(C2, C, rtol=0, atol=0):
-            return _renumber(C2)
-        labels, C = new, C2
-    return _renumber(C)
-
-
-def _inertia(X, w, C) -> float:
-    d = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2).min(axis=1)
-    return float((w * d).sum())
-
-
-def _local_fit(X, w, k, seed, restarts=RESTARTS):
-    k_eff = min(k, len(X))
+def _first_centres(X: np.ndarray, w: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of ``RESTARTS`` clusterings of the summary, each from centres drawn far apart."""
     rng = np.random.default_rng(seed)
-    best, best_cost = None, None
-    for _ in range(restarts):
-        C = _plus_plus(X, w, k_eff, rng)
-        for _ in range(MAX_ITER):
-            lab = _assign(X, C)
-            C2 = _means(X, w, lab, len(C), C)
-            if np.allclose(C2, C):
-                C = C2
+    best, least = X[:1], np.inf
+    for _ in range(RESTARTS):
+        C = X[rng.choice(len(X), 1, p=w / w.sum())]
+        while len(C) < k:
+            p = w * _distances(X, C).min(axis=1)
+            if p.sum() <= 0:
+                break
+            C = np.vstack([C, X[rng.choice(len(X), 1, p=p / p.sum())]])
+        for _ in range(SUMMARY_STEPS):
+            label = _distances(X, C).argmin(axis=1)
+            n = np.bincount(label, w, len(C))
+            means = np.column_stack([np.bincount(label, w * x, len(C)) for x in X.T])[n > 0] / n[n > 0, None]
+            if len(means) == len(C) and np.allclose(means, C):
                 break
-            C = C2
-        C = _fixed_point(X, w, C, k_eff)
-        cost = _inertia(X, w, C)
-        if best_cost is None or cost < best_cost - 1e-12:
-            best, best_cost = C, cost
+            C = means
+        cost = (w * _distances(X, C).min(axis=1)).sum()
+        if cost < least * (1 - 1e-12):
+            best, least = C, cost
     return best
 
 
-def collect_points(df: DataFrame, features: Sequence[str]):
-    """The weighted distinct points as arrays when there are at most
-    ``LOCAL_POINTS_LIMIT`` of them, else None."""
-    pts = weighted_points(df, features)
-    rows = pts.limit(LOCAL_POINTS_LIMIT + 1).collect()
-    if len(rows) > LOCAL_POINTS_LIMIT:
-        return None, pts
-    X = np.array([[r[f] for f in features] for r in rows], dtype=float).reshape(len(rows), len(features))
-    w = np.array([r["_w"] for r in rows], dtype=float)
-    order = np.lexsort(X.T[::-1]) if len(X) else np.arange(0)
-    return (X[order], w[order]), pts
-
-
-def _distributed_fit(pts: DataFrame, features: Sequence[str], k: int, seed: int) -> np.ndarray:
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    vec = VectorAssembler(inputCols=list(features), outputCol="_x").transform(pts).persist()
-    try:
-        model = KMeans(k=k, seed=seed, featuresCol="_x", weightCol="_w", maxIter=MAX_ITER, tol=0.0).fit(vec)
-        C = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-        labels_prev = None
-        for _ in range(MAX_ITER):
-            m = KMeansModel(tuple(features), tuple(tuple(map(float, c)) for c in _renumber(C)))
-            lab = vec.withColumn("_c", m.assignment())
-            rows = lab.groupBy("_c").agg(
-                *[(F.sum(q(f) * F.col("_w")) / F.sum("_w")).alias(f) for f in features],
-                F.sum("_w").alias("_n"),
-            ).collect()
-            C2 = np.array(m.centres, dtype=float)
-            for r in rows:
-                C2[int(r["_c"])] = [r[f] for f in features]
-            sig = tuple(sorted((int(r["_c"]), float(r["_n"])) for r in rows))
-            if labels_prev == sig and np.array_equal(C2, np.array(m.centres)):
-                return C2
-            labels_prev, C = sig, C2
-        return _renumber(C)
-    finally:
-        vec.unpersist()
-
-
-def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int, points=None) -> KMeansModel:
-    """Euclidean k-means with ``k`` clusters on the complete rows of ``features``."""
-    if points is None:
-        points = collect_points(df, features)
-    local, pts = points
-    if local is not None:
-        X, w = local
-        C = _local_fit(X, w, k, seed) if len(X) else np.zeros((0, len(features)))
-    else:
-        C = _distributed_fit(pts, features, k, seed)
-    return KMeansModel(tuple(features), tuple(tuple(float(v) for v in c) for c in C))
-
-
-def inertia(df: DataFrame, model: KMeansModel, points=None) -> float:
+def _assign(points: DataFrame, centres: dict[int, np.ndarray]) -> pd.DataFrame:
+    """Assigns every point to its nearest centre in each of several clusterings,
+    in one pass. One row per clustering and cluster with points: their number,
+    sums, squared distances, and the point farthest from its centre."""
+    columns = points.columns
+    far = [f"far{i}" for i in range(len(columns))]
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            X, out = batch.to_numpy(float), []
+            for k, C in centres.items():
+                distance = _distances(X, C)
+                label = distance.argmin(axis=1)
+                distance = distance[np.arange(len(X)), label]
+                order = np.lexsort((distance, label))
+                last = np.flatnonzero(np.append(np.diff(label[order]) > 0, True)) if len(X) else []
+                n = np.bincount(label, minlength=len(C))
+                for j, row in zip(np.flatnonzero(n), order[last]):
+                    out.append((k, j, n[j], distance[label == j].sum(), *X[label == j].sum(axis=0), distance[row], *X[row]))
+            yield pd.DataFrame(out, columns=names)
+
+    sums = [f"sum{i}" for i in range(len(columns))]
+    names = ["k", "cluster", "n", "cost", *sums, "distance", *far]
+    rows = points.mapInPandas(add, "k int, cluster int, n long, " + ", ".join(f"{c} double" for c in names[3:]))
+    return rows.groupBy("k", "cluster").agg(
+        *[F.sum(c).alias(c) for c in ("n", "cost", *sums)], F.max(F.struct("distance", *far)).alias("far")).select(
+        "k", "cluster", "n", "cost", *sums, "far.*").toPandas().sort_values(["k", "cluster"])
+
+
+def fit_all(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int) -> dict[int, tuple[KMeansModel, float]]:
+    """Euclidean k-means for several numbers of clusters at once, with the sum of
+    squared distances of each.
+
+    Only rows without a null among the features count. A cluster that lost its
+    points starts again at the point farthest from its centre, so with k different
+    points there are k clusters, and with fewer one for each. An error is raised
+    if a clustering still moves after ``PASSES`` passes.
+    """
+    points = df.select(*[q(f).cast("double").alias(f) for f in features]).dropna()
+    X, w = _summary(points, features)
+    if not len(X):
+        return {k: (KMeansModel(tuple(features), ()), 0.0) for k in ks}
+    centres = {k: _in_order(_first_centres(X, w, k, seed)) for k in ks}
+    scale = np.abs(X).max() or 1.0
+    done: dict[int, tuple[KMeansModel, float]] = {}
+    for _ in range(PASSES):
+        found = _assign(points, centres)
+        for k, rows in found.groupby("k"):
+            values = rows.to_numpy(float)
+            means = values[:, 4:4 + len(features)] / values[:, 2:3]
+            farthest = values[np.argsort(-values[:, 4 + len(features)], kind="stable")]
+            # A mean of equal points can differ from them in the last digits.
+            apart = np.sqrt(farthest[:, 4 + len(features)]) > 1e-12 * np.abs(farthest[:, 5 + len(features):]).max(axis=1)
+            farthest = farthest[apart, 5 + len(features):][:k - len(means)]
+            if len(farthest):
+                centres[k] = _in_order(np.vstack([means, farthest]))
+            elif len(means) == len(centres[k]) and np.allclose(means, centres[k], rtol=1e-12, atol=1e-15 * scale):
+                done[k] = KMeansModel(tuple(features), tuple(tuple(map(float, c)) for c in centres.pop(k))), float(rows["cost"].sum())
+            else:
+                centres[k] = _in_order(means)
+        if not centres:
+            return done
+    raise RuntimeError(f"clusters still moved after {PASSES} passes")
+
+
+def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int) -> KMeansModel:
+    """Euclidean k-means with ``k`` clusters; see :func:`fit_all`."""
+    return fit_all(df, features, [k], seed)[k][0]
+
+
+def inertia(df: DataFrame, model: KMeansModel) -> float:
     """Sum over rows of the squared distance to the nearest centre."""
-    if points is not None and points[0] is not None:
-        X, w = points[0]
-        return _inertia(X, w, np.array(model.centres)) if len(X) else 0.0
     row = df.select(*[q(f) for f in model.features]).dropna().agg(F.sum(model.min_distance_sq()).alias("s")).first()
     return float(row["s"] or 0.0)
 

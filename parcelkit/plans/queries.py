@@ -18,7 +18,7 @@ from parcelkit.operators import profile as A
 from parcelkit.operators import stats as T
 from parcelkit.operators.clean import impute_mode as impute_mode_op
 from parcelkit.operators.clean import iqr_bounds, prune_missing_values
-from parcelkit.operators.clustering import KMeansModel, collect_points, fit_kmeans, inertia, optimal_clusters_1d
+from parcelkit.operators.clustering import KMeansModel, fit_all, fit_kmeans, optimal_clusters_1d
 from parcelkit.operators.features import ScalerModel, fit_min_max, fit_standard
 from parcelkit.operators.quantiles import quantiles
 from parcelkit.operators.regression import moments, ranked_f_scores, rfe_ranking
@@ -335,16 +335,9 @@ def fit_clusters(split: DataFrame, k: int = K_CLUSTERS) -> tuple[ScalerModel, KM
     return scaler, fit_kmeans(scaler.transform(base), CLUSTER_FEATURES, k, SAMPLE_SEED)
 
 
-def _kmeans(spark, sf_dir, k=K_CLUSTERS):
-    frame = _cluster_frame(spark, sf_dir)
-    points = collect_points(frame, CLUSTER_FEATURES)
-    model = fit_kmeans(frame, CLUSTER_FEATURES, k, SAMPLE_SEED, points=points)
-    return frame, model, points
-
-
 def kmeans_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
-    frame, model, _ = _kmeans(spark, sf_dir)
-    return model.transform(frame)
+    frame = _cluster_frame(spark, sf_dir)
+    return fit_kmeans(frame, CLUSTER_FEATURES, K_CLUSTERS, SAMPLE_SEED).transform(frame)
 
 
 def kmeans_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -355,13 +348,8 @@ def kmeans_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def kmeans_elbow(spark: SparkSession, sf_dir: str) -> DataFrame:
-    frame = _cluster_frame(spark, sf_dir)
-    points = collect_points(frame, CLUSTER_FEATURES)
-    rows = []
-    for k in range(2, 12):
-        model = fit_kmeans(frame, CLUSTER_FEATURES, k, SAMPLE_SEED, points=points)
-        rows.append((k, inertia(frame, model, points)))
-    return spark.createDataFrame(rows, "k int, inertia double")
+    fitted = fit_all(_cluster_frame(spark, sf_dir), CLUSTER_FEATURES, range(2, 12), SAMPLE_SEED)
+    return spark.createDataFrame([(k, cost) for k, (_, cost) in sorted(fitted.items())], "k int, inertia double")
 
 
 def cluster_rank_test(spark: SparkSession, sf_dir: str) -> DataFrame:

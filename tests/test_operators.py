@@ -287,17 +287,28 @@ def test_kmeans_planted_clusters(spark):
     assert K.inertia(df, model) == pytest.approx(1.0)
 
 
-def test_distributed_kmeans_reaches_a_fixed_point(spark, monkeypatch):
-    monkeypatch.setattr(K, "LOCAL_POINTS_LIMIT", 5)
+@pytest.mark.parametrize("cells", [2, 64, 1 << 14])
+def test_kmeans_reaches_a_fixed_point(spark, monkeypatch, cells):
+    monkeypatch.setattr(K, "SUMMARY_CELLS", cells)
     rng = np.random.default_rng(3)
-    pts = np.concatenate([rng.normal(c, 0.3, size=(40, 2)) for c in ((0, 0), (5, 5), (0, 5))])
-    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double")
-    model = K.fit_kmeans(df, ["a", "b"], 3, seed=2)
-    labels = [r["cluster"] for r in model.transform(df).collect()]
-    C = np.array(model.centres)
-    for j in range(3):
-        assert np.allclose(pts[np.array(labels) == j].mean(axis=0), C[j])
-    assert [tuple(c) for c in C] == sorted(tuple(c) for c in C)
+    pts = np.concatenate([rng.normal(c, 0.3, size=(70, 2)) for c in ((0, 0), (5, 5), (0, 5))])
+    pts = np.concatenate([pts, pts[:20], [[1e3, 0]]])
+    df = spark.createDataFrame([*[tuple(map(float, p)) for p in pts], (None, 1.0)], "a double, b double").repartition(5)
+    for k, (model, cost) in K.fit_all(df, ["a", "b"], [1, 3, 4, 7], seed=2).items():
+        labels = np.array([r["cluster"] for r in model.transform(df.dropna()).select("a", "b", "cluster").collect()])
+        rows = np.array([(r["a"], r["b"]) for r in df.dropna().collect()])
+        C = np.array(model.centres)
+        assert len(C) == k and [tuple(c) for c in C] == sorted(tuple(c) for c in C)
+        for j in range(k):
+            assert np.allclose(rows[labels == j].mean(axis=0), C[j])
+        assert cost == pytest.approx(((rows - C[labels]) ** 2).sum()) == pytest.approx(K.inertia(df, model))
+
+
+def test_kmeans_with_few_different_points(spark):
+    df = spark.createDataFrame([(1.0,), (1.0,), (1.0 + 1e-9,), (1e9,), (None,)], "a double")
+    fitted = K.fit_all(df, ["a"], [2, 3, 5], seed=1)
+    assert [len(fitted[k][0].centres) for k in (2, 3, 5)] == [2, 3, 3]
+    assert K.fit_kmeans(df.limit(0), ["a"], 3, seed=1).centres == ()
 
 
 def test_one_dimensional_partition_is_optimal():
