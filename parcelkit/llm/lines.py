@@ -4,6 +4,10 @@ An exact set-similarity join over the different words of each line. Words are
 ordered from rare to common, so that two similar lines must share one of their
 first few words. Lengths, positions and a 64-bit parity of the word sets rule
 out most of the pairs met there; the rest is verified on the whole sets.
+
+A line goes as soon as one earlier line is similar. Where many lines share a word,
+each is therefore first compared with the group's earliest and its most copied
+line only. Edited copies end there, and never meet each other pair by pair.
 """
 
 from __future__ import annotations
@@ -16,125 +20,178 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.llm.text import common_threshold, count_words, documents, words_of
+from parcelkit.llm.text import documents, in_parts, words_of
 from parcelkit.sources.storage import new_table_path, write_and_read
 
-# Similar means a Jaccard similarity of at least 4/5. Shorter lines than this many words repeat for good reasons.
+# Similar means a Jaccard similarity of at least 4/5. Shorter lines than this many words repeat for good reasons, unless
+# they are long all the same, as in scripts without spaces.
 LEAST_WORDS = 5
+LEAST_CHARACTERS = 40
 # Lists of lines up to this size (about 100 MB) are sent to every task; longer ones are joined by shuffling.
 BROADCAST_LINES = 4_000_000
 REMEMBERED_WORDS = 200_000
-TEXTS_AT_ONCE = 1000
+# Words are counted by hash in so many slots. A shared slot makes a word look more common, which only costs time.
+SLOTS = 1 << 17
+COMMON = 32
+
+
+class WordHashes(dict):
+    """The 64-bit hash of every word looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_LINES else df
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How often the words of each slot occur in all texts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, hashes = np.zeros(SLOTS, np.int64), WordHashes()
+        for part in in_parts(batches):
+            for text in part["text"]:
+                words = words_of(text)
+                np.add.at(total, _slot(hashes.of(words)), 1)
+        yield pd.DataFrame({"total": [total.tobytes()]})
 
+    parts = docs.select("text").mapInPandas(count, "total binary").rdd.map(lambda row: np.frombuffer(row["total"], np.int64))
+    return parts.treeReduce(np.add, depth=4) if parts.getNumPartitions() else np.zeros(SLOTS, np.int64)
 
-def line_sets(docs: DataFrame, common: list[str]) -> DataFrame:
-    """One row per line of at least ``LEAST_WORDS`` words.
 
-    Columns: ``doc``, ``line`` (from 0), ``words`` (hashes of the different
-    words, rare ones first), ``same`` (equal for equal sets) and ``parity`` (a
-    bit per word modulo 64, flipped by every word of the set). ``common`` lists
-    the common words, the least common first; all others count as rarer and are
-    ordered by their hashes.
+def prefix_size(n: Column | np.ndarray) -> Column | np.ndarray:
+    """How many of a set's first words hold one of any similar set's."""
+    return (n - n % 5) / 5 + 1
+
+
+def line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """One row per line of at least ``LEAST_WORDS`` words or ``LEAST_CHARACTERS`` characters.
+
+    Columns: ``doc``, ``line`` (from 0), ``words`` (hashes of the different words,
+    rare ones first), ``same`` (equal for equal sets), ``parity`` (a bit per word
+    modulo 64, flipped by every word of the set) and ``rare`` (how many of the
+    first words, up to ``prefix_size``, occur fewer than ``COMMON`` times).
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest = xxhash.xxh64_intdigest
-        ranks = {w.encode("utf-8"): (k + 1) << 32 | digest(w.encode("utf-8")) >> 32 for k, w in enumerate(common)}
-        seen = dict(ranks)
-
-        def order(word: bytes) -> int:
-            key = seen.get(word)
-            if key is None:
-                if len(seen) > REMEMBERED_WORDS:
-                    seen.clear()
-                    seen.update(ranks)
-                key = seen[word] = digest(word) >> 32
-            return key
-
-        for batch in (b[i:i + TEXTS_AT_ONCE] for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
-            doc, line, words, same = [], [], [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for k, row in enumerate((text or "").split("\n")):
+        hashes = WordHashes()
+        for part in in_parts(batches):
+            text_of, line, sizes, words = [], [], [], []
+            for k, text in enumerate(part["text"]):
+                for number, row in enumerate((text or "").split("\n")):
                     found = words_of(row)
-                    if len(found) >= LEAST_WORDS:
-                        keys = np.fromiter(map(order, set(found)), np.int64)
-                        keys.sort()
-                        short = keys.astype(np.uint32)
-                        doc.append(doc_id)
-                        line.append(k)
-                        words.append(short.view(np.int32))
-                        same.append(digest(short.tobytes()))
-            sizes = np.array([len(w) for w in words], np.int64)
-            parity = np.zeros(len(words), np.uint64)
-            if len(words):
-                bits = np.uint64(1) << (np.concatenate(words).view(np.uint32).astype(np.uint64) & np.uint64(63))
-                parity = np.bitwise_xor.reduceat(bits, sizes.cumsum() - sizes)
-            yield pd.DataFrame({"doc": pd.Series(doc, dtype=batch["doc_id"].dtype), "line": line, "words": words,
-                                "same": np.array(same, np.uint64).view(np.int64), "parity": parity.view(np.int64)})
+                    if len(found) >= LEAST_WORDS or found and len(row) >= LEAST_CHARACTERS:
+                        text_of.append(k)
+                        line.append(number)
+                        sizes.append(len(found))
+                        words += found
+            if not line:
+                continue
+            h, row = hashes.of(words), np.repeat(np.arange(len(line)), sizes)
+            n, h = counts[_slot(h)], (h >> np.uint64(32)).astype(np.uint32)
+            order = np.lexsort((h, n, row))
+            row, n, h = row[order], n[order], h[order]
+            new = np.append(True, (np.diff(row) > 0) | (np.diff(n) > 0) | (h[1:] != h[:-1]))
+            row, n, h = row[new], n[new], h[new]
+            size = np.bincount(row)
+            begin = size.cumsum() - size
+            in_prefix = np.arange(len(row)) - begin[row] < prefix_size(size)[row]
+            content = h.tobytes()
+            yield pd.DataFrame({
+                "doc": part["doc_id"].to_numpy()[text_of], "line": line, "words": np.split(h.view(np.int32), begin[1:]),
+                "same": np.array([xxhash.xxh64_intdigest(content[4 * i:4 * j]) for i, j in zip(begin, begin + size)], np.uint64).view(np.int64),
+                "parity": np.bitwise_xor.reduceat(np.uint64(1) << (h.astype(np.uint64) & np.uint64(63)), begin).view(np.int64),
+                "rare": np.add.reduceat((n < COMMON) & in_prefix, begin, dtype=np.int64)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.filter(F.col("doc_id").isNotNull()).mapInPandas(read, f"doc {id_type}, line int, words array<int>, same long, parity long")
-
-
-def prefix_size(n: Column) -> Column:
-    """How many of a set's first words hold one of any similar set's."""
-    return n - F.ceil(n * 4 / 5).cast("int") + 1
+    return docs.filter(F.col("doc_id").isNotNull()).mapInPandas(
+        read, f"doc {id_type}, line int, words array<int>, same long, parity long, rare int")
 
 
-def similar_lines(sets: DataFrame) -> DataFrame:
-    """Pairs ``(doc_a, line_a, doc_b, line_b)`` of different word sets with a
-    similarity of at least 4/5, each set at its first place and the earlier
-    one first."""
-    size = F.size("words")
-    row = F.struct("doc", "line", size.alias("n"), "parity", F.slice("words", F.lit(1), prefix_size(size)).alias("prefix"))
-    firsts = sets.groupBy("same").agg(F.min(row).alias("s")).select("s.*")
-    entries = firsts.select("doc", "line", "n", "parity", F.posexplode("prefix").alias("at", "word"))
-    a, b = entries.alias("a"), entries.alias("b")
+def _met(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Pairs of an earlier and a later line that share a first word and may be
+    similar, as ``(doc_a, line_a, doc_b, line_b)`` and how much their parities ``differ``."""
+    a, b = earlier.alias("a"), later.alias("b")
     na, nb = F.col("a.n"), F.col("b.n")
     least = F.ceil((na + nb) * 4 / 9)
-    met = a.join(b, F.col("a.word") == F.col("b.word")).filter(
+    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    pairs = a.join(b, F.col("a.word") == F.col("b.word")).filter(
         (F.struct("a.doc", "a.line") < F.struct("b.doc", "b.line"))
         & (na * 5 >= nb * 4) & (nb * 5 >= na * 4)
         & (F.least(na - F.col("a.at"), nb - F.col("b.at")) >= least)
-        & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= na + nb - 2 * least)
-    )
-    names = {f"{c}_{s}": F.col(f"{s}.{c}") for s in "ab" for c in ("doc", "line")}
-    pairs = write_and_read(met.select(*[c.alias(n) for n, c in names.items()]).distinct(), new_table_path(sets.sparkSession, "line-pairs"))
-    wanted = pairs.select(F.col("doc_a").alias("doc"), F.col("line_a").alias("line")).union(pairs.select("doc_b", "line_b")).distinct()
-    known = write_and_read(sets.select("doc", "line", "words").join(_bounded(wanted), ["doc", "line"]), new_table_path(sets.sparkSession, "line-words"))
+        & (differ <= na + nb - 2 * least))
+    return pairs.select(*[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("doc", "line")], differ.alias("differ"))
+
+
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The later lines ``(doc, line)`` of the pairs that are similar in all their words."""
     for s in "ab":
-        pairs = pairs.join(known.select(*[F.col(c).alias(f"{c}_{s}") for c in ("doc", "line", "words")]), [f"doc_{s}", f"line_{s}"])
+        pairs = pairs.join(lines.select(*[F.col(c).alias(f"{c}_{s}") for c in ("doc", "line", "words")]), [f"doc_{s}", f"line_{s}"])
     shared = F.size(F.array_intersect("words_a", "words_b"))
-    return pairs.filter(shared * 9 >= (F.size("words_a") + F.size("words_b")) * 4).select(*names)
+    similar = pairs.filter(shared * 9 >= (F.size("words_a") + F.size("words_b")) * 4)
+    return similar.select(F.col("doc_b").alias("doc"), F.col("line_b").alias("line")).distinct()
+
+
+def similar_lines(sets: DataFrame) -> DataFrame:
+    """The places ``(doc, line)`` of the word sets that are similar to another set
+    at an earlier place. Each set counts at its first place."""
+    spark = sets.sparkSession
+
+    def stored(df: DataFrame, label: str) -> DataFrame:
+        return write_and_read(df, new_table_path(spark, label))
+
+    firsts = sets.groupBy("same").agg(F.min(F.struct("doc", "line", "words", "parity", "rare")).alias("s"), F.count("*").alias("copies"))
+    lines = stored(firsts.select("s.*", "copies"), "different-lines")
+    size = F.size("words")
+
+    def entries(df: DataFrame) -> DataFrame:
+        prefix = F.slice("words", F.lit(1), prefix_size(size).cast("int"))
+        return df.select("doc", "line", size.alias("n"), "parity", "rare", "copies", F.posexplode(prefix).alias("at", "word"))
+
+    common = entries(lines.filter(F.col("rare") < prefix_size(size))).filter(F.col("at") >= F.col("rare"))
+    place = ["doc", "line", "n", "parity", "at"]
+    chosen = common.groupBy("word").agg(F.count("*").alias("lines"), F.min(F.struct(*place)).alias("first"),
+                                        F.min(F.struct(-F.col("copies"), *place)).alias("most"))
+    most = F.struct(*[F.col(f"most.{c}").alias(c) for c in place])
+    pivots = chosen.filter("lines > 1").select("word", F.explode(F.array_distinct(F.array("first", most))).alias("p")).select("word", "p.*")
+    nearest = _met(pivots, common).groupBy("doc_b", "line_b").agg(F.min(F.struct("differ", "doc_a", "line_a")).alias("a"))
+    near = stored(_verified(nearest.select("doc_b", "line_b", "a.doc_a", "a.line_a"), lines), "similar-lines")
+
+    known = F.broadcast(near) if near.count() <= BROADCAST_LINES else near
+    rest = lines.join(known, ["doc", "line"], "left_anti")
+    pairs = stored(_met(entries(lines), entries(rest)).drop("differ").distinct(), "line-pairs")
+    return near.union(_verified(pairs, lines))
 
 
-def remove_repeated_lines(docs: DataFrame, most_common: int = 50_000) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, ``text`` without repeated lines.
 
     A line goes if its different words are the same as, or at least 4/5 similar
     to, those of any earlier line, in the order of ``doc_id`` and line number.
-    Case (A-Z) doesn't matter. Lines under five words stay, as do null and
-    empty texts and rows without an id. Rows that share an id and differ in
-    text are read as one document: a line number removed in one is removed in
-    all.
+    Case (A-Z) doesn't matter. Lines under five words and 40 characters stay, as
+    do null and empty texts and rows without an id. Rows that share an id and
+    differ in text are read as one document: a line number removed in one is
+    removed in all.
     """
     spark = docs.sparkSession
     texts = documents(docs)
-    counts = write_and_read(count_words(texts, F.lit(True), least=8), new_table_path(spark, "line-word-counts"))
-    frequent = counts.filter(F.col("n") >= common_threshold(counts, most_common)).collect()
-    common = [r["word"] for r in sorted(frequent, key=lambda r: (r["n"], r["word"]))]
-    sets = write_and_read(line_sets(texts, common), new_table_path(spark, "line-sets"))
+    sets = write_and_read(line_sets(texts, word_counts(texts)), new_table_path(spark, "line-sets"))
 
-    near = similar_lines(sets).select(F.col("doc_b").alias("doc"), F.col("line_b").alias("line"), F.lit(True).alias("near")).distinct()
+    near = similar_lines(sets).withColumn("near", F.lit(True))
     places = sets.select("doc", "line", "same")
     first = places.groupBy("same").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
     matched = first.join(near, (F.col("first.doc") == F.col("doc")) & (F.col("first.line") == F.col("line")), "left").select(
         "same", "first", "n", F.coalesce("near", F.lit(False)).alias("near")).filter(F.col("near") | (F.col("n") > 1))
     later = places.join(matched, "same").filter(F.col("near") | (F.struct("doc", "line") > F.col("first")))
-    gone = _bounded(write_and_read(later.groupBy("doc").agg(F.collect_set("line").alias("gone")), new_table_path(spark, "lines-gone")))
+    gone = write_and_read(later.groupBy("doc").agg(F.collect_set("line").alias("gone")), new_table_path(spark, "lines-gone"))
+    if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_LINES:
+        gone = F.broadcast(gone)
 
     kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, k: ~F.array_contains(gone["gone"], k)), "\n")
     text = F.when(gone["gone"].isNull(), docs["text"]).otherwise(kept)

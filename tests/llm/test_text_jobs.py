@@ -107,7 +107,9 @@ def test_index_finds_every_fingerprint_within_the_radius(spark, max_bits, segmen
         frozenset((a, b)) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= max_bits}
 
 
-def test_repeated_lines_match_brute_force(spark):
+@pytest.mark.parametrize("common", [2, 32])
+def test_repeated_lines_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(lines, "COMMON", common)
     rng = random.Random(3)
     words = [f"w{i}" for i in range(60)]
     rows = [prose(rng, rng.randint(1, 14), words) for _ in range(120)]
@@ -115,6 +117,9 @@ def test_repeated_lines_match_brute_force(spark):
         row = rng.choice(rows).split()
         row[rng.randrange(len(row))] = rng.choice(words)
         rows.append(" ".join(row))
+    # Edited copies of one long line, and lines without spaces.
+    long = prose(rng, 25, words).split()
+    rows += [" ".join([*long[:k % 25], f"new{k}", *long[k % 25 + 1:]]) for k in range(60)] + ["長い行" * n for n in (5, 5, 20, 20, 21)]
     rng.shuffle(rows)
     texts = [None, "", *["\n".join(rows[i:i + 6]) for i in range(0, len(rows), 6)]]
     expected, seen = [], []
@@ -122,8 +127,9 @@ def test_repeated_lines_match_brute_force(spark):
         kept = []
         for row in (t or "").split("\n"):
             w, s = words_of(row), set(words_of(row))
-            again = len(w) >= 5 and any(5 * len(s & o) >= 4 * len(s | o) for o in seen)
-            if len(w) >= 5:
+            compared = len(w) >= 5 or len(row) >= 40
+            again = compared and any(5 * len(s & o) >= 4 * len(s | o) for o in seen)
+            if compared:
                 seen.append(s)
             if not again:
                 kept.append(row)
