@@ -16,11 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.llm.text import documents, in_parts, words_of
+from parcelkit.llm.text import documents, in_parts
 from parcelkit.sources.storage import new_table_path, write_and_read
 
 # Similar means a Jaccard similarity of at least 4/5. Shorter lines than this many words repeat for good reasons, unless
@@ -29,23 +28,37 @@ LEAST_WORDS = 5
 LEAST_CHARACTERS = 40
 # Lists of lines up to this size (about 100 MB) are sent to every task; longer ones are joined by shuffling.
 BROADCAST_LINES = 4_000_000
-REMEMBERED_WORDS = 200_000
 # Words are counted by hash in so many slots. A shared slot makes a word look more common, which only costs time.
 SLOTS = 1 << 17
-COMMON = 32
-
-
-class WordHashes(dict):
-    """The 64-bit hash of every word looked up."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+COMMON = 500
+CHARACTERS_AT_ONCE = 500_000
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 64-bit hash of every word (A-Z in lower case) and the number of its
+    line, in the order of the text, and the length of every line in characters."""
+    data = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
+    letter = ~SPACES[data]
+    edges = np.diff(np.concatenate([[0], letter.view(np.int8), [0]]))
+    start, length = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - np.flatnonzero(edges == 1)
+    breaks = np.flatnonzero(data == ord("\n"))
+    characters = np.append(0, ((data & 0xC0) != 0x80).cumsum())
+    lines = np.diff(characters[np.concatenate([[0], breaks, [len(data)]])])
+    lines[1:] -= 1
+    if not len(start):
+        return np.zeros(0, np.uint64), start, lines
+    # A polynomial in an odd number; every byte counts by its place in the word.
+    powers = np.cumprod(np.full(length.max(), 0x9E3779B97F4A7C15, np.uint64))
+    first = length.cumsum() - length
+    terms = (data[letter].astype(np.uint64) + np.uint64(1)) * powers[np.arange(length.sum()) - np.repeat(first, length)]
+    return _mixed(np.add.reduceat(terms, first)), np.searchsorted(breaks, start), lines
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -55,11 +68,9 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 def word_counts(docs: DataFrame) -> np.ndarray:
     """How often the words of each slot occur in all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, hashes = np.zeros(SLOTS, np.int64), WordHashes()
-        for part in in_parts(batches):
-            for text in part["text"]:
-                words = words_of(text)
-                np.add.at(total, _slot(hashes.of(words)), 1)
+        total = np.zeros(SLOTS, np.int64)
+        for part in in_parts(batches, characters=CHARACTERS_AT_ONCE):
+            total += np.bincount(_slot(word_hashes("\n".join(part["text"].fillna("")))[0]), minlength=SLOTS)
         yield pd.DataFrame({"total": [total.tobytes()]})
 
     parts = docs.select("text").mapInPandas(count, "total binary").rdd.map(lambda row: np.frombuffer(row["total"], np.int64))
@@ -77,37 +88,31 @@ def line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     Columns: ``doc``, ``line`` (from 0), ``words`` (hashes of the different words,
     rare ones first), ``same`` (equal for equal sets), ``parity`` (a bit per word
     modulo 64, flipped by every word of the set) and ``rare`` (how many of the
-    first words, up to ``prefix_size``, occur fewer than ``COMMON`` times).
+    words occur fewer than ``COMMON`` times).
     """
+    # Frequencies are compared in steps of a hundredth of a doubling; within a step the hash decides.
+    steps = (100 * np.log2(counts + 1)).astype(np.uint64)
+    common = np.uint64(100 * np.log2(COMMON + 1))
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for part in in_parts(batches):
-            text_of, line, sizes, words = [], [], [], []
-            for k, text in enumerate(part["text"]):
-                for number, row in enumerate((text or "").split("\n")):
-                    found = words_of(row)
-                    if len(found) >= LEAST_WORDS or found and len(row) >= LEAST_CHARACTERS:
-                        text_of.append(k)
-                        line.append(number)
-                        sizes.append(len(found))
-                        words += found
-            if not line:
+        for part in in_parts(batches, characters=CHARACTERS_AT_ONCE):
+            texts = part["text"].fillna("")
+            h, line, characters = word_hashes("\n".join(texts))
+            found = np.bincount(line, minlength=len(characters))
+            kept = (found >= LEAST_WORDS) | (found > 0) & (characters >= LEAST_CHARACTERS)
+            row, h = np.append(0, kept.cumsum())[line][kept[line]], h[kept[line]]
+            if not len(h):
                 continue
-            h, row = hashes.of(words), np.repeat(np.arange(len(line)), sizes)
-            n, h = counts[_slot(h)], (h >> np.uint64(32)).astype(np.uint32)
-            order = np.lexsort((h, n, row))
-            row, n, h = row[order], n[order], h[order]
-            new = np.append(True, (np.diff(row) > 0) | (np.diff(n) > 0) | (h[1:] != h[:-1]))
-            row, n, h = row[new], n[new], h[new]
-            size = np.bincount(row)
-            begin = size.cumsum() - size
-            in_prefix = np.arange(len(row)) - begin[row] < prefix_size(size)[row]
-            content = h.tobytes()
+            key = np.unique(row.astype(np.uint64) << np.uint64(44) | steps[_slot(h)] << np.uint64(32) | h >> np.uint64(32))
+            row, step, h = (key >> np.uint64(44)).astype(np.int64), key >> np.uint64(32) & np.uint64(4095), key.astype(np.uint32)
+            begin = np.flatnonzero(np.append(True, np.diff(row) > 0))
+            per_text = texts.str.count("\n").to_numpy(np.int64) + 1
+            number = np.arange(len(characters)) - np.repeat(per_text.cumsum() - per_text, per_text)
             yield pd.DataFrame({
-                "doc": part["doc_id"].to_numpy()[text_of], "line": line, "words": np.split(h.view(np.int32), begin[1:]),
-                "same": np.array([xxhash.xxh64_intdigest(content[4 * i:4 * j]) for i, j in zip(begin, begin + size)], np.uint64).view(np.int64),
+                "doc": np.repeat(part["doc_id"].to_numpy(), per_text)[kept], "line": number[kept], "words": np.split(h.view(np.int32), begin[1:]),
+                "same": np.add.reduceat(_mixed(h.astype(np.uint64) + np.uint64(1)), begin).view(np.int64),
                 "parity": np.bitwise_xor.reduceat(np.uint64(1) << (h.astype(np.uint64) & np.uint64(63)), begin).view(np.int64),
-                "rare": np.add.reduceat((n < COMMON) & in_prefix, begin, dtype=np.int64)})
+                "rare": np.add.reduceat(step < common, begin, dtype=np.int64)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.filter(F.col("doc_id").isNotNull()).mapInPandas(
@@ -125,19 +130,28 @@ def _met(earlier: DataFrame, later: DataFrame) -> DataFrame:
         (F.struct("a.doc", "a.line") < F.struct("b.doc", "b.line"))
         & (na * 5 >= nb * 4) & (nb * 5 >= na * 4)
         & (F.least(na - F.col("a.at"), nb - F.col("b.at")) >= least)
-        & (differ <= na + nb - 2 * least))
+        & (differ <= na + nb - 2 * least)
+        # Lines already known to go are not compared again. As the condition reads both sides, Spark can't filter one of
+        # them first, and so shuffles the table once for both.
+        & (F.col("b.open") | (na < 0)))
     return pairs.select(*[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("doc", "line")], differ.alias("differ"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The later lines ``(doc, line)`` of the pairs that are similar in all their words."""
+    places = [pairs.select(F.col(f"doc_{s}").alias("doc"), F.col(f"line_{s}").alias("line")) for s in "ab"]
+    words = sets.select("doc", "line", "words").join(_bounded(places[0].union(places[1]).distinct()), ["doc", "line"], "left_semi")
     for s in "ab":
-        pairs = pairs.join(lines.select(*[F.col(c).alias(f"{c}_{s}") for c in ("doc", "line", "words")]), [f"doc_{s}", f"line_{s}"])
+        pairs = pairs.join(words.select(*[F.col(c).alias(f"{c}_{s}") for c in ("doc", "line", "words")]), [f"doc_{s}", f"line_{s}"])
     shared = F.size(F.array_intersect("words_a", "words_b"))
     similar = pairs.filter(shared * 9 >= (F.size("words_a") + F.size("words_b")) * 4)
     return similar.select(F.col("doc_b").alias("doc"), F.col("line_b").alias("line")).distinct()
 
 
+def _bounded(places: DataFrame) -> DataFrame:
+    return F.broadcast(places) if places.count() <= BROADCAST_LINES else places
+
+
 def similar_lines(sets: DataFrame) -> DataFrame:
     """The places ``(doc, line)`` of the word sets that are similar to another set
     at an earlier place. Each set counts at its first place."""
@@ -146,27 +160,26 @@ def similar_lines(sets: DataFrame) -> DataFrame:
     def stored(df: DataFrame, label: str) -> DataFrame:
         return write_and_read(df, new_table_path(spark, label))
 
-    firsts = sets.groupBy("same").agg(F.min(F.struct("doc", "line", "words", "parity", "rare")).alias("s"), F.count("*").alias("copies"))
-    lines = stored(firsts.select("s.*", "copies"), "different-lines")
     size = F.size("words")
-
-    def entries(df: DataFrame) -> DataFrame:
-        prefix = F.slice("words", F.lit(1), prefix_size(size).cast("int"))
-        return df.select("doc", "line", size.alias("n"), "parity", "rare", "copies", F.posexplode(prefix).alias("at", "word"))
-
-    common = entries(lines.filter(F.col("rare") < prefix_size(size))).filter(F.col("at") >= F.col("rare"))
+    row = F.struct("doc", "line", size.alias("n"), "parity", "rare", F.slice("words", F.lit(1), prefix_size(size).cast("int")).alias("prefix"))
+    lines = stored(sets.groupBy("same").agg(F.min(row).alias("s"), F.count("*").alias("copies")).select("s.*", "copies"), "different-lines")
     place = ["doc", "line", "n", "parity", "at"]
+
+    common = lines.filter(F.col("rare") < F.size("prefix")).withColumn("open", F.lit(True)).select(
+        *place[:4], "open", "rare", "copies", F.posexplode("prefix").alias("at", "word")).filter("at >= rare").drop("rare")
     chosen = common.groupBy("word").agg(F.count("*").alias("lines"), F.min(F.struct(*place)).alias("first"),
                                         F.min(F.struct(-F.col("copies"), *place)).alias("most"))
     most = F.struct(*[F.col(f"most.{c}").alias(c) for c in place])
     pivots = chosen.filter("lines > 1").select("word", F.explode(F.array_distinct(F.array("first", most))).alias("p")).select("word", "p.*")
-    nearest = _met(pivots, common).groupBy("doc_b", "line_b").agg(F.min(F.struct("differ", "doc_a", "line_a")).alias("a"))
-    near = stored(_verified(nearest.select("doc_b", "line_b", "a.doc_a", "a.line_a"), lines), "similar-lines")
-
-    known = F.broadcast(near) if near.count() <= BROADCAST_LINES else near
-    rest = lines.join(known, ["doc", "line"], "left_anti")
-    pairs = stored(_met(entries(lines), entries(rest)).drop("differ").distinct(), "line-pairs")
-    return near.union(_verified(pairs, lines))
+    nearest = _met(pivots, common.drop("copies")).groupBy("doc_b", "line_b").agg(F.min(F.struct("differ", "doc_a", "line_a")).alias("a"))
+    nearest = stored(nearest.select("doc_b", "line_b", "a.doc_a", "a.line_a"), "nearest-lines")
+    near = stored(_verified(nearest, sets), "similar-lines")
+
+    known = _bounded(near.withColumn("known", F.lit(True)))
+    entries = lines.join(known, ["doc", "line"], "left").select(
+        *place[:4], F.col("known").isNull().alias("open"), F.posexplode("prefix").alias("at", "word"))
+    pairs = stored(_met(entries, entries).drop("differ").distinct(), "line-pairs")
+    return near.union(_verified(pairs, sets))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def test_index_finds_every_fingerprint_within_the_radius(spark, max_bits, segmen
         frozenset((a, b)) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= max_bits}
 
 
-@pytest.mark.parametrize("common", [2, 32])
+@pytest.mark.parametrize("common", [2, 500])
 def test_repeated_lines_match_brute_force(spark, monkeypatch, common):
     monkeypatch.setattr(lines, "COMMON", common)
     rng = random.Random(3)
@@ -127,7 +127,7 @@ def test_repeated_lines_match_brute_force(spark, monkeypatch, common):
         kept = []
         for row in (t or "").split("\n"):
             w, s = words_of(row), set(words_of(row))
-            compared = len(w) >= 5 or len(row) >= 40
+            compared = len(w) >= 5 or w and len(row) >= 40
             again = compared and any(5 * len(s & o) >= 4 * len(s | o) for o in seen)
             if compared:
                 seen.append(s)
