@@ -175,9 +175,11 @@ def similar_lines(sets: DataFrame) -> DataFrame:
     nearest = stored(nearest.select("doc_b", "line_b", "a.doc_a", "a.line_a"), "nearest-lines")
     near = stored(_verified(nearest, sets), "similar-lines")
 
+    # A word that is among the first of one line only can't link it to another.
+    shared = stored(lines.select(F.explode("prefix").alias("word")).groupBy("word").count().filter("count > 1").select("word"), "shared-words")
     known = _bounded(near.withColumn("known", F.lit(True)))
     entries = lines.join(known, ["doc", "line"], "left").select(
-        *place[:4], F.col("known").isNull().alias("open"), F.posexplode("prefix").alias("at", "word"))
+        *place[:4], F.col("known").isNull().alias("open"), F.posexplode("prefix").alias("at", "word")).join(_bounded(shared), "word", "left_semi")
     pairs = stored(_met(entries, entries).drop("differ").distinct(), "line-pairs")
     return near.union(_verified(pairs, sets))
 
