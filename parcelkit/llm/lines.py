@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.llm.text import documents, in_parts
-from parcelkit.sources.storage import new_table_path, write_and_read
+from parcelkit.sources.storage import delete_table, new_table_path, write_and_read
 
 # Similar means a Jaccard similarity of at least 4/5. Shorter lines than this many words repeat for good reasons, unless
 # they are long all the same, as in scripts without spaces.
@@ -157,8 +157,11 @@ def similar_lines(sets: DataFrame) -> DataFrame:
     at an earlier place. Each set counts at its first place."""
     spark = sets.sparkSession
 
+    paths = []
+
     def stored(df: DataFrame, label: str) -> DataFrame:
-        return write_and_read(df, new_table_path(spark, label))
+        paths.append(new_table_path(spark, label))
+        return write_and_read(df, paths[-1])
 
     size = F.size("words")
     row = F.struct("doc", "line", size.alias("n"), "parity", "rare", F.slice("words", F.lit(1), prefix_size(size).cast("int")).alias("prefix"))
@@ -175,13 +178,14 @@ def similar_lines(sets: DataFrame) -> DataFrame:
     nearest = stored(nearest.select("doc_b", "line_b", "a.doc_a", "a.line_a"), "nearest-lines")
     near = stored(_verified(nearest, sets), "similar-lines")
 
-    # A word that is among the first of one line only can't link it to another.
-    shared = stored(lines.select(F.explode("prefix").alias("word")).groupBy("word").count().filter("count > 1").select("word"), "shared-words")
     known = _bounded(near.withColumn("known", F.lit(True)))
     entries = lines.join(known, ["doc", "line"], "left").select(
-        *place[:4], F.col("known").isNull().alias("open"), F.posexplode("prefix").alias("at", "word")).join(_bounded(shared), "word", "left_semi")
+        *place[:4], F.col("known").isNull().alias("open"), F.posexplode("prefix").alias("at", "word"))
     pairs = stored(_met(entries, entries).drop("differ").distinct(), "line-pairs")
-    return near.union(_verified(pairs, sets))
+    similar = write_and_read(near.union(_verified(pairs, sets)), new_table_path(spark, "all-similar-lines"))
+    for path in paths:
+        delete_table(spark, path)
+    return similar
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -196,10 +200,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = documents(docs)
-    sets = write_and_read(line_sets(texts, word_counts(texts)), new_table_path(spark, "line-sets"))
-
+    with_words = new_table_path(spark, "line-sets")
+    sets = write_and_read(line_sets(texts, word_counts(texts)), with_words)
+    places = write_and_read(sets.select("doc", "line", "same"), new_table_path(spark, "line-places"))
     near = similar_lines(sets).withColumn("near", F.lit(True))
-    places = sets.select("doc", "line", "same")
+    delete_table(spark, with_words)
     first = places.groupBy("same").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
     matched = first.join(near, (F.col("first.doc") == F.col("doc")) & (F.col("first.line") == F.col("line")), "left").select(
         "same", "first", "n", F.coalesce("near", F.lit(False)).alias("near")).filter(F.col("near") | (F.col("n") > 1))
