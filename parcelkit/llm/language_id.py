@@ -7,7 +7,6 @@ elastic-net penalty and calibrated by one temperature.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from parcelkit.llm.ftrl import FtrlClassifier, fit_temperature, softmax
 from parcelkit.llm.text import documents, held_out
 
 FEATURES = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 # Odd multipliers that mix the code points of an n-gram into one bucket number.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 BLOCK = 1 << 20
@@ -74,8 +72,11 @@ def fit(docs: DataFrame, rows_per_language: int = 1000, epochs: int = 4, folds:
         frequency[bucket] = n
     idf = np.log((1.0 + frequency[-1]) / (1.0 + frequency[:-1])) + 1.0
 
-    w = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    sample = train.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= rows_per_language)
+    # Only ids are ranked, first within shares of a language, so that a common one is spread over many tasks.
+    ids, order = train.select("lang", "doc_id").withColumn("share", F.xxhash64("doc_id") % 64), [F.xxhash64("doc_id"), "doc_id"]
+    for by in (["lang", "share"], ["lang"]):
+        ids = ids.withColumn("k", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).filter(F.col("k") <= rows_per_language)
+    sample = train.join(F.broadcast(ids.groupBy("lang", "doc_id").agg(F.min("k").alias("k"))), ["lang", "doc_id"])
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -113,7 +114,7 @@ def identify(docs: DataFrame, model: dict, folds: int = 4, fold: int = 2) -> Dat
     def predict(texts: pd.Series) -> pd.DataFrame:
         best, sure = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
         for k, text in enumerate(texts):
-            if len(languages) > 1 and text and LETTER.search(text):
+            if len(languages) > 1 and text and any(map(str.isalpha, text)):
                 i, v = tf_idf(text, model["idf"])
                 p = softmax((v @ model["weights"][i] + model["bias"]) / model["temperature"])
                 best[k], sure[k] = p.argmax(), p.max()

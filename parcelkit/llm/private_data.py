@@ -64,7 +64,7 @@ def pattern_spans(text: str) -> list[Span]:
             out.append((0, start, done))
         at = text.find("@", max(at + 1, done))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+        if all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in m[0].split("."))):
             out.append((1, *m.span()))
     for m in CARD.finditer(text):
         digits = _digits(m[0])
@@ -120,7 +120,10 @@ def fit(docs: DataFrame, sample_documents: int = 20_000, sample_tokens: int = 30
             rows = [(token_features(t, s, e).tolist(), OTHER if k < 0 else k) for t in batch["text"] for s, e, k in tokens(t, pattern_spans(t))]
             yield pd.DataFrame(rows, columns=["x", "label"])
 
-    some = documents(docs).filter(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_documents)
+    # Only ids are ranked; their texts stay where they are.
+    candidates = documents(docs).filter(F.col("text").rlike("[0-9@]"))
+    ids = candidates.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).distinct()
+    some = candidates.join(F.broadcast(ids), "doc_id")
     rows = some.select("text").mapInPandas(examples, "x array<long>, label int").orderBy(F.xxhash64("x", "label")).limit(sample_tokens).collect()
     model = FtrlClassifier(FEATURES, OTHER + 1, alpha=0.3, l1=0.5, l2=1.0)
     for x, label in rows:

@@ -340,3 +340,12 @@ def test_empty_tables(spark, none):
         toxicity.score(none, toxicity.fit(none, labels)), language_id.identify(none, language_id.fit(none)),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_odd_numbers_are_no_error(spark):
+    """An address part of thousands of zeros, and number signs that are no letters."""
+    assert private_data.pattern_spans("0" * 5000 + "1.2.3.4 and 1.2.3.256") == [(1, 0, 5007)]
+    docs = table(spark, ["½ ² Ⅷ 12", "some words here", "ein paar worte"], {1: "en", 2: "de"})
+    model = language_id.fit(docs, folds=10**9, fold=1)
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(docs, model).collect()}
+    assert found[0] == "und" and found[1] != "und"
