@@ -22,8 +22,9 @@ from parcelkit.operators.profile import (
     long_values,
     min_max,
 )
-from parcelkit.operators.quantiles import MAX_GROUPS, quantiles
+from parcelkit.operators.quantiles import quantile_table
 from parcelkit.operators.stats import pair_moments
+from parcelkit.sources.storage import new_table_path, write_and_read
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -37,7 +38,8 @@ def box_stats(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> Da
     the quartiles, and the count of values beyond the whiskers."""
     spark = df.sparkSession
     long = long_values(df, columns)
-    qs = {g[0]: v for g, v in quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"]).items()}
+    found = quantile_table(long, "value", [0.25, 0.5, 0.75], ["column_name"]).filter(F.col("count") > 0)
+    qs = {r["column_name"]: (r["q0"], r["q1"], r["q2"]) for r in found.collect()}
     used = [c for c in columns if c in qs]
     if not used:
         return spark.createDataFrame(
@@ -67,19 +69,16 @@ def box_stats(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> Da
 def letter_values(df: DataFrame, value: str, group: str, depth: int = 5) -> DataFrame:
     """Per group and depth d: quantiles 2^-(d+1) and 1 - 2^-(d+1) of
     ``value`` (d = 1 gives the quartiles), beside the overall mean."""
-    spark = df.sparkSession
-    rows = df.filter(q(group).isNotNull())
-    probs = []
-    for d in range(1, depth + 1):
-        probs += [2.0 ** -(d + 1), 1 - 2.0 ** -(d + 1)]
-    qs = quantiles(rows, value, probs, [group])
+    probs = [p for d in range(1, depth + 1) for p in (2.0 ** -(d + 1), 1 - 2.0 ** -(d + 1))]
+    found = quantile_table(df.filter(q(group).isNotNull()), value, probs, [group]).filter(F.col("count") > 0)
     mean = df.agg(F.avg(q(value))).first()[0]
-    out = []
-    for g, v in qs.items():
-        for d in range(1, depth + 1):
-            out.append((g[0], d, v[2 * d - 2], v[2 * d - 1], mean))
-    gtype = df.schema[group].dataType.simpleString()
-    return spark.createDataFrame(out, f"`{group}` {gtype}, depth int, lower double, upper double, overall_mean double")
+    letters = F.array(*[
+        F.struct(F.lit(d).alias("depth"), F.col(f"q{2 * d - 2}").alias("lower"), F.col(f"q{2 * d - 1}").alias("upper"))
+        for d in range(1, depth + 1)
+    ])
+    return found.select(q(group), F.explode(letters).alias("_l")).select(
+        q(group), "_l.*", F.lit(mean).cast("double").alias("overall_mean")
+    )
 
 
 def group_density(df: DataFrame, value: str, group: str, points: int = 101) -> DataFrame:
@@ -87,49 +86,66 @@ def group_density(df: DataFrame, value: str, group: str, points: int = 101) -> D
     spaced x from min - 2h to max + 2h, bandwidth h = s * n^(-1/5) (Scott).
     Groups with fewer than two rows or no spread give no rows.
 
-    One pass over the rows: each row adds its kernel at every grid point of
-    its group to ``points`` sums, so the cost is rows times points with no
-    row expansion in the shuffle.
+    Equal values of a group are counted first, and each different value adds
+    its kernels once, weighted by its count.
     """
-    spark = df.sparkSession
-    rows = df.filter(q(group).isNotNull() & q(value).isNotNull())
-    stats = rows.groupBy(q(group).alias("g")).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(q(value)).alias("s"), F.min(q(value)).alias("lo"), F.max(q(value)).alias("hi")
-    ).limit(MAX_GROUPS + 1).collect()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups for kernel densities")
-    grids = {}
-    for r in stats:
-        n, s = int(r["n"]), r["s"]
-        if n < 2 or not s:
-            continue
-        h = s * n ** (-0.2)
-        start, stop = r["lo"] - 2 * h, r["hi"] + 2 * h
-        grids[r["g"]] = (h, start, (stop - start) / (points - 1))
-    gtype = df.schema[group].dataType.simpleString()
-    schema = f"`{group}` {gtype}, point int, x double, density double"
-    if not grids:
-        return spark.createDataFrame([], schema)
-    params = spark.createDataFrame([(g, h, a, st) for g, (h, a, st) in grids.items()], f"g {gtype}, _h double, _a double, _st double")
-    # One row per group: the parameter table is as small as the group count.
-    joined = rows.select(q(group).alias("g"), q(value).cast("double").alias("_v")).join(F.broadcast(params), on="g")
-    norm = 1.0 / math.sqrt(2 * math.pi)
-    sums = []
-    for k in range(points):
-        x = F.col("_a") + F.lit(float(k)) * F.col("_st")
-        z = (x - F.col("_v")) / F.col("_h")
-        sums.append(F.sum(F.exp(F.lit(-0.5) * z * z)).alias(f"k{k}"))
-    agg = joined.groupBy("g", "_h", "_a", "_st").agg(F.count(F.lit(1)).alias("_n"), *sums)
-    structs = [
-        F.struct(
-            F.col("g").alias(group),
-            F.lit(k).alias("point"),
-            (F.col("_a") + F.lit(float(k)) * F.col("_st")).alias("x"),
-            (F.col(f"k{k}") * F.lit(norm) / (F.col("_n") * F.col("_h"))).alias("density"),
-        )
-        for k in range(points)
-    ]
-    return agg.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+    counts = (
+        df.filter(q(group).isNotNull() & q(value).isNotNull())
+        .groupBy(q(group).alias("g"), q(value).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return density_of_counts(counts, points).withColumnRenamed("g", group)
+
+
+def density_of_counts(counts: DataFrame, points: int) -> DataFrame:
+    """:func:`group_density` of values counted already: one row (g, v, n) per group
+    and different value in, (g, point, x, density) out."""
+    counts = write_and_read(counts, new_table_path(counts.sparkSession, "value-counts"))
+    n, v = F.col("n").cast("double"), F.col("v")
+    means = counts.groupBy("g").agg(
+        F.sum("n").alias("_n"), (F.sum(n * v) / F.sum(n)).alias("_mean"), F.min("v").alias("_lo"), F.max("v").alias("_hi")
+    )
+    # Squares are taken around the mean, as sums of plain squares lose small spreads.
+    spread = counts.join(means, "g").groupBy("g", "_n", "_lo", "_hi").agg(
+        F.sum(n * F.pow(v - F.col("_mean"), 2)).alias("_squares")
+    )
+    h = F.sqrt(F.col("_squares") / (F.col("_n") - 1)) * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    grids = spread.filter((F.col("_n") > 1) & (F.col("_hi") > F.col("_lo"))).select("g", "_n", h.alias("_h"), "_lo", "_hi")
+    grids = grids.select(
+        "g", "_n", "_h", (F.col("_lo") - 2 * F.col("_h")).alias("_a"),
+        ((F.col("_hi") - F.col("_lo") + 4 * F.col("_h")) / (points - 1)).alias("_st"),
+    )
+    grids = write_and_read(grids, new_table_path(counts.sparkSession, "grids"))
+    types = counts.schema["g"].dataType.simpleString()
+    sums = counts.join(grids.select("g", "_h", "_a", "_st"), "g").mapInPandas(
+        _kernel_sums(points), f"g {types}, sums array<double>"
+    )
+    total = sums.groupBy("g").agg(*[F.sum(F.col("sums")[k]).alias(f"k{k}") for k in range(points)])
+    density = total.select("g", F.posexplode(F.array(*[f"k{k}" for k in range(points)])).alias("point", "_sum"))
+    return density.join(grids, "g").select(
+        "g", "point", (F.col("_a") + F.col("point") * F.col("_st")).alias("x"),
+        (F.col("_sum") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+    )
+
+
+def _kernel_sums(points):
+    """Per batch and group: the sum of the values' kernels at every grid point."""
+    import numpy as np
+    import pandas as pd
+
+    steps = np.arange(points)
+
+    def run(batches):
+        for pdf in batches:
+            groups, sums = [], []
+            for g, part in pdf.groupby("g", sort=False):
+                x = part["_a"].iloc[0] + steps * part["_st"].iloc[0]
+                z = (x[:, None] - part["v"].to_numpy()[None, :]) / part["_h"].iloc[0]
+                groups.append(g)
+                sums.append(np.exp(-0.5 * z * z) @ part["n"].to_numpy(dtype=float))
+            yield pd.DataFrame({"g": groups, "sums": sums})
+
+    return run
 
 
 def target_rate(df: DataFrame, value: str, group: str, total_label: str = "All", z: float = 1.96) -> DataFrame:

@@ -128,7 +128,7 @@ def fill_constants(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
 
 def iqr_bounds(df: DataFrame, column: str, k: float) -> tuple[float, float] | None:
     """``(q1 - k*IQR, q3 + k*IQR)`` with linearly interpolated quartiles."""
-    qs = quantiles(df, column, [0.25, 0.75]).get(())
+    qs = quantiles(df, column, [0.25, 0.75])
     if qs is None:
         return None
     q1, q3 = qs

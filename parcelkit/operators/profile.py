@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelkit.functions.columns import q
-from parcelkit.operators.quantiles import PERCENTILE_SAFE_ROWS, quantiles
+from parcelkit.operators.quantiles import quantile_table
 from parcelkit.operators.sampling import sort_with_position
 
 CATEGORICAL_MAX_DISTINCT = 12
@@ -95,62 +95,23 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles, max and range per column,
     over its non-null values. Quartiles interpolate linearly (1, 2, 3, 4 gives
-    1.75, 2.5, 3.25) and are exact order statistics.
-
-    A row count (on Parquet it reads no column) bounds every column's values:
-    under the exact-percentile bound one long-form pass gives everything;
-    above it, the moments pass feeds the refinement of exact quartiles.
-    """
-    spark = df.sparkSession
-    long = long_values(df, columns)
-    moments = [
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    ]
-    if df.count() <= PERCENTILE_SAFE_ROWS:
-        got = {
-            r["column_name"]: r
-            for r in long.groupBy("column_name").agg(*moments, F.percentile("value", [0.25, 0.5, 0.75]).alias("qs")).collect()
-        }
-        qs = {c: list(r["qs"]) if r["qs"] is not None else None for c, r in got.items()}
-    else:
-        got = {r["column_name"]: r for r in long.groupBy("column_name").agg(*moments).collect()}
-        first = {(c,): (r["count"], r["min"], r["max"]) for c, r in got.items()}
-        qs = {g[0]: v for g, v in quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"], first=first).items()}
-    rows = []
-    for c in columns:
-        r = got.get(c)
-        vals = (r["count"], r["mean"], r["std"], r["min"], r["max"]) if r else (0, None, None, None, None)
-        rows.append((c, *vals, *(qs.get(c) or [None, None, None])))
-    out = spark.createDataFrame(
-        rows,
-        "column_name string, count bigint, mean double, std double, min double, max double, q25 double, q50 double, q75 double",
-    )
-    return out.select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max", (F.col("max") - F.col("min")).alias("range")
+    1.75, 2.5, 3.25) and are exact order statistics."""
+    found = quantile_table(long_values(df, columns), "value", [0.25, 0.5, 0.75], ["column_name"])
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
+        (F.col("max") - F.col("min")).alias("range"),
     )
 
 
 def describe_by_group(df: DataFrame, value: str, group: str) -> DataFrame:
     """The same statistics of ``value`` per non-null group, without the range."""
-    spark = df.sparkSession
-    rows = df.filter(q(group).isNotNull())
-    moments = rows.groupBy(q(group).alias(group)).agg(
-        F.count(q(value)).alias("count"),
-        F.avg(q(value)).alias("mean"),
-        F.stddev_samp(q(value)).alias("std"),
-        F.min(q(value)).alias("min"),
-        F.max(q(value)).alias("max"),
+    found = quantile_table(df.filter(q(group).isNotNull()), value, [0.25, 0.5, 0.75], [group])
+    return found.select(
+        q(group), "count", "mean", "std", "min",
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
     )
-    qs = quantiles(rows, value, [0.25, 0.5, 0.75], [group])
-    gtype = df.schema[group].dataType.simpleString()
-    qrows = [(g[0], *v) for g, v in qs.items()]
-    qdf = spark.createDataFrame(qrows, f"`{group}` {gtype}, q25 double, q50 double, q75 double")
-    out = moments.join(qdf, on=group, how="left")
-    return out.select(group, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -340,10 +301,9 @@ def crosstab_margins(df: DataFrame, a: str, b: str, total_label: str = "All") ->
 def mean_median(df: DataFrame, column: str) -> DataFrame:
     """n, mean and median (average of the middle two when n is even) of the
     non-null values."""
-    spark = df.sparkSession
-    row = df.agg(F.count(q(column)).alias("n"), F.avg(q(column)).alias("mean")).first()
-    med = (quantiles(df, column, [0.5]).get(()) or [None])[0]
-    return spark.createDataFrame([(int(row["n"]), row["mean"], med)], "n bigint, mean double, median double")
+    found = quantile_table(df, column, [0.5])
+    one = df.sparkSession.range(1).join(found, F.lit(True), "left")
+    return one.select(F.coalesce("count", F.lit(0)).cast("long").alias("n"), "mean", F.col("q0").alias("median"))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),

@@ -1,290 +1,161 @@
-"""Exact order statistics and quantiles, computed by histogram refinement.
+"""Exact order statistics and quantiles of any number of groups of any size.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer of one task, which fails on wide-ranging columns at scale. Here each
-pass is an ordinary partial-then-final aggregate over the input:
-
-1. count, min and max per group (or the caller's own first pass);
-2. counts per exact value when a range holds at most ``exact_limit`` rows,
-   otherwise counts in equal-width buckets of the range;
-3. running totals of those counts per range, joined to the wanted ranks, so
-   only the one bucket or value holding each rank reaches the driver;
-4. repeat on the bucket holding a rank until it is resolved.
-
-Memory on the driver is bounded by the number of wanted ranks, and no task
-holds more than one range's counts. Results are exact: the same order
-statistics a full sort would give.
+buffer of one task. Here the wanted values are selected in two passes:
+
+1. one aggregate per group gives its size and, from a bounded summary, a narrow
+   range of values around each wanted quantile;
+2. values inside these ranges are counted one by one and all others by the gap
+   between ranges that they fall in. Running totals of the counts then show
+   which value holds each wanted rank.
+
+The summary only decides how few values are counted one by one. If a range misses
+its rank, the group is done again with all of its values, so results are
+always those of a full sort. Sizes, ranges and ranks live in tables; nothing per
+group reaches the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelkit.functions.columns import q
+from parcelkit.operators.totals import group_key, with_totals_below
+from parcelkit.sources.storage import new_table_path, write_and_read
 
-BUCKETS = 65_536
-EXACT_LIMIT = 20_000
-EXACT_TOTAL = 1_000_000
-CELL_BUDGET = 200_000
-MAX_GROUPS = 100_000
-# Groups of at most this many values may use Spark's exact percentile, whose
-# buffer holds every distinct value of a group; larger ones refine.
-PERCENTILE_SAFE_ROWS = 1_000_000
-MAX_LEVELS = 24
+# The summary places a value within n / ACCURACY ranks; ranges reach MARGIN times as far.
+ACCURACY = 10_000
+MARGIN = 4
 
 
-@dataclass
-class OrderStat:
-    """The value at a 0-based rank, with how many values lie below it and how
-    many equal it."""
+def _keyed_values(df: DataFrame, value: Column | str, group_cols: Sequence[str]) -> DataFrame:
+    v = q(value) if isinstance(value, str) else value
+    rows = df.select(group_key(group_cols).alias("_key"), v.alias("_v"))
+    if isinstance(rows.schema["_v"].dataType, (T.DoubleType, T.FloatType)):
+        rows = rows.withColumn("_v", F.when(~F.isnan("_v"), F.col("_v")))
+    return rows
+
+
+def _summary(rows: DataFrame, probs: Sequence[float], accuracy: int, moments: bool) -> DataFrame:
+    """One stored row per group: ``n``, ``min``, ``max``, moments if asked for, and
+    the range ``lo<i>`` to ``hi<i>`` around each quantile. A group no larger
+    than its summary keeps its whole range."""
+    reach = MARGIN / accuracy
+    edges = [e for p in probs for e in (max(0.0, p - reach), min(1.0, p + reach))]
+    extra = [F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std")] if moments else []
+    found = rows.groupBy("_key").agg(
+        F.count("_v").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"), *extra,
+        F.percentile_approx("_v", edges, accuracy).alias("_edges"),
+    )
+    small = F.col("n") <= accuracy
+    ranges = {}
+    for i in range(len(probs)):
+        ranges[f"lo{i}"] = F.when(small, F.col("min")).otherwise(F.col("_edges")[2 * i])
+        ranges[f"hi{i}"] = F.when(small, F.col("max")).otherwise(F.col("_edges")[2 * i + 1])
+    return write_and_read(found.withColumns(ranges).drop("_edges"), new_table_path(rows.sparkSession, "summary"))
 
-    value: object
-    below: int
-    equal: int
 
+def _select(rows: DataFrame, groups: DataFrame, n_ranges: int, ranks: Callable[[Column], Column]) -> DataFrame:
+    """One stored row per group and wanted rank: the count cell that holds it."""
+    v = F.col("_v")
+    inside, gap = F.lit(False), F.lit(0)
+    for i in range(n_ranges):
+        inside = inside | ((v >= F.col(f"lo{i}")) & (v <= F.col(f"hi{i}")))
+        gap = gap + (v > F.col(f"hi{i}")).cast("int")
+    bounds = groups.select("_key", *[f"{e}{i}" for i in range(n_ranges) for e in ("lo", "hi")])
+    cells = (
+        rows.filter(v.isNotNull())
+        .join(bounds, "_key")
+        .groupBy("_key", gap.alias("_gap"), F.when(inside, v).alias("value"))
+        .agg(F.count(F.lit(1)).alias("equal"), F.min("_v").alias("_first"))
+        .select(F.col("_key").alias("_group"), "value", "equal", "_first")
+    )
+    placed = with_totals_below(cells, ["equal"], "_first", ["_group"]).withColumnRenamed("_group", "_key")
+    start, stop = F.col("equal_below"), F.col("equal_below") + F.col("equal")
+    held = F.filter("_ranks", lambda r: (r >= start) & (r < stop))
+    wanted = groups.select("_key", F.array_distinct(ranks(F.col("n"))).alias("_ranks"))
+    hits = placed.join(wanted, "_key").select(
+        "_key", F.explode(held).alias("rank"), "value", F.col("equal_below").alias("below"), "equal"
+    )
+    return write_and_read(hits, new_table_path(rows.sparkSession, "ranks"))
 
-@dataclass
-class _Interval:
-    group: tuple
-    lo: object
-    hi: object
-    below: int
-    count: int
-    ranks: set[int] = field(default_factory=set)
 
-
-def _value_frame(df: DataFrame, value: Column | str, group_cols: Sequence[str]) -> tuple[DataFrame, T.DataType]:
-    v = q(value) if isinstance(value, str) else value
-    vtype = df.select(v.alias("_v")).schema["_v"].dataType
-    cond = v.isNotNull()
-    if isinstance(vtype, (T.DoubleType, T.FloatType)):
-        cond = cond & ~F.isnan(v)
-    base = df.filter(cond).select(*[q(g).alias(f"_g{i}") for i, g in enumerate(group_cols)], v.alias("_v"))
-    return base, vtype
+def _order_statistics(rows, probs, ranks, accuracy, moments=False) -> tuple[DataFrame, DataFrame]:
+    groups = _summary(rows, probs, accuracy, moments)
+    hits = _select(rows, groups, len(probs), ranks)
+    missed = hits.filter(F.col("value").isNull()).select("_key").distinct()
+    if not missed.isEmpty():
+        whole = groups.join(missed, "_key", "left_semi").withColumns({"lo0": F.col("min"), "hi0": F.col("max")})
+        again = _select(rows, whole, 1, ranks)
+        hits = hits.join(missed, "_key", "left_anti").unionByName(again)
+    return groups, hits
 
 
 def order_statistics(
     df: DataFrame,
     value: Column | str,
-    ranks_for: Callable[[int], Sequence[int]],
+    probs: Sequence[float],
+    ranks: Callable[[Column], Column],
     group_cols: Sequence[str] = (),
     *,
-    buckets: int = BUCKETS,
-    exact_limit: int = EXACT_LIMIT,
-    max_groups: int = MAX_GROUPS,
-    first_pass: dict[tuple, tuple] | None = None,
-) -> dict[tuple, tuple[int, dict[int, OrderStat]]]:
-    """Order statistics of the non-null values of ``value`` per group.
-
-    ``ranks_for(n)`` gives the 0-based ranks wanted in a group of ``n`` values.
-    ``first_pass`` may carry ``{group: (n, min, max)}`` from an aggregate the
-    caller already ran. Returns ``{group: (n, {rank: OrderStat})}``; groups
-    without values are absent.
+    accuracy: int = ACCURACY,
+) -> DataFrame:
+    """The values at given ranks among the non-null values of each group.
+
+    ``ranks`` turns the column of group sizes into an array of 0-based ranks, and
+    ``probs`` says roughly where in the group they lie. One row per group and
+    rank: the group columns, ``n``, ``rank``, ``value``, how many values lie
+    ``below`` it and how many ``equal`` it. Groups without values have no rows.
     """
-    base, vtype = _value_frame(df, value, group_cols)
-    gnames = [f"_g{i}" for i in range(len(group_cols))]
-    spark = df.sparkSession
-
-    if first_pass is None:
-        rows = (
-            base.groupBy(*gnames)
-            .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-            .limit(max_groups + 1)
-            .collect()
-        )
-        if len(rows) > max_groups:
-            raise ValueError(f"more than {max_groups} groups; order statistics are kept per group on the driver")
-        first_pass = {tuple(r[i] for i in range(len(gnames))): (r["n"], r["lo"], r["hi"]) for r in rows}
-
-    result: dict[tuple, tuple[int, dict[int, OrderStat]]] = {}
-    pending: list[_Interval] = []
-    for g, (n, lo, hi) in first_pass.items():
-        n = int(n or 0)
-        if n == 0:
-            continue
-        ranks = sorted({int(r) for r in ranks_for(n) if 0 <= r < n})
-        result[g] = (n, {})
-        if ranks:
-            pending.append(_Interval(g, lo, hi, 0, n, set(ranks)))
-
-    levels = 0
-    while pending:
-        levels += 1
-        still: list[_Interval] = []
-        for iv in pending:
-            if iv.lo == iv.hi:
-                for r in iv.ranks:
-                    result[iv.group][1][r] = OrderStat(iv.lo, iv.below, iv.count)
-            else:
-                still.append(iv)
-        if not still:
-            break
-        # Exact values everywhere when the ranges are few rows in total (each
-        # range's values then sit in one window partition of bounded size).
-        exact_all = levels >= MAX_LEVELS or sum(iv.count for iv in still) <= EXACT_TOTAL
-        hits = _refine_pass(spark, base, gnames, vtype, still, buckets, exact_limit, exact_all)
-        nxt: dict[tuple, _Interval] = {}
-        for h in hits:
-            iv = still[int(h["iid"])]
-            rank = iv.below + int(h["local"])
-            below = iv.below + int(h["start"])
-            exact = iv.count <= exact_limit or exact_all
-            if exact or h["lo"] == h["hi"]:
-                result[iv.group][1][rank] = OrderStat(h["lo"], below, int(h["n"]))
-            else:
-                key = (iv.group, h["lo"], h["hi"])
-                if key not in nxt:
-                    nxt[key] = _Interval(iv.group, h["lo"], h["hi"], below, int(h["n"]))
-                nxt[key].ranks.add(rank)
-        pending = list(nxt.values())
-    return result
-
-
-def _refine_pass(spark, base: DataFrame, gnames, vtype, intervals: list[_Interval], buckets, exact_limit, exact_all):
-    """One aggregate: rows inside each interval, counted per exact value
-    (intervals of at most ``exact_limit`` rows) or per bucket (larger ones),
-    with running totals per interval; returns only the cells holding a wanted
-    rank."""
-    v = F.col("_v")
-    modes = [bool(exact_all or iv.count <= exact_limit) for iv in intervals]
-    if not gnames:
-        iid = None
-        for i, iv in enumerate(intervals):
-            cond = (v >= F.lit(iv.lo).cast(vtype)) & (v <= F.lit(iv.hi).cast(vtype))
-            iid = F.when(cond, F.lit(i)) if iid is None else iid.when(cond, F.lit(i))
-        tagged = base.withColumn("iid", iid).filter(F.col("iid").isNotNull())
-        idx = F.col("iid") + 1
-        tagged = tagged.withColumns(
-            {
-                "_lo": F.element_at(F.array(*[F.lit(iv.lo).cast(vtype) for iv in intervals]), idx),
-                "_hi": F.element_at(F.array(*[F.lit(iv.hi).cast(vtype) for iv in intervals]), idx),
-                "_exact": F.element_at(F.array(*[F.lit(m) for m in modes]), idx),
-            }
-        )
-    else:
-        schema = T.StructType(
-            [T.StructField(g, base.schema[g].dataType) for g in gnames]
-            + [
-                T.StructField("iid", T.IntegerType()),
-                T.StructField("_lo", vtype),
-                T.StructField("_hi", vtype),
-                T.StructField("_exact", T.BooleanType()),
-            ]
-        )
-        data = [(*iv.group, i, iv.lo, iv.hi, m) for i, (iv, m) in enumerate(zip(intervals, modes))]
-        # The interval table has one row per wanted rank at most, bounded by
-        # max_groups times the ranks per group, so broadcasting it is safe.
-        ivs = spark.createDataFrame(data, schema)
-        tagged = base.join(F.broadcast(ivs), on=gnames, how="inner").filter(
-            (v >= F.col("_lo")) & (v <= F.col("_hi"))
-        )
-    n_bucketed = sum(1 for m in modes if not m)
-    buckets = max(256, min(buckets, CELL_BUDGET // max(1, n_bucketed)))
-    width = F.col("_hi").cast("double") - F.col("_lo").cast("double")
-    bucket = F.least(
-        F.floor((v.cast("double") - F.col("_lo").cast("double")) / width * F.lit(float(buckets))).cast("long"),
-        F.lit(buckets - 1).cast("long"),
-    )
-    keyed = tagged.select(
-        "iid",
-        F.when(F.col("_exact"), F.lit(-1).cast("long")).otherwise(bucket).alias("b"),
-        F.when(F.col("_exact"), v).alias("x"),
-        v,
-    )
-    cells = keyed.groupBy("iid", "b", "x").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    w = Window.partitionBy("iid").orderBy("b", "lo").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    wanted = spark.createDataFrame(
-        [(i, r - iv.below) for i, iv in enumerate(intervals) for r in iv.ranks], "iid int, local long"
+    groups, hits = _order_statistics(_keyed_values(df, value, group_cols), probs, ranks, accuracy)
+    return groups.select("_key", "n").join(hits, "_key").select(
+        *_group_columns(group_cols), "n", "rank", "value", "below", "equal"
     )
-    # One row per wanted rank.
-    hits = cells.join(F.broadcast(wanted), on="iid").filter(
-        (F.col("start") <= F.col("local")) & (F.col("local") < F.col("start") + F.col("n"))
-    )
-    return hits.select("iid", "local", "start", "n", "lo", "hi").collect()
-
-
-def linear_ranks(probs: Sequence[float]) -> Callable[[int], list[int]]:
-    """Ranks that linear interpolation between order statistics needs."""
-
-    def ranks(n: int) -> list[int]:
-        out = []
-        for p in probs:
-            pos = p * (n - 1)
-            out += [int(math.floor(pos)), int(math.ceil(pos))]
-        return out
 
-    return ranks
 
+def _group_columns(group_cols: Sequence[str]) -> list[Column]:
+    return [F.col(f"_key.g{i}").alias(g) for i, g in enumerate(group_cols)]
 
-def interpolate(n: int, stats: dict[int, OrderStat], p: float) -> float:
-    pos = p * (n - 1)
-    lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-    a = float(stats[lo].value)
-    b = float(stats[hi].value)
-    return a + (b - a) * (pos - lo)
 
-
-def first_pass(df: DataFrame, value: Column | str, group_cols: Sequence[str] = ()) -> dict[tuple, tuple]:
-    """``{group: (n, min, max)}`` of the non-null values, one aggregate."""
-    base, _ = _value_frame(df, value, group_cols)
-    gnames = [f"_g{i}" for i in range(len(group_cols))]
-    rows = (
-        base.groupBy(*gnames)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-        .limit(MAX_GROUPS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; quantiles are kept per group on the driver")
-    return {tuple(r[g] for g in gnames): (r["n"], r["lo"], r["hi"]) for r in rows}
-
-
-def quantiles(
+def quantile_table(
     df: DataFrame,
     value: Column | str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     *,
-    method: str = "exact",
-    accuracy: int = 10_000,
-    first: dict[tuple, tuple] | None = None,
-) -> dict[tuple, list[float | None]]:
-    """Quantiles of ``value`` per group, interpolated linearly between order
-    statistics (1, 2, 3, 4 gives 1.75, 2.5, 3.25 for the quartiles).
-
-    Exact by default. The first pass (or ``first``, from the caller's own
-    aggregate) bounds every group's size: when all groups hold at most
-    ``PERCENTILE_SAFE_ROWS`` values, one grouped ``percentile`` pass answers
-    exactly with a bounded buffer; larger groups go through the refinement of
-    :func:`order_statistics`. ``method='approx'`` uses ``percentile_approx``
-    instead: one pass, rank error at most ``n / accuracy``.
-    """
-    base, _ = _value_frame(df, value, group_cols)
-    gnames = [f"_g{i}" for i in range(len(group_cols))]
-    if method == "approx":
-        rows = (
-            base.groupBy(*gnames)
-            .agg(F.percentile_approx(F.col("_v").cast("double"), list(probs), accuracy).alias("qs"))
-            .limit(MAX_GROUPS + 1)
-            .collect()
-        )
-        return {tuple(r[g] for g in gnames): [float(x) for x in r["qs"]] for r in rows}
-    if first is None:
-        first = first_pass(df, value, group_cols)
-    sizes = [int(n or 0) for n, _, _ in first.values()]
-    if sizes and max(sizes) <= PERCENTILE_SAFE_ROWS:
-        rows = base.groupBy(*gnames).agg(F.percentile(F.col("_v").cast("double"), list(probs)).alias("qs")).collect()
-        return {tuple(r[g] for g in gnames): [float(x) for x in r["qs"]] for r in rows}
-    stats = order_statistics(df, value, linear_ranks(probs), group_cols, first_pass=first)
-    return {g: [interpolate(n, st, p) for p in probs] for g, (n, st) in stats.items()}
+    accuracy: int = ACCURACY,
+) -> DataFrame:
+    """One row per group: the group columns, ``count``, ``mean``, ``std``,
+    ``min`` and ``max`` of the non-null values, and their exact quantiles ``q0``,
+    ``q1`` ... in the order of ``probs``, interpolated linearly between order
+    statistics (1, 2, 3, 4 gives 1.75, 2.5, 3.25 for the quartiles). A group
+    without values has a count of 0 and nulls."""
+    v = (q(value) if isinstance(value, str) else value).cast("double")
+
+    def position(p: float, n: Column) -> Column:
+        return F.lit(float(p)) * (n - 1)
+
+    def ranks(n: Column) -> Column:
+        return F.array(*[f(position(p, n)).cast("long") for p in probs for f in (F.floor, F.ceil)])
+
+    groups, hits = _order_statistics(_keyed_values(df, v, group_cols), probs, ranks, accuracy, moments=True)
+    # At most two ranks per quantile and group.
+    at = hits.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_at"))
+    out = []
+    for i, p in enumerate(probs):
+        pos = position(p, F.col("n"))
+        a, b = F.col("_at")[F.floor(pos).cast("long")], F.col("_at")[F.ceil(pos).cast("long")]
+        out.append((a + (b - a) * (pos - F.floor(pos))).alias(f"q{i}"))
+    return groups.join(at, "_key", "left").select(
+        *_group_columns(group_cols), F.col("n").alias("count"), "mean", "std", "min", "max", *out
+    )
 
 
-def median(df: DataFrame, value: Column | str, group_cols: Sequence[str] = ()) -> dict[tuple, float]:
-    return {g: qs[0] for g, qs in quantiles(df, value, [0.5], group_cols).items()}
+def quantiles(df: DataFrame, value: Column | str, probs: Sequence[float]) -> list[float] | None:
+    """The quantiles of all non-null values; None if there are none."""
+    row = quantile_table(df, value, probs).first()
+    return None if row is None or not row["count"] else [row[f"q{i}"] for i in range(len(probs))]

@@ -3,9 +3,8 @@
 A rank test needs, for every value, how many values of each sample lie below
 it. Rows are first reduced to one row per (group, distinct value) with a count
 per sample (map-side combined, so a value repeated a billion times is one
-row). Running totals over the sorted values then come from range buckets: a
-window inside each bucket, plus each bucket's offset from a small table of
-bucket totals. No step sorts all values of a group in one partition.
+row). Running totals over the sorted values then come from
+:mod:`parcelkit.operators.totals`, which spreads every group over tasks.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import q
+from parcelkit.operators.totals import with_totals_below
 
 
 def counts_by_value(df: DataFrame, value: str, sample: Column, samples: Sequence, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -28,48 +28,6 @@ def counts_by_value(df: DataFrame, value: str, sample: Column, samples: Sequence
     )
 
 
-def with_counts_below(counts: DataFrame, count_cols: Sequence[str], buckets: int, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Adds ``<c>_below``: the sum of ``c`` over strictly smaller ``v`` in the same group."""
-    spark = counts.sparkSession
-    gcols = list(group_cols)
-    probs = [i / buckets for i in range(1, buckets)]
-    rows = counts.groupBy(*gcols).agg(F.percentile_approx("v", probs, 10_000).alias("_b")).collect()
-    key_types = ", ".join(f"`{g}` {counts.schema[g].dataType.simpleString()}" for g in gcols)
-    bounds = [(*[r[g] for g in gcols], sorted(set(float(x) for x in (r["_b"] or [])))) for r in rows]
-    if gcols:
-        btable = spark.createDataFrame(bounds, f"{key_types}, _bounds array<double>")
-        # One row per group, as many as the test has groups: a bounded broadcast.
-        keyed = counts.join(F.broadcast(btable), on=gcols, how="inner")
-    else:
-        lits = bounds[0][-1] if bounds else []
-        keyed = counts.withColumn("_bounds", F.array(*[F.lit(b) for b in lits]).cast("array<double>"))
-    bucketed = keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b <= F.col("v")))).drop("_bounds")
-    totals = bucketed.groupBy(*gcols, "_bucket").agg(*[F.sum(c).alias(c) for c in count_cols]).collect()
-    per_group: dict[tuple, list] = {}
-    for r in totals:
-        per_group.setdefault(tuple(r[g] for g in gcols), []).append(r)
-    offsets = []
-    for g, rs in per_group.items():
-        run = {c: 0 for c in count_cols}
-        for r in sorted(rs, key=lambda x: x["_bucket"]):
-            offsets.append((*g, int(r["_bucket"]), *[run[c] for c in count_cols]))
-            for c in count_cols:
-                run[c] += int(r[c] or 0)
-    otable = spark.createDataFrame(
-        offsets, f"{key_types + ', ' if gcols else ''}_bucket int, " + ", ".join(f"_o_{c} bigint" for c in count_cols)
-    )
-    # One row per (group, bucket): bounded by groups times buckets.
-    with_off = bucketed.join(F.broadcast(otable), on=[*gcols, "_bucket"], how="inner")
-    w = Window.partitionBy(*[q(g) for g in gcols], "_bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    return with_off.withColumns(
-        {f"{c}_below": F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long") for c in count_cols}
-    )
-
-
-def default_buckets(df: DataFrame) -> int:
-    return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def u_summary(n1: int, n2: int, u: float, ties: float) -> dict:
     """U with its tie-corrected normal approximation and continuity correction."""
     n = n1 + n2
@@ -85,18 +43,15 @@ def u_summary(n1: int, n2: int, u: float, ties: float) -> dict:
 def rank_sum_two_samples(df: DataFrame, value: str, sample: Column, first, second,
                          group_cols: Sequence[str] = ()) -> dict[tuple, dict]:
     """Mann-Whitney U of ``first`` against ``second`` per group."""
-    counts = counts_by_value(df, value, sample, [first, second], group_cols).persist()
-    try:
-        below = with_counts_below(counts, ["c1"], default_buckets(df), group_cols)
-        c0, c1 = F.col("c0").cast("double"), F.col("c1").cast("double")
-        rows = below.groupBy(*[q(g) for g in group_cols]).agg(
-            F.sum("c0").alias("n1"),
-            F.sum("c1").alias("n2"),
-            F.sum(c0 * (F.col("c1_below").cast("double") + c1 / 2)).alias("u"),
-            F.sum(F.pow(c0 + c1, 3) - (c0 + c1)).alias("ties"),
-        ).collect()
-    finally:
-        counts.unpersist()
+    counts = counts_by_value(df, value, sample, [first, second], group_cols)
+    below = with_totals_below(counts, ["c1"], "v", group_cols)
+    c0, c1 = F.col("c0").cast("double"), F.col("c1").cast("double")
+    rows = below.groupBy(*[q(g) for g in group_cols]).agg(
+        F.sum("c0").alias("n1"),
+        F.sum("c1").alias("n2"),
+        F.sum(c0 * (F.col("c1_below").cast("double") + c1 / 2)).alias("u"),
+        F.sum(F.pow(c0 + c1, 3) - (c0 + c1)).alias("ties"),
+    ).collect()
     return {
         tuple(r[g] for g in group_cols): u_summary(int(r["n1"] or 0), int(r["n2"] or 0), float(r["u"] or 0.0), float(r["ties"] or 0.0))
         for r in rows
@@ -109,18 +64,14 @@ def rank_sum_one_vs_rest(df: DataFrame, value: str, label: str, labels: Sequence
     k = len(labels)
     cols = [f"c{i}" for i in range(k)]
     counts = counts_by_value(df, value, q(label), list(labels)).withColumn("t", sum((F.col(c) for c in cols), F.lit(0)))
-    counts = counts.persist()
-    try:
-        below = with_counts_below(counts, cols + ["t"], default_buckets(df))
-        aggs = [F.sum(c).alias(f"n{i}") for i, c in enumerate(cols)]
-        aggs.append(F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t").cast("double")).alias("ties"))
-        for i, c in enumerate(cols):
-            rest_below = F.col("t_below") - F.col(f"{c}_below")
-            rest_here = F.col("t") - F.col(c)
-            aggs.append(F.sum(F.col(c).cast("double") * (rest_below.cast("double") + rest_here.cast("double") / 2)).alias(f"u{i}"))
-        r = below.agg(*aggs).first()
-    finally:
-        counts.unpersist()
+    below = with_totals_below(counts, cols + ["t"], "v")
+    aggs = [F.sum(c).alias(f"n{i}") for i, c in enumerate(cols)]
+    aggs.append(F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t").cast("double")).alias("ties"))
+    for i, c in enumerate(cols):
+        rest_below = F.col("t_below") - F.col(f"{c}_below")
+        rest_here = F.col("t") - F.col(c)
+        aggs.append(F.sum(F.col(c).cast("double") * (rest_below.cast("double") + rest_here.cast("double") / 2)).alias(f"u{i}"))
+    r = below.agg(*aggs).first()
     total = sum(int(r[f"n{i}"] or 0) for i in range(k))
     out = []
     for i, lab in enumerate(labels):

@@ -128,18 +128,17 @@ def split_three_way(
     """
     cols = df.columns
     hashed = df.withColumn("_h", key_hash(seed, list(key_cols)) if key_cols else unit_hash(seed, cols))
-    sizes: dict[str, int] = {}
 
-    def wanted(n: int) -> list[int]:
-        _, validate, test = split_sizes(n, test_prop, validate_prop)
-        sizes.update(test=test, validate=validate)
-        return [r for r in (test - 1, test + validate - 1) if r >= 0]
+    def wanted(n: Column) -> Column:
+        test = F.ceil(F.lit(test_prop) * n)
+        return F.array(test - 1, test + F.ceil(F.lit(validate_prop) * (n - test)) - 1)
 
-    stats = order_statistics(hashed, "_h", wanted)
-    if () not in stats:
+    # At most two rows: the cuts.
+    edges = order_statistics(hashed, "_h", [test_prop, test_prop + validate_prop * (1 - test_prop)], wanted).collect()
+    if not edges:
         return df.withColumn(split_col, F.lit(None).cast("string"))
-    n, st = stats[()]
-    test, validate = sizes["test"], sizes["validate"]
+    st = {r["rank"]: r for r in edges}
+    _, validate, test = split_sizes(edges[0]["n"], test_prop, validate_prop)
     cut_test = st.get(test - 1) if test > 0 else None
     cut_val = st.get(test + validate - 1) if validate > 0 else None
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import q
 from parcelkit.operators.features import ScalerModel, fit_min_max
-from parcelkit.operators.quantiles import median
+from parcelkit.operators.quantiles import quantiles
 from parcelkit.operators.regression import LinearModel, Moments, lasso, moments, ols, polynomial_terms, ridge
 from parcelkit.operators.sampling import split_three_way
 from parcelkit.plans import preset as P
@@ -104,8 +104,8 @@ def predictions(split_df: DataFrame, fitted: FittedRegression | None = None, wit
     out = base.withColumn("yhat_baseline", F.lit(fitted.moments.mean_y))
     if not with_median:
         return out
-    med = median(base.filter(is_train()), "yhat").get(())
-    return out.withColumn("yhat_median", F.lit(med).cast("double"))
+    med = quantiles(base.filter(is_train()), "yhat", [0.5])
+    return out.withColumn("yhat_median", F.lit(med[0] if med else None).cast("double"))
 
 
 def split_errors(pred: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from parcelkit.operators.clean import impute_mode as impute_mode_op
 from parcelkit.operators.clean import iqr_bounds, prune_missing_values
 from parcelkit.operators.clustering import KMeansModel, fit_all, fit_kmeans, optimal_clusters_1d
 from parcelkit.operators.features import ScalerModel, fit_min_max, fit_standard
-from parcelkit.operators.quantiles import quantiles
+from parcelkit.operators.quantiles import quantile_table
 from parcelkit.operators.regression import moments, ranked_f_scores, rfe_ranking
 from parcelkit.operators.relational import latest_per_key, melt, union_by_name as union_frames
 from parcelkit.operators.sampling import sample_n, sample_per_group, sort_with_position
@@ -201,10 +201,8 @@ def logerror_by_county_month(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.month("transactiondate").alias("month"),
         "logerror",
     )
-    medians = quantiles(keyed, "logerror", [0.5], ["county", "month"])
-    med = spark.createDataFrame([(g[0], g[1], v[0]) for g, v in medians.items()], "county string, month int, median double")
-    agg = keyed.groupBy("county", "month").agg(F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean"))
-    return agg.join(med, on=["county", "month"], how="left").select("county", "month", "n", "mean", "median")
+    found = quantile_table(keyed, "logerror", [0.5], ["county", "month"])
+    return found.select("county", "month", F.col("count").alias("n"), "mean", F.col("q0").alias("median"))
 
 
 # ---------------------------------------------------------------- prepared-table jobs

@@ -15,9 +15,10 @@ from parcelkit.operators import stats as T
 from parcelkit.operators.clean import impute_mode, prune_missing_values, remove_outliers_iqr
 from parcelkit.operators.features import fit_min_max, fit_standard
 from parcelkit.operators.gram import pairwise_sums
-from parcelkit.operators.quantiles import order_statistics, quantiles
+from parcelkit.operators.quantiles import order_statistics, quantile_table, quantiles
 from parcelkit.operators.regression import f_scores, lasso, moments, ols, rfe_ranking, ridge
 from parcelkit.operators.sampling import sample_n, sort_with_position, split_sizes, split_three_way
+from parcelkit.operators.totals import with_totals_below
 
 
 def frame(spark, values, name="x", dtype="double"):
@@ -26,40 +27,68 @@ def frame(spark, values, name="x", dtype="double"):
 
 def test_quartiles_interpolate(spark):
     df = frame(spark, [1.0, 2.0, 3.0, 4.0])
-    assert quantiles(df, "x", [0.25, 0.5, 0.75])[()] == pytest.approx([1.75, 2.5, 3.25])
+    assert quantiles(df, "x", [0.25, 0.5, 0.75]) == pytest.approx([1.75, 2.5, 3.25])
     d = A.describe_columns(df, ["x"]).first()
     assert d["std"] == pytest.approx(1.290994, abs=1e-6)
     assert d["range"] == 3.0
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_order_statistics_match_a_sort(spark, seed, monkeypatch):
-    import parcelkit.operators.quantiles as Q
-
+@pytest.mark.parametrize("seed, accuracy", [(1, 10_000), (2, 200), (3, 20), (4, 5)])
+def test_order_statistics_match_a_sort(spark, seed, accuracy):
+    """Whatever the accuracy of the summary: large groups are narrowed, small ones
+    kept whole, and ranks far from every range are still found."""
     rng = random.Random(seed)
-    vals = [rng.choice([rng.gauss(0, 1), float(rng.randint(-3, 3)), 1e9 * rng.random()]) for _ in range(3000)]
-    vals += [None, None]
-    df = frame(spark, vals).repartition(7)
+    vals = [rng.choice([rng.gauss(0, 1), float(rng.randint(-3, 3)), 1e300 * rng.random()]) for _ in range(3000)]
+    df = frame(spark, vals + [None, None, float("nan")]).repartition(7)
     ranks = [0, 1, 17, 1499, 1500, 2999]
-    monkeypatch.setattr(Q, "EXACT_TOTAL", 0)
-    got = order_statistics(df, "x", lambda n: ranks, buckets=8, exact_limit=20)[()]
-    srt = sorted(v for v in vals if v is not None)
-    assert got[0] == 3000
+    got = order_statistics(df, "x", [0.5], lambda n: F.array(*[F.lit(r).cast("long") for r in ranks]), accuracy=accuracy)
+    got = {r["rank"]: r for r in got.collect()}
+    srt = sorted(vals)
+    assert sorted(got) == ranks
     for r in ranks:
-        st = got[1][r]
-        assert st.value == srt[r]
-        assert st.below == sum(1 for v in srt if v < srt[r])
-        assert st.equal == srt.count(srt[r])
+        assert got[r]["n"] == 3000
+        assert got[r]["value"] == srt[r]
+        assert got[r]["below"] == sum(1 for v in srt if v < srt[r])
+        assert got[r]["equal"] == srt.count(srt[r])
 
 
-def test_grouped_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("accuracy", [10_000, 100])
+def test_grouped_quantiles_match_numpy(spark, accuracy):
+    """One group holds most rows, one a single row, one nothing but nulls, and one has no name."""
     rng = np.random.default_rng(5)
-    rows = [(str(g), float(v)) for g in range(4) for v in rng.normal(g, 1, 500)]
-    df = spark.createDataFrame(rows, "g string, x double")
-    got = quantiles(df, "x", [0.1, 0.5, 0.9], ["g"])
-    for g in range(4):
-        vals = np.array([v for k, v in rows if k == str(g)])
-        assert got[(str(g),)] == pytest.approx(list(np.quantile(vals, [0.1, 0.5, 0.9])), rel=1e-12)
+    groups = {"big": np.round(rng.standard_cauchy(5000), 2), "small": rng.normal(size=40), "one": np.array([7.0]), None: np.arange(5.0)}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("empty", None), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    probs = [0.03125, 0.25, 0.5, 0.9, 1.0]
+    got = {r["g"]: r for r in quantile_table(df, "x", probs, ["g"], accuracy=accuracy).collect()}
+    assert set(got) == {*groups, "empty"}
+    for g, vals in groups.items():
+        assert [got[g][f"q{i}"] for i in range(5)] == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12)
+        assert got[g]["count"] == len(vals) and got[g]["mean"] == pytest.approx(vals.mean())
+    assert got["empty"]["count"] == 0 and got["empty"]["q2"] is None
+
+
+def test_quantiles_of_very_many_groups(spark):
+    df = spark.range(360_000).select((F.col("id") % 120_000).alias("g"), F.floor(F.col("id") / 120_000).cast("double").alias("x"))
+    got = quantile_table(df, "x", [0.25], ["g"]).agg(F.count("*"), F.min("q0"), F.max("q0")).first()
+    assert tuple(got) == (120_000, 0.5, 0.5)
+
+
+def test_totals_below_cross_ranges(spark):
+    """A group that holds nearly all rows is spread over ranges; its totals go on across them."""
+    rows = [("a", float(v), v % 3) for v in range(4000)] + [("b", 5.0, 2), ("b", 6.0, 1)]
+    counts = spark.createDataFrame(rows, "g string, v double, n long")
+    with_aqe = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["g"], r["v"]): r["n_below"] for r in with_totals_below(counts, ["n"], "v", ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_aqe)
+    total = 0
+    for v in range(4000):
+        assert got[("a", float(v))] == total
+        total += v % 3
+    assert (got[("b", 5.0)], got[("b", 6.0)]) == (0, 2)
 
 
 def test_right_and_left_closed_bins(spark):
@@ -353,20 +382,16 @@ def test_letter_values_and_density(spark):
     assert len(dens) == 101 and np.trapezoid([r["density"] for r in dens], xs) == pytest.approx(1.0, abs=0.01)
 
 
-def test_refinement_and_percentile_paths_agree(spark, monkeypatch):
-    import parcelkit.operators.quantiles as Q
-
-    rng = np.random.default_rng(9)
-    rows = [(str(g), float(v)) for g in range(3) for v in np.round(rng.standard_cauchy(700), 2)]
-    df = spark.createDataFrame(rows, "g string, x double")
-    probs = [0.03125, 0.25, 0.5, 0.75, 0.96875]
-    direct = quantiles(df, "x", probs, ["g"])
-    monkeypatch.setattr(Q, "PERCENTILE_SAFE_ROWS", 0)
-    monkeypatch.setattr(Q, "EXACT_LIMIT", 16)
-    monkeypatch.setattr(Q, "EXACT_TOTAL", 0)
-    refined = quantiles(df, "x", probs, ["g"])
-    for g in direct:
-        assert refined[g] == pytest.approx(direct[g], rel=1e-12)
+def test_density_of_repeated_values_matches_the_formula(spark):
+    values = np.array([1e6 + v for v in [0.0, 0.0, 0.0, 1.0, 2.5, 2.5, 9.0]])
+    rows = [("a", float(v)) for v in values] + [("flat", 3.0), ("flat", 3.0), ("single", 1.0), (None, 1.0), ("a", None)]
+    got = V.group_density(spark.createDataFrame(rows, "g string, x double"), "x", "g", points=11).orderBy("point").collect()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    x = np.linspace(values.min() - 2 * h, values.max() + 2 * h, 11)
+    want = np.exp(-0.5 * ((x[:, None] - values) / h) ** 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
+    assert [(r["g"], r["point"]) for r in got] == [("a", k) for k in range(11)]
+    assert [r["x"] for r in got] == pytest.approx(list(x))
+    assert [r["density"] for r in got] == pytest.approx(list(want))
 
 
 def test_pair_distribution_matches_numpy(spark):
@@ -387,16 +412,15 @@ def test_pair_distribution_matches_numpy(spark):
     assert got == want
 
 
-def test_describe_columns_both_paths_agree(spark, monkeypatch):
+def test_describe_columns_matches_numpy(spark):
     rng = np.random.default_rng(12)
-    rows = [(float(a), None if i % 5 == 0 else float(b)) for i, (a, b) in enumerate(zip(rng.normal(size=300), rng.integers(0, 9, 300)))]
-    df = spark.createDataFrame(rows, "a double, b double")
-    small = {r["column_name"]: tuple(r) for r in A.describe_columns(df, ["a", "b"]).collect()}
-    monkeypatch.setattr(A, "PERCENTILE_SAFE_ROWS", 0)
-    large = {r["column_name"]: tuple(r) for r in A.describe_columns(df, ["a", "b"]).collect()}
-    for c in ("a", "b"):
-        assert small[c][0] == large[c][0]
-        assert small[c][1:] == pytest.approx(large[c][1:], rel=1e-12)
+    a, b = rng.normal(size=300), rng.integers(0, 9, 300).astype(float)
+    rows = [(float(x), None if i % 5 == 0 else float(y), None) for i, (x, y) in enumerate(zip(a, b))]
+    got = {r["column_name"]: tuple(r)[1:] for r in A.describe_columns(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    for name, v in (("a", a), ("b", b[np.arange(300) % 5 != 0])):
+        want = (len(v), v.mean(), v.std(ddof=1), v.min(), *np.quantile(v, [0.25, 0.5, 0.75]), v.max(), np.ptp(v))
+        assert got[name] == pytest.approx(want, rel=1e-12)
+    assert got["c"] == (0, *[None] * 8)
 
 
 def test_row_and_column_null_operators(spark):
