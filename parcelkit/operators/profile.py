@@ -19,10 +19,9 @@ from pyspark.sql import types as T
 from parcelkit.functions.columns import q
 from parcelkit.operators.quantiles import quantile_table
 from parcelkit.operators.sampling import sort_with_position
+from parcelkit.operators.stats import paired_counts
 
 CATEGORICAL_MAX_DISTINCT = 12
-# Cells of a cross tabulation kept on the driver.
-MAX_CELLS = 1_000_000
 
 
 def _explode_structs(df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -274,28 +273,18 @@ def roles_of(df: DataFrame, max_distinct: int = CATEGORICAL_MAX_DISTINCT) -> tup
 def crosstab_margins(df: DataFrame, a: str, b: str, total_label: str = "All") -> DataFrame:
     """Zero-filled counts of every (a, b) pair of occurring values, plus row,
     column and grand totals labelled ``total_label``; values as text."""
-    spark = df.sparkSession
-    rows = (
-        df.filter(q(a).isNotNull() & q(b).isNotNull())
-        .groupBy(q(a).cast("string").alias("a"), q(b).cast("string").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(MAX_CELLS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} cells in the cross tabulation of {a} by {b}")
-    cells = {(r["a"], r["b"]): int(r["n"]) for r in rows}
-    avals = sorted({k[0] for k in cells})
-    bvals = sorted({k[1] for k in cells})
-    out = []
-    for x in avals:
-        for y in bvals:
-            out.append((x, y, cells.get((x, y), 0)))
-        out.append((x, total_label, sum(cells.get((x, y), 0) for y in bvals)))
-    for y in bvals:
-        out.append((total_label, y, sum(cells.get((x, y), 0) for x in avals)))
-    out.append((total_label, total_label, sum(cells.values())))
-    return spark.createDataFrame(out, f"`{a}` string, `{b}` string, n bigint")
+    texts = df.select(q(a).cast("string").alias("a"), q(b).cast("string").alias("b"))
+    pairs = paired_counts(texts, "a", "b")
+    label = F.lit(total_label)
+    margins = [
+        pairs.select("a", label.alias("b"), F.col("n_a").alias("n")).distinct(),
+        pairs.select(label.alias("a"), "b", F.col("n_b").alias("n")).distinct(),
+        pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(label.alias("a"), label.alias("b"), "n"),
+    ]
+    out = pairs.select("a", "b", "n")
+    for m in margins:
+        out = out.unionByName(m)
+    return out.select(F.col("a").alias(a), F.col("b").alias(b), "n")
 
 
 def mean_median(df: DataFrame, column: str) -> DataFrame:

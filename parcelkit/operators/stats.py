@@ -17,101 +17,91 @@ from parcelkit.functions.columns import q
 from parcelkit.functions.pvalues import chi2_upper_tail, normal_one_sided, normal_two_sided, t_two_sided_from_r
 from parcelkit.operators.gram import pair_statistics, pairwise_sums
 from parcelkit.operators.ranks import rank_sum_one_vs_rest, rank_sum_two_samples
+from parcelkit.sources.storage import new_table_path, write_and_read
 
-MAX_CELLS = 1_000_000
 # A centred sum of squares this small relative to the raw one is rounding noise.
 CONSTANT_TOL = 1e-9
 
 
-def contingency_cells(df: DataFrame, a: str, b: str) -> list[tuple]:
-    """Observed counts of every non-empty (a, b) cell; rows with a null in
-    either column are left out."""
-    rows = (
-        df.filter(q(a).isNotNull() & q(b).isNotNull())
-        .groupBy(q(a).alias("a"), q(b).alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(MAX_CELLS + 1)
-        .collect()
+def paired_counts(df: DataFrame, a: str, b: str) -> DataFrame:
+    """One row (a, b, n, n_a, n_b, n_all) per pair of a value of ``a`` and a value of ``b``
+    that occur, pairs never seen together included: the rows with both, with
+    the first, with the second, and all. Rows with a null in either are left out.
+
+    The result is the product of both sets of values by definition; only these
+    sets are paired, never rows.
+    """
+    cells = df.filter(q(a).isNotNull() & q(b).isNotNull()).groupBy(q(a).alias("a"), q(b).alias("b")).agg(F.count("*").alias("n"))
+    cells = write_and_read(cells, new_table_path(df.sparkSession, "cells"))
+    n_a = cells.groupBy("a").agg(F.sum("n").alias("n_a"))
+    n_b = cells.groupBy("b").agg(F.sum("n").alias("n_b"))
+    n_all = F.lit(cells.agg(F.sum("n")).first()[0]).cast("long").alias("n_all")
+    return n_a.crossJoin(n_b).join(cells, ["a", "b"], "left").select("a", "b", F.coalesce("n", F.lit(0)).alias("n"), "n_a", "n_b", n_all)
+
+
+def chi_square_of_cells(cells: DataFrame) -> DataFrame:
+    """Chi-square statistic and degrees of freedom per feature from the non-empty
+    cells (feature, a, b, n) of its contingency table.
+
+    An empty cell adds its expected count, so all of them together add what the
+    others' expected counts lack of the rows. With one degree of freedom,
+    Yates' correction shrinks each ``|O - E|`` by up to 0.5; it is the same in all
+    four cells of such a table.
+    """
+    cells = write_and_read(cells, new_table_path(cells.sparkSession, "cells"))
+
+    def totals(side: str) -> tuple[DataFrame, DataFrame]:
+        per_value = cells.groupBy("feature", side).agg(F.sum("n").cast("double").alias(f"n_{side}"))
+        per_feature = per_value.groupBy("feature").agg(
+            F.count("*").alias(f"values_{side}"), F.sum(1 / F.col(f"n_{side}")).alias(f"inverse_{side}"), F.sum(f"n_{side}").alias(f"rows_{side}")
+        )
+        return per_value, per_feature
+
+    (n_a, all_a), (n_b, all_b) = totals("a"), totals("b")
+    expected = F.col("n_a") * F.col("n_b") / F.col("rows_a")
+    off = F.abs(F.col("n") - expected)
+    sums = cells.join(n_a, ["feature", "a"]).join(n_b, ["feature", "b"]).join(all_a.select("feature", "rows_a"), "feature").groupBy("feature").agg(
+        F.count("*").alias("filled"), F.sum(off * off / expected).alias("seen"), F.sum(expected).alias("expected"), F.max(off).alias("off")
+    )
+    dof = (F.col("values_a") - 1) * (F.col("values_b") - 1)
+    empty = F.when(F.col("filled") < F.col("values_a") * F.col("values_b"), F.col("rows_a") - F.col("expected")).otherwise(0.0)
+    shrunk = F.greatest(F.col("off") - 0.5, F.lit(0.0))
+    corrected = shrunk * shrunk * F.col("rows_a") * F.col("inverse_a") * F.col("inverse_b")
+    return sums.join(all_a, "feature").join(all_b, "feature").select(
+        "feature", F.when(dof == 1, corrected).otherwise(F.col("seen") + empty).alias("chi2"), dof.alias("dof")
     )
-    if len(rows) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} cells in the contingency table of {a} by {b}")
-    return [(r["a"], r["b"], int(r["n"])) for r in rows]
-
-
-def chi_square_from_cells(cells: Sequence[tuple]) -> dict:
-    """Statistic, degrees of freedom and expected counts for all cells, empty
-    ones included. One degree of freedom applies Yates' correction:
-    each ``|O - E|`` shrinks by up to 0.5."""
-    row_tot: dict = {}
-    col_tot: dict = {}
-    obs: dict = {}
-    for a, b, n in cells:
-        row_tot[a] = row_tot.get(a, 0) + n
-        col_tot[b] = col_tot.get(b, 0) + n
-        obs[(a, b)] = n
-    n = sum(row_tot.values())
-    dof = (len(row_tot) - 1) * (len(col_tot) - 1) if n else 0
-    stat = 0.0
-    expected = []
-    for a in sorted(row_tot, key=repr):
-        for b in sorted(col_tot, key=repr):
-            e = row_tot[a] * col_tot[b] / n
-            o = obs.get((a, b), 0)
-            d = abs(o - e)
-            if dof == 1:
-                d -= min(0.5, d)
-            stat += d * d / e if e > 0 else 0.0
-            expected.append((a, b, o, e))
-    return {"statistic": stat if n else None, "dof": dof, "n": n, "cells": expected}
+
+
+def chi_square_tests(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """(feature, chi2, p_value, dof) of each feature against ``target``, from one
+    aggregate over all features; rows with a null in either are left out."""
+    names = [f"c{i}" for i in range(len(features))]
+    long = df.select(q(target).alias("b"), *[q(f).cast("string").alias(c) for f, c in zip(features, names)]).unpivot(["b"], names, "feature", "a")
+    found = chi_square_of_cells(long.filter("a IS NOT NULL AND b IS NOT NULL").groupBy("feature", "a", "b").agg(F.count("*").alias("n")))
+    every = df.sparkSession.createDataFrame(list(zip(names, features)), "feature string, name string")
+    tests = every.join(found, "feature", "left").select(F.col("name").alias("feature"), "chi2", F.coalesce("dof", F.lit(0)).cast("long").alias("dof"))
+    return tests.select("feature", "chi2", chi2_upper_tail(F.col("chi2"), F.col("dof")).alias("p_value"), "dof")
 
 
 def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
     """One row: statistic, p_value, dof."""
-    res = chi_square_from_cells(contingency_cells(df, a, b))
-    spark = df.sparkSession
-    out = spark.createDataFrame([(res["statistic"], res["dof"])], "statistic double, dof bigint")
-    return out.select("statistic", chi2_upper_tail(F.col("statistic"), F.col("dof")).alias("p_value"), "dof")
+    return chi_square_tests(df, b, [a]).select(F.col("chi2").alias("statistic"), "p_value", "dof")
 
 
 def expected_counts(df: DataFrame, a: str, b: str) -> DataFrame:
     """Observed and expected count of every (a, b) pair of values that occur,
     pairs never seen together included."""
-    res = chi_square_from_cells(contingency_cells(df, a, b))
-    ta = df.schema[a].dataType.simpleString()
-    tb = df.schema[b].dataType.simpleString()
-    return df.sparkSession.createDataFrame(res["cells"], f"`{a}` {ta}, `{b}` {tb}, observed bigint, expected double")
+    expected = F.col("n_a").cast("double") * F.col("n_b") / F.col("n_all")
+    return paired_counts(df, a, b).select(F.col("a").alias(a), F.col("b").alias(b), F.col("n").alias("observed"), expected.alias("expected"))
 
 
 def chi_square_screen(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
-    """Chi-square of each feature against ``target`` from one aggregate over
-    all features; ranked by p-value, then larger statistic, then name."""
-    spark = df.sparkSession
+    """:func:`chi_square_tests` with a ``position``: by p-value, then larger statistic, then name."""
     if not features:
-        return spark.createDataFrame([], "feature string, chi2 double, p_value double, dof bigint, position int")
-    long = df.select(
-        q(target).alias("_t"),
-        F.explode(F.array(*[F.struct(F.lit(f).alias("f"), q(f).cast("string").alias("v")) for f in features])).alias("_p"),
-    ).select("_t", F.col("_p.f").alias("f"), F.col("_p.v").alias("v"))
-    rows = (
-        long.filter(F.col("v").isNotNull() & F.col("_t").isNotNull())
-        .groupBy("f", "v", "_t")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(MAX_CELLS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CELLS:
-        raise ValueError("too many cells for a chi-square screen")
-    by_feature: dict[str, list] = {f: [] for f in features}
-    for r in rows:
-        by_feature[r["f"]].append((r["v"], r["_t"], int(r["n"])))
-    stats = []
-    for f in features:
-        res = chi_square_from_cells(by_feature[f])
-        stats.append((f, res["statistic"], res["dof"]))
-    small = spark.createDataFrame(stats, "feature string, chi2 double, dof bigint")
-    small = small.withColumn("p_value", chi2_upper_tail(F.col("chi2"), F.col("dof")))
+        return df.sparkSession.createDataFrame([], "feature string, chi2 double, p_value double, dof bigint, position int")
     w = Window.orderBy(F.col("p_value").asc_nulls_last(), F.col("chi2").desc_nulls_last(), F.col("feature"))
-    return small.select("feature", "chi2", "p_value", "dof", F.row_number().over(w).cast("int").alias("position"))
+    # One row per feature.
+    return chi_square_tests(df, target, features).withColumn("position", F.row_number().over(w).cast("int"))
 
 
 def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -216,6 +216,37 @@ def test_chi_square_yates(spark):
     assert sorted(c["expected"] for c in cells) == pytest.approx([12.0, 18.0, 28.0, 42.0])
 
 
+def test_chi_square_screen_matches_the_definition(spark):
+    """Empty cells, two by two tables with and without an empty cell, a constant and an empty feature."""
+    rng = np.random.default_rng(3)
+    t = rng.integers(0, 2, 400)
+    wide = np.where(t == 1, rng.integers(0, 9, 400), rng.integers(4, 12, 400))
+    rows = [(int(c), int(w), int(c and w > 5), int(w > 6), 1, None) for c, w in zip(t, wide)] + [(None, 1, 1, 1, 1, None), (1, None, None, None, None, None)]
+    features = ["wide", "hole", "two", "flat", "none"]
+    df = spark.createDataFrame(rows, "t int, wide int, hole int, two int, flat int, none int")
+    got = {r["feature"]: r for r in T.chi_square_screen(df, "t", features).collect()}
+    assert sorted(r["position"] for r in got.values()) == [1, 2, 3, 4, 5]
+    for i, f in enumerate(features[:4], 1):
+        pairs = [(r[0], r[i]) for r in rows if r[0] is not None and r[i] is not None]
+        a, b = np.unique([p[1] for p in pairs]), np.unique([p[0] for p in pairs])
+        seen = np.array([[pairs.count((y, x)) for y in b] for x in a])
+        want = np.outer(seen.sum(1), seen.sum(0)) / seen.sum()
+        dof = (len(a) - 1) * (len(b) - 1)
+        off = np.abs(seen - want)
+        off -= np.minimum(0.5, off) if dof == 1 else 0
+        assert got[f]["dof"] == dof
+        assert got[f]["chi2"] == pytest.approx((off ** 2 / want).sum(), abs=1e-9)
+    assert (got["none"]["chi2"], got["none"]["dof"], got["none"]["p_value"]) == (None, 0, 1.0)
+
+
+def test_contingency_tables_of_over_a_million_cells(spark):
+    df = spark.range(1_050_000).select((F.col("id") % 1050).alias("a"), F.floor(F.col("id") / 1050).alias("b"))
+    test = T.chi_square_test(df, "a", "b").first()
+    assert test["dof"] == 1049 * 999 and test["statistic"] == pytest.approx(0, abs=1e-6)
+    total = A.crosstab_margins(df, "a", "b").agg(F.count("*"), F.sum("n")).first()
+    assert tuple(total) == (1_050_000 + 1050 + 1000 + 1, 4 * 1_050_000)
+
+
 def test_mann_whitney_worked_example(spark):
     rows = [("a", v) for v in [1, 2, 2, 3, 5]] + [("b", v) for v in [2, 4, 5, 6, 7, 8]]
     df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, x double")
