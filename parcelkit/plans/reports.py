@@ -74,13 +74,13 @@ def _train(spark, sf_dir) -> DataFrame:
 
 
 def univariate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Frequencies of each categorical training column; statistics,
+    """Frequencies and percentages of each categorical training column; statistics,
     histogram and box summary of each quantitative one."""
     train = _train(spark, sf_dir)
     cats, quants = A.roles_of(train.drop("id"))
-    freq = A.value_counts(train, cats)
+    freq = A.value_counts(train, cats).withColumn("percent", 100 * F.col("count") / F.lit(float(train.count() or 1)))
     parts = [
-        to_long("frequencies", freq, "column_name", ["value"], ["count", "rank"]),
+        to_long("frequencies", freq, "column_name", ["value"], ["count", "rank", "percent"]),
         to_long("describe", A.describe_columns(train, quants), "column_name", [],
                 ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
         to_long("histogram", V.histogram(train, quants), "column_name", ["bin"], ["lower", "upper", "count"]),
