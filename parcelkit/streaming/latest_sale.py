@@ -1,16 +1,9 @@
 """A latest-sale table per parcel, kept current while sales arrive as a stream.
 
-Each micro-batch is summarised per parcel (latest date, number of dated
-sales, the logerrors on the latest date) and merged into the stored table by
-parcel. The merge is associative, so the stored table equals the same
-summary over all rows whatever the batch boundaries or arrival order; a late
-row with an older date never replaces a later sale.
-
-Storage is copy-on-write: batch ``b`` writes version ``v=<b>`` from the
-newest finished version older than ``b``. A batch that re-runs after a
-failure (Structured Streaming replays the last uncommitted batch) rewrites
-the same version from the same base, so a restart neither loses nor
-double-counts rows.
+A parcel's row holds its latest date, its number of dated sales and the
+logerrors on the latest date. Two such rows merge into one whatever their order,
+so the stored table equals the same summary over all rows however the sales are
+cut into batches; a late row with an older date never replaces a later sale.
 """
 
 from __future__ import annotations
@@ -20,103 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelkit.streaming.bucketed_table import BUCKETS, BucketedTable, file_system, start_stream
+
 STATE_SCHEMA = "parcelid bigint, last_sale_date date, sales_count bigint, last_logerrors array<double>"
-_VERSION_PREFIX = "v="
 
 
-def summarise(sales: DataFrame) -> DataFrame:
-    """Per parcel with a dated sale: the latest date, the count of dated sales
-    (exact repeats included), and the ascending non-null logerrors on the
-    latest date. Sales without a date count nowhere."""
+def summaries(sales: DataFrame) -> DataFrame:
+    """Each dated sale as the summary of itself. Sales without a date count nowhere."""
     dated = sales.filter(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull())
-    latest = dated.groupBy("parcelid").agg(
-        F.max("transactiondate").alias("last_sale_date"), F.count(F.lit(1)).alias("sales_count")
-    )
-    on_latest = (
-        dated.join(latest.select("parcelid", "last_sale_date"), on="parcelid")
-        .filter(F.col("transactiondate") == F.col("last_sale_date"))
-        .groupBy("parcelid")
-        .agg(F.sort_array(F.collect_list("logerror")).alias("last_logerrors"))
-    )
-    return latest.join(on_latest, on="parcelid", how="left").select(
-        F.col("parcelid").cast("long"),
-        F.col("last_sale_date").cast("date"),
-        F.col("sales_count").cast("long"),
-        F.coalesce(F.col("last_logerrors"), F.array().cast("array<double>")).alias("last_logerrors"),
-    )
-
-
-def merge(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Combines two summaries by parcel (a full outer join on the key)."""
-    s, u = state.alias("s"), update.alias("u")
-    sd, ud = F.col("s.last_sale_date"), F.col("u.last_sale_date")
-    sl, ul = F.col("s.last_logerrors"), F.col("u.last_logerrors")
-    logerrors = (
-        F.when(ud.isNull(), sl)
-        .when(sd.isNull(), ul)
-        .when(ud > sd, ul)
-        .when(sd > ud, sl)
-        .otherwise(F.sort_array(F.concat(sl, ul)))
-    )
-    return s.join(u, on="parcelid", how="full_outer").select(
-        "parcelid",
-        F.greatest(sd, ud).alias("last_sale_date"),
-        (F.coalesce(F.col("s.sales_count"), F.lit(0)) + F.coalesce(F.col("u.sales_count"), F.lit(0))).alias("sales_count"),
-        logerrors.alias("last_logerrors"),
+    return dated.select(
+        F.col("parcelid").cast("long"), F.col("transactiondate").cast("date").alias("last_sale_date"), F.lit(1).cast("long").alias("sales_count"),
+        F.array_compact(F.array(F.col("logerror").cast("double"))).alias("last_logerrors"),
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def finished_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Versions whose write finished (they carry the ``_SUCCESS`` marker)."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_VERSION_PREFIX):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_VERSION_PREFIX}{version:012d}"
-
-
-def read_state(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The newest finished version (older than ``before`` when given), or an empty table."""
-    versions = [v for v in finished_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(_version_path(table_dir, versions[-1]))
-
+def combine(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One summary per parcel: the latest date, the count of dated sales (exact
+    repeats included), and the ascending non-null logerrors on the latest date."""
+    by_date = rows.groupBy(*keys, "last_sale_date").agg(
+        F.sum("sales_count").alias("sales_count"), F.sort_array(F.flatten(F.collect_list("last_logerrors"))).alias("last_logerrors"))
+    return by_date.groupBy(*keys).agg(
+        F.max("last_sale_date").alias("last_sale_date"), F.sum("sales_count").alias("sales_count"),
+        F.max_by("last_logerrors", "last_sale_date").alias("last_logerrors"))
 
-def upsert_batch(table_dir: str):
-    """A ``foreachBatch`` function merging each batch into the stored table.
 
-    It deletes the versions it wrote itself once two newer ones are finished: the
-    newest is the table, and the one before is the base of a batch that re-runs.
-    """
-    written: list[int] = []
+def latest_sale_table(spark: SparkSession, table_dir: str, buckets: int = BUCKETS) -> BucketedTable:
+    return BucketedTable(spark, table_dir, STATE_SCHEMA, "parcelid", buckets)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_state(spark, table_dir, before=batch_id)
-        merged = merge(current, summarise(batch))
-        merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
-        written.append(batch_id)
-        while len(written) > 2:
-            fs, old = _fs(spark, _version_path(table_dir, written.pop(0)))
-            fs.delete(old, True)
 
-    return run
+def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored table, empty before the first batch."""
+    return latest_sale_table(spark, table_dir).read()
 
 
 SALES_SCHEMA = T.StructType(
@@ -137,18 +64,17 @@ def start(
     files_per_batch: int = 1,
     glob: str | None = None,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Streams Parquet sale files from ``source``, a folder or one file, in file
     order into the stored table at ``table_dir``. With ``available_now`` the query processes
     what is there and stops; otherwise it keeps polling for new files."""
     reader = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    fs, path = _fs(spark, source)
+    fs, path = file_system(spark, source)
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         # A stream watches folders: take the file's own and look for nothing else there.
         source, glob = path.getParent().toString(), path.getName()
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(upsert_batch(table_dir)).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    table = latest_sale_table(spark, table_dir, buckets)
+    return start_stream(reader.parquet(source), lambda batch, n: table.upsert(summaries(batch), n, combine), checkpoint_dir, available_now)

@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "properties_2017", "predictions_2017", "airconditioningtype", "architecturalstyletype", "buildingclasstype",
     "heatingorsystemtype", "propertylandusetype", "storytype", "typeconstructiontype",
+    "sales_delivery_1", "sales_delivery_2", "sales_delivery_3", "sales_delivery_4",
 ]
 
 
