@@ -38,6 +38,13 @@ def t_two_sided_from_r(r: Column, n: Column) -> Column:
     )
 
 
+def f_upper_tail(rest: Column, k: Column, d: Column) -> Column:
+    """Upper tail of the F test of a fit with ``k`` and ``d`` degrees of freedom that
+    leaves the share ``rest`` of the squared deviations unexplained."""
+    beta = F.reflect(F.lit(_BETA), F.lit("regularizedBeta"), _d(rest), _d(d) / F.lit(2.0), _d(k) / F.lit(2.0))
+    return F.when(rest.isNull(), F.lit(None).cast("double")).when(rest == 0, F.lit(0.0)).when(rest == 1, F.lit(1.0)).otherwise(beta.cast("double"))
+
+
 def normal_two_sided(z: Column) -> Column:
     """Two-sided p of the size of a deviation, in standard deviations; at most 1.
 

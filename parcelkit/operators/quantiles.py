@@ -28,7 +28,7 @@ from parcelkit.operators.totals import group_key, with_totals_below
 from parcelkit.sources.storage import new_table_path, write_and_read
 
 # The summary places a value within n / ACCURACY ranks; ranges reach MARGIN times as far.
-ACCURACY = 10_000
+ACCURACY = 1_000
 MARGIN = 4
 
 
