@@ -4,7 +4,8 @@ Windows as long as a benchmark item are compared with the items by SimHash,
 through an index that misses no fingerprint within its radius, and then exactly
 by their five-word shingles. Two texts without a common shingle have no
 similarity at all, so windows are only laid where a document holds a shingle of
-the benchmark. Everything here is DataFrame expressions.
+an item, and only looked up among the items that laid them. Everything here is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # A similarity of 0.8 leaves about 10 of 64 bits different; more than 19 happens less than once in a thousand.
 MAX_BITS = 19
-# Benchmark shingles up to this number (16 bytes each) are sent to every task; more are joined by shuffling.
+# Benchmark shingles up to this number (about 40 bytes each) are sent to every task; more are joined by shuffling.
 BROADCAST_SHINGLES = 2_000_000
 
 
@@ -83,28 +84,29 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     Null and empty texts match nothing. Repeated documents or items with one id
     count once. An item under five words is found only as a whole document.
     """
-    items = benchmark.select(q("item_id"), shingle_hashes(q("text")).alias("item")).filter(F.size("item") > 0)
+    # As a struct, an item's id also meets itself where it is null.
+    items = benchmark.select(F.struct(q("item_id")).alias("of"), shingle_hashes(q("text")).alias("item")).filter(F.size("item") > 0)
     items = items.withColumn("size", F.size("item"))
-    parts = items.select("size", F.posexplode("item").alias("offset", "shingle")).distinct()
+    parts = items.select("of", "size", F.posexplode("item").alias("offset", "shingle")).distinct()
     if parts.count() <= BROADCAST_SHINGLES:
         parts = F.broadcast(parts)
     texts = documents(docs)
     held = texts.select("doc_id", F.posexplode(shingle_hashes(F.col("text"))).alias("at", "shingle"))
-    windows = held.join(parts, "shingle").select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "size").distinct()
-    windows = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
+    laid = held.join(parts, "shingle").groupBy("doc_id", (F.col("at") - F.col("offset")).alias("start"), "size").agg(F.collect_set("of").alias("items"))
+    windows = laid.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "items")).alias("windows"))
 
     def cut(shingles: Column) -> Column:
-        return F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["size"].alias("size"), F.slice(
+        return F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["size"].alias("size"), w["items"].alias("items"), F.slice(
             shingles, F.greatest(w["start"], F.lit(0)) + 1, w["size"] + F.least(w["start"], F.lit(0))).alias("window")))
 
     found = texts.join(windows, "doc_id").select("doc_id", F.explode(let(shingle_hashes(F.col("text")), cut)).alias("w")).select("doc_id", "w.*")
-    found = found.withColumn("fa", simhash(F.col("window")))
+    found = found.withColumn("fa", simhash(F.col("window"))).withColumn("of", F.explode("items")).drop("items")
     index = items.withColumn("fb", simhash(F.col("item"))).withColumn("b", F.explode(blocks(F.col("fb"), max_bits)))
     probe = found.withColumn("b", F.explode(blocks(F.col("fa"), max_bits)))
-    near = probe.join(index, ["size", "b"]).filter(F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= max_bits)
+    near = probe.join(index, ["of", "size", "b"]).filter(F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= max_bits)
     near = near.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item"))).filter(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
-    return near.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", F.greatest(-F.col("best.back"), F.lit(0)).alias("start_shingle"))
+    return near.groupBy("doc_id", "of").agg(best).select("doc_id", "of.item_id", "best.similarity", F.greatest(-F.col("best.back"), F.lit(0)).alias("start_shingle"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
