@@ -3,8 +3,10 @@
 A window of words is an anchor if the smallest hash among its inner word pairs
 lies at the window's first or last pair. Whether it is one depends on the
 window's own words alone, so an edit elsewhere moves no anchor, and shared
-passages keep the same anchors at the same distances. Everything here is
-DataFrame expressions.
+passages keep the same anchors at the same distances. An anchor is therefore
+matched by position too: it counts together with the distance to the next one,
+so scattered single matches are no likeness. Everything here is DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ PAIRS = 6
 
 
 def anchors(text: Column) -> Column:
-    """The hashes of a text's anchors, in text order.
+    """The hashes of a text's anchors and of their distances to the next, in text order.
 
     Words are runs of up to eight characters other than white space, so text
     written without spaces has anchors too. A text too short for a window, or
@@ -32,7 +34,8 @@ def anchors(text: Column) -> Column:
 
         found = F.filter(F.sequence(F.lit(0), F.size(pairs) - PAIRS), lambda i: (
             F.least(at(i, 0), at(i, PAIRS - 1)) <= F.least(*[at(i, k) for k in range(1, PAIRS - 1)])))
-        return F.transform(found, lambda i: F.hash(*[at(i, k) for k in range(0, PAIRS, 2)], at(i, PAIRS - 1)))
+        return let(found, lambda places: F.transform(places, lambda i, n: F.hash(
+            *[at(i, k) for k in range(0, PAIRS, 2)], at(i, PAIRS - 1), F.get(places, n + 1) - i)))
 
     def found(words: Column) -> Column:
         rest = F.size(words) - 1

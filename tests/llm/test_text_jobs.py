@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from parcelkit.llm import (
     components, decontamination, fingerprints, language_id, lattice_model, lines, near_duplicates, private_data, quality, subwords, toxicity,
@@ -176,6 +177,68 @@ def test_fingerprints(docs, texts):
     assert np.mean([r.near_next for r in long]) < 0.1
 
 
+def test_anchors_match_brute_force(spark):
+    def pair_hash(a: str, b: str) -> int:
+        value = 42
+        for word in (a, b):
+            value = xxhash.xxh64_intdigest(xxhash.xxh64_digest(word.encode(), 42)[::-1], value)
+        return value - (1 << 64) if value >> 63 else value
+
+    def brute(text: str) -> set:
+        words = text.split()
+        pairs = [pair_hash(a, b) for a, b in zip(words, words[1:])]
+        windows = [pairs[i:i + 6] for i in range(len(pairs) - 5)]
+        places = [i for i, w in enumerate(windows) if min(w) in (w[0], w[-1])]
+        return {(*windows[i], j and j - i) for i, j in zip(places, [*places[1:], None])}
+
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(40)]
+    passages = [prose(rng, 60, words) for _ in range(4)]
+    texts = [" ".join(passages), " ".join(passages[::-1]), passages[0] + " new " + passages[1], " ".join(passages[:2]), " ".join(prose(rng, 300, words[:3]).split())]
+    rows = [(a, b) for a in texts for b in texts]
+    found = spark.createDataFrame(rows, "a string, b string").select(
+        "a", "b", fingerprints.anchors(F.col("a")).alias("x"), fingerprints.anchors(F.col("b")).alias("y")).withColumn("near", fingerprints.likeness("x", "y"))
+    for r in found.collect():
+        x, y = brute(r.a), brute(r.b)
+        assert len(set(r.x)) == len(x) > 10
+        assert r.near == pytest.approx(2 * len(x & y) / (len(x) + len(y)))
+
+
+def test_benchmark_search_matches_brute_force(spark):
+    def shingles(text: str) -> list:
+        words = text.split()
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    def similarity(a: list, b: list) -> float:
+        x, y = Counter(a), Counter(b)
+        return (x & y).total() / (x | y).total()
+
+    rng = random.Random(11)
+    words = [f"t{i}" for i in range(500)]
+    # Items share a passage, so a shingle leads to several of them.
+    shared = prose(rng, 12, words)
+    items = [prose(rng, rng.randint(30, 90), words) + " " + shared for _ in range(10)]
+    texts = []
+    for item in items * 12:
+        row = item.split()
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(row))
+            row[at:at + 1] = rng.choice([[], [rng.choice(words)], [row[at], "new"]])
+        texts.append(" ".join([prose(rng, rng.randint(1, 30), words), *row, prose(rng, rng.randint(1, 30), words)]))
+    expected = {}
+    for d, text in enumerate(texts):
+        held = shingles(text)
+        for i, item in enumerate(map(shingles, items)):
+            # A passage starts where one of the item's shingles says that the item would.
+            starts = {at - offset for at, x in enumerate(held) for offset, y in enumerate(item) if x == y}
+            best = max([similarity(held[max(s, 0):s + len(item)], item) for s in starts], default=0)
+            if best >= 0.8:
+                expected[d, i] = pytest.approx(best)
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_passages(table(spark, texts), bench).collect()}
+    assert len(expected) > 60 and found == expected
+
+
 def test_encoding_gives_every_text_back(spark, docs, texts):
     for most_common in (10, 100_000):
         encoded = subwords.encode(docs, vocabulary(), most_common)
