@@ -108,6 +108,13 @@ def test_index_finds_every_fingerprint_within_the_radius(spark, max_bits, segmen
         frozenset((a, b)) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= max_bits}
 
 
+def test_the_expanded_index_is_not_sent_to_every_task(spark, capsys):
+    prints = spark.range(50).select("id", F.xxhash64("id").alias("fingerprint"))
+    near_duplicates.links(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 @pytest.mark.parametrize("common", [2, 500])
 def test_repeated_lines_match_brute_force(spark, monkeypatch, common):
     monkeypatch.setattr(lines, "COMMON", common)
