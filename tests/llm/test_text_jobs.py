@@ -115,6 +115,13 @@ def test_the_expanded_index_is_not_sent_to_every_task(spark, capsys):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_fingerprints_in_one_segment_are_linked_by_the_merge_join(spark):
+    # Made up: all share the upper half, so that one segment's value holds every fingerprint.
+    rows = [(i, (7 << 32) | i) for i in range(64)]
+    found = near_duplicates.links(spark.createDataFrame(rows, "id long, fingerprint long")).collect()
+    assert {(r.a, r.b) for r in found} == {(a, b) for a, b in combinations(range(64), 2) if (a ^ b).bit_count() <= 2}
+
+
 @pytest.mark.parametrize("common", [2, 500])
 def test_repeated_lines_match_brute_force(spark, monkeypatch, common):
     monkeypatch.setattr(lines, "COMMON", common)
