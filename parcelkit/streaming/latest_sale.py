@@ -38,7 +38,7 @@ def combine(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_sale_table(spark: SparkSession, table_dir: str, buckets: int = BUCKETS) -> BucketedTable:
-    return BucketedTable(spark, table_dir, STATE_SCHEMA, "parcelid", buckets)
+    return BucketedTable(spark, table_dir, STATE_SCHEMA, "parcelid", combine, buckets)
 
 
 def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -77,4 +77,4 @@ def start(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     table = latest_sale_table(spark, table_dir, buckets)
-    return start_stream(reader.parquet(source), lambda batch, n: table.upsert(summaries(batch), n, combine), checkpoint_dir, available_now)
+    return start_stream(reader.parquet(source), lambda batch, n: table.upsert(summaries(batch), n), checkpoint_dir, available_now)
