@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from parcelkit.streaming import bucketed_table
 from parcelkit.streaming import latest_sale as S
 
 
@@ -74,3 +75,13 @@ def test_restart_does_not_double_count(spark):
     spark.createDataFrame(rows[5:], S.SALES_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "f009"))
     S.start(spark, src + "/*", table, ckpt).awaitTermination()
     assert _collect(spark, table) == _expected(rows)
+
+
+def test_merged_runs_count_every_sale_once(spark, monkeypatch):
+    monkeypatch.setattr(bucketed_table, "FAN_IN", 2)
+    rows, folder = _rows(), tempfile.mkdtemp(prefix="stream-")
+    table = S.latest_sale_table(spark, folder, buckets=2)
+    for batch in (0, 1, 2, 3, 3, 4):  # batch 3, which merges all before it, runs again
+        table.upsert(S.summaries(spark.createDataFrame(rows[2 * batch:2 * batch + 2], S.SALES_SCHEMA)), batch)
+    assert _collect(spark, folder) == _expected(rows)
+    assert sorted(n for n in os.listdir(table.root)) == ["batches=000000000000-000000000003", "batches=000000000004-000000000004"]
