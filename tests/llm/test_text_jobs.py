@@ -154,6 +154,16 @@ def test_repeated_lines_match_brute_force(spark, monkeypatch, common):
     assert expected != texts
 
 
+def test_lines_that_meet_each_other_are_shuffled_once(spark):
+    rows = [(i, 0, 5, 0, i % 2 == 0, [7, i + 100]) for i in range(20)]
+    made = spark.createDataFrame(rows, "doc long, line int, n int, parity long, known boolean, prefix array<int>")
+    entries = lines._entries(made, ~F.col("known")).select("doc", "line", "sizes", "parity", "word").hint("merge")
+    pairs = lines._met(entries, entries)
+    assert {(r["doc_a"], r["doc_b"]) for r in pairs.collect()} == {(a, b) for b in range(1, 20, 2) for a in range(b)}
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(5)
     words = [f"t{i}" for i in range(3000)]

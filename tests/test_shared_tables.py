@@ -1,6 +1,7 @@
 """Tables that are folders or URIs, and results that depend on them."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelkit.operators import stats as T
 from parcelkit.plans import queries as Q
 from parcelkit.plans import reports as R
-from parcelkit.sources.storage import delete_table, input_fingerprint, new_table_path, write_and_read
+from parcelkit.sources.storage import DELETE_SHUFFLES, delete_table, input_fingerprint, new_table_path, write_and_read
 from parcelkit.sources.tables import SALES
 
 
@@ -67,3 +68,19 @@ def test_letter_values_stand_beside_their_own_feature_mean(spark, tiny_dir):
     assert len(means) > 3
     for feature, mean in means.items():
         assert train.agg(F.avg(feature)).first()[0] == pytest.approx(mean)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, tmp_path):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    setting, before = spark.conf.get(DELETE_SHUFFLES), shuffle_files()
+    write_and_read(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), str(tmp_path / "counts"))
+    assert spark.conf.get(DELETE_SHUFFLES) == setting
+    for _ in range(100):  # Spark deletes them in the background.
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffle_files() - before
