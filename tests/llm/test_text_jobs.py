@@ -272,6 +272,19 @@ def test_encoding_gives_every_text_back(spark, docs, texts):
         assert all(r.n_pieces == len(r.piece_ids) for r in got.values())
 
 
+def test_encoding_moves_no_text_and_leaves_the_session_alone(spark):
+    setting = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    default = spark.conf.get(setting)
+    # Made-up words that each occur once, so that none of them is looked up.
+    encoded = subwords.encode_and_decode(table(spark, [f"rare{i} word{i}x" for i in range(50)]), vocabulary())
+    assert spark.conf.get(setting) == default
+    assert not {"Exchange", "Generate", "Join"} & set(re.findall("Exchange|Generate|Join", encoded._jdf.queryExecution().executedPlan().toString()))
+    assert {r.doc_id: r.decoded for r in encoded.collect()} == {i: f"rare{i} word{i}x" for i in range(50)}
+    spark.conf.set(setting, before)
+
+
 def test_segmentation_is_the_best_path(spark):
     rng = random.Random(2)
     costs = {p: rng.randint(1, 50) for p in ["a", "b", "c", "ab", "bc", "abc", "ca", "cab", "bb"]}
