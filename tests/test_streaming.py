@@ -85,3 +85,12 @@ def test_merged_runs_count_every_sale_once(spark, monkeypatch):
         table.upsert(S.summaries(spark.createDataFrame(rows[2 * batch:2 * batch + 2], S.SALES_SCHEMA)), batch)
     assert _collect(spark, folder) == _expected(rows)
     assert sorted(n for n in os.listdir(table.root)) == ["batches=000000000000-000000000003", "batches=000000000004-000000000004"]
+
+
+def test_a_merge_shuffles_its_rows_once(spark):
+    rows = S.summaries(spark.createDataFrame(_rows(), S.SALES_SCHEMA))
+    table = S.latest_sale_table(spark, tempfile.mkdtemp(prefix="stream-"))
+    table.upsert(rows, 0)
+    for older in ([], [(0, 0)]):
+        plan = table._merged(rows, older)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1
