@@ -22,7 +22,7 @@ from parcelkit.operators.profile import (
     long_values,
     min_max,
 )
-from parcelkit.operators.quantiles import quantile_table
+from parcelkit.operators.quantiles import quantile_table, quantiles_of_counts
 from parcelkit.operators.stats import pair_moments
 from parcelkit.sources.storage import new_table_path, write_and_read
 
@@ -69,16 +69,39 @@ def box_stats(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> Da
 def letter_values(df: DataFrame, value: str, group: str, depth: int = 5) -> DataFrame:
     """Per group and depth d: quantiles 2^-(d+1) and 1 - 2^-(d+1) of
     ``value`` (d = 1 gives the quartiles), beside the overall mean."""
-    probs = [p for d in range(1, depth + 1) for p in (2.0 ** -(d + 1), 1 - 2.0 ** -(d + 1))]
-    found = quantile_table(df.filter(q(group).isNotNull()), value, probs, [group]).filter(F.col("count") > 0)
+    found = quantile_table(df.filter(q(group).isNotNull()), value, _letter_probs(depth), [group]).filter(F.col("count") > 0)
     mean = df.agg(F.avg(q(value))).first()[0]
+    return _by_depth(found, group, depth).withColumn("overall_mean", F.lit(mean).cast("double"))
+
+
+def letter_values_of_counts(counts: DataFrame, depth: int = 5) -> DataFrame:
+    """:func:`letter_values` of the values in :func:`counted_values`, as (g, depth, lower, upper)."""
+    return _by_depth(quantiles_of_counts(counts.filter(~F.isnan("v")), _letter_probs(depth)), "g", depth)
+
+
+def _letter_probs(depth: int) -> list[float]:
+    return [p for d in range(1, depth + 1) for p in (2.0 ** -(d + 1), 1 - 2.0 ** -(d + 1))]
+
+
+def _by_depth(found: DataFrame, group: str, depth: int) -> DataFrame:
     letters = F.array(*[
         F.struct(F.lit(d).alias("depth"), F.col(f"q{2 * d - 2}").alias("lower"), F.col(f"q{2 * d - 1}").alias("upper"))
         for d in range(1, depth + 1)
     ])
-    return found.select(q(group), F.explode(letters).alias("_l")).select(
-        q(group), "_l.*", F.lit(mean).cast("double").alias("overall_mean")
+    return found.select(q(group), F.explode(letters).alias("_l")).select(q(group), "_l.*")
+
+
+def counted_values(df: DataFrame, value: str, group: str) -> DataFrame:
+    """One stored row (g, v, n) per group and different value: how often it occurs.
+
+    Sorted by group, so that a batch of values holds few groups when their kernels are added up.
+    """
+    counts = (
+        df.filter(q(group).isNotNull() & q(value).isNotNull())
+        .groupBy(q(group).alias("g"), q(value).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    return write_and_read(counts.sortWithinPartitions("g"), new_table_path(df.sparkSession, "value-counts"))
 
 
 def group_density(df: DataFrame, value: str, group: str, points: int = 101) -> DataFrame:
@@ -89,18 +112,11 @@ def group_density(df: DataFrame, value: str, group: str, points: int = 101) -> D
     Equal values of a group are counted first, and each different value adds
     its kernels once, weighted by its count.
     """
-    counts = (
-        df.filter(q(group).isNotNull() & q(value).isNotNull())
-        .groupBy(q(group).alias("g"), q(value).cast("double").alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return density_of_counts(counts, points).withColumnRenamed("g", group)
+    return density_of_counts(counted_values(df, value, group), points).withColumnRenamed("g", group)
 
 
 def density_of_counts(counts: DataFrame, points: int) -> DataFrame:
-    """:func:`group_density` of values counted already: one row (g, v, n) per group
-    and different value in, (g, point, x, density) out."""
-    counts = write_and_read(counts, new_table_path(counts.sparkSession, "value-counts"))
+    """:func:`group_density` of the values in :func:`counted_values`, as (g, point, x, density)."""
     n, v = F.col("n").cast("double"), F.col("v")
     means = counts.groupBy("g").agg(
         F.sum("n").alias("_n"), (F.sum(n * v) / F.sum(n)).alias("_mean"), F.min("v").alias("_lo"), F.max("v").alias("_hi")

@@ -164,10 +164,9 @@ def multivariate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         pts = sample_per_group(grouped, ["_g"], 200, SAMPLE_SEED)
         parts.append(to_long("points", pts, "_g", ["id"], ["value"]))
-        dens = V.group_density(grouped, "value", "_g", points=51)
-        parts.append(to_long("density", dens, "_g", ["point"], ["x", "density"]))
-        lv = V.letter_values(grouped, "value", "_g")
-        parts.append(to_long("letter_values", lv, "_g", ["depth"], ["lower", "upper"]))
+        counts = V.counted_values(grouped, "value", "_g")
+        parts.append(to_long("density", V.density_of_counts(counts, points=51), "g", ["point"], ["x", "density"]))
+        parts.append(to_long("letter_values", V.letter_values_of_counts(counts), "g", ["depth"], ["lower", "upper"]))
     if quants:
         for cls in (0, 1):
             pd_ = V.pair_distribution(train.filter(F.col(CLASS_COLUMN) == cls), quants).withColumn("_c", F.lit(str(cls)))

@@ -469,3 +469,18 @@ def test_row_and_column_null_operators(spark):
     right = spark.createDataFrame([(1, "one"), (4, "four")], "id long, name string")
     got = {r["id"]: r["name"] for r in attach_by_key(df, right, "id", ["name"]).collect()}
     assert got == {1: "one", 2: None, 3: None, 4: "four"}
+
+
+def test_values_are_counted_once_for_letters_and_densities(spark):
+    rng = np.random.default_rng(5)
+    values = {g: np.round(rng.normal(size=n), 1) for g, n in (("a", 1), ("b", 2), ("c", 700), ("d", 3000))}
+    rows = [(g, float(x)) for g, xs in values.items() for x in xs] + [("c", None), ("none", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    counts = V.counted_values(df, "x", "g")
+    got = {(r["g"], r["depth"]): (r["lower"], r["upper"]) for r in V.letter_values_of_counts(counts).collect()}
+    assert set(got) == {(g, d) for g in values for d in range(1, 6)}
+    for (g, d), pair in got.items():
+        assert pair == pytest.approx(tuple(np.quantile(values[g], [2.0 ** -(d + 1), 1 - 2.0 ** -(d + 1)])))
+    # A task meets the groups one after the other, not mixed.
+    for part in counts.select("g").rdd.glom().collect():
+        assert [r["g"] for r in part] == sorted(r["g"] for r in part)
