op12_periodic_runs: search short texts together

Symptom: Finding repeating stretches took 520 task seconds per GB of documents, nearly all of it in Python.
Evidence: A profile showed that each text of a few hundred words went through about seven searches of its own, and numpy and pandas spent more time on starting these calls than on the words.
Fix: Neighbouring texts, up to 300,000 characters, are joined and searched as one. Each ends with an item that equals no word, so no run reaches from one text into the next. Periods above half the longest text are no longer tried.
Effect: at 0.6 GB of input CPU 473 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3803 -> 1722 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 91 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 348 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,8 @@ from parcelkit.llm.text import documents, doubled, in_parts, numbered
 
 LEAST_LENGTH = 12
 FIRST_PIECE = 1 << 16
+# Short texts are searched together up to so many characters, fewer words than a first piece in most languages.
+SEARCHED_TOGETHER = 300_000
 ROWS_AT_ONCE = 1 << 22
 
 
@@ -60,11 +62,13 @@ class RunFinder:
     """The runs of a sequence of numbers that grows at its end.
 
     A run is a stretch of ``least`` items or more, and of at least two periods,
-    that neither neighbour extends. It is reported with its smallest period.
+    that neither neighbour extends. It is reported with its smallest period. No
+    search is made for periods above ``most``.
     """
 
-    def __init__(self, least: int = LEAST_LENGTH):
+    def __init__(self, least: int = LEAST_LENGTH, most: int | None = None):
         self.least = least
+        self.most = most
         self.items = np.zeros(0, np.int64)
         self.agree: dict[int, tuple[int, int]] = {}  # by period: the last stretch that has it
         self.done: list[tuple[int, int, int]] = []
@@ -80,7 +84,8 @@ class RunFinder:
             if end == before:
                 self.agree[period] = begin, end + agreeing(text[end:], text[end - period:-period])
         names, size = text, 1
-        for wanted, low, high in catchers(self.least, len(text)):
+        words = len(text) if self.most is None else min(len(text), self.most + 1)
+        for wanted, low, high in catchers(self.least, words):
             while size < wanted:
                 names, size = doubled(names, size), 2 * size
             if len(names) > low:
@@ -122,15 +127,29 @@ class RunFinder:
         return sorted((begin, end - begin, period) for (begin, end), period in smallest.items())
 
 
-def find_runs(words: list[bytes], least: int = LEAST_LENGTH) -> list[tuple[int, int, int]]:
-    """The runs of a whole text, which is appended in pieces that double its length."""
-    numbers, finder, end = numbered(words), RunFinder(least), 0
+def find_runs(words: list, least: int = LEAST_LENGTH, longest: int | None = None) -> list[tuple[int, int, int]]:
+    """The runs of a whole text, which is appended in pieces that double its length.
+    ``longest`` tells how long a run can be, if not as long as the text."""
+    numbers, finder, end = numbered(words), RunFinder(least, (len(words) if longest is None else longest) // 2), 0
     while end < len(numbers):
         finder.append(numbers[end:max(2 * end, FIRST_PIECE)])
         end = len(finder.items)
     return finder.runs()
 
 
+def runs_of_texts(texts: list[list[bytes]], least: int = LEAST_LENGTH) -> list[np.ndarray]:
+    """The runs of each text, one row (start, length, period) per run.
+
+    All texts are searched as one, as most are too short to be worth a search of
+    their own. Each ends with its number, which equals no word and so is in no run.
+    """
+    joined = [item for k, words in enumerate(texts) for item in (*words, k)]
+    begins = np.cumsum([0, *(len(words) + 1 for words in texts)])
+    runs = np.array(find_runs(joined, least, max(map(len, texts), default=0)), np.int64).reshape(-1, 3)
+    parts = np.split(runs, np.searchsorted(runs[:, 0], begins[1:-1]))
+    return [part - (begin, 0, 0) for part, begin in zip(parts, begins[:-1])]
+
+
 def periodic_runs(docs: DataFrame, least: int = LEAST_LENGTH) -> DataFrame:
     """One row per document: ``doc_id``, its ``runs`` (``start`` and ``length`` in
     words, and ``period``) and the text ``collapsed`` to the first period of every
@@ -140,16 +159,14 @@ def periodic_runs(docs: DataFrame, least: int = LEAST_LENGTH) -> DataFrame:
     repeated rows each get their own row.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_parts(batches):
-            found, collapsed = [], []
-            for text in batch["text"]:
-                words = (text or "").encode("utf-8", "replace").split()
-                runs = find_runs(words, least)
+        for batch in in_parts(batches, characters=SEARCHED_TOGETHER):
+            texts = [(text or "").encode("utf-8", "replace").split() for text in batch["text"]]
+            found, collapsed = runs_of_texts(texts, least), []
+            for words, runs in zip(texts, found):
                 keep = np.ones(len(words), bool)
                 for start, length, period in runs:
                     keep[start + period:start + length] = False
-                found.append(np.array(runs, np.int64).reshape(-1, 3))
-                collapsed.append(b" ".join([words[k] for k in np.flatnonzero(keep)] if runs else words).decode("utf-8"))
+                collapsed.append(b" ".join([words[k] for k in np.flatnonzero(keep)] if len(runs) else words).decode("utf-8"))
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), **{name: [r[:, k] for r in found] for k, name in enumerate(("start", "length", "period"))},
                                 "collapsed": collapsed})
 

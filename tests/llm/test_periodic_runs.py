@@ -48,6 +48,17 @@ def test_long_texts():
     assert P.find_runs(passage) == []
 
 
+def test_texts_are_searched_together_but_share_no_run(monkeypatch):
+    rng = random.Random(5)
+    texts = [[b"%d" % rng.randint(0, rng.choice([1, 2, 4])) for _ in range(rng.choice([0, 1, 11, 12, 40, 90]))] for _ in range(200)]
+    texts += [[b"a", b"b"] * 5] * 4 + [[b"a", b"b"] * 6] * 2 + [[]]
+    searches, find_runs = [], P.find_runs
+    monkeypatch.setattr(P, "find_runs", lambda *given: searches.append(1) or find_runs(*given))
+    assert [list(map(tuple, runs.tolist())) for runs in P.runs_of_texts(texts)] == [all_runs(words, P.LEAST_LENGTH) for words in texts]
+    assert len(searches) == 1
+    assert P.runs_of_texts([]) == [] and [len(runs) for runs in P.runs_of_texts([[], []])] == [0, 0]
+
+
 def test_documents(spark):
     texts = ["a b c " * 10 + "d", None, "", "one  two\tthree\n", "a b c " * 10 + "d", "A a " * 6, "x" * 1_000_000]
     docs = spark.createDataFrame([(i % 5, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, runs string, start long")
