op6_pii: look for tokens from their first digit or at sign

Symptom: Finding personal data took 264 task seconds per GB of documents, most of it in Python.
Evidence: A profile put 2.6 of 4.1 seconds into the pattern for words with a digit or at sign, which read each word again from every one of its letters, and 1.0 into the patterns for addresses and numbers. On one word of 10,000 letters the first took 1.5 seconds, on 40,000 letters 18.
Fix: The search now begins at a digit or at sign and steps back to the start of the word. The pattern for IP addresses begins with a digit too, so other characters are skipped at once. The matches are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 329 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1640 -> 667 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 144 -> 116 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,12 +25,14 @@ from parcelkit.llm.text import documents
 KINDS = ["email", "ip", "card", "phone"]
 OTHER = len(KINDS)
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-# Possessive repeats and the look-behind find the same matches as plain ones, in linear time.
+# Possessive repeats and the look-behind find the same matches as plain ones, in linear time. A
+# pattern that begins with a digit lets the search skip all other characters at once.
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TOKEN = re.compile(r"\S*[0-9@]\S*")
+# From a token's first digit or at sign to its end.
+MARKED = re.compile(r"[0-9@]\S*")
 EDGE = ".,;:!?\"'()[]{}<>"
 FEATURES = 1 << 14
 # How much a token's own look can speak against a label (log scale); less than what a repetition says for it.
@@ -80,13 +82,16 @@ def tokens(text: str, found: list[Span]) -> list[tuple[int, int, int]]:
     found spans, and every other token with a digit or at sign (label -1)."""
     taken = sorted({(s, e, k) for k, s, e in found})
     nodes, i, reach = [], 0, 0
-    for m in TOKEN.finditer(text):
-        while i < len(taken) and taken[i][0] < m.end():
+    for m in MARKED.finditer(text):
+        start, end = m.span()
+        while start and not text[start - 1].isspace():
+            start -= 1
+        while i < len(taken) and taken[i][0] < end:
             reach = max(reach, taken[i][1])
             i += 1
-        if reach <= m.start():
-            start = m.start() + len(m[0]) - len(m[0].lstrip(EDGE))
-            end = m.start() + len(m[0].rstrip(EDGE))
+        if reach <= start:
+            token = text[start:end]
+            start, end = start + len(token) - len(token.lstrip(EDGE)), start + len(token.rstrip(EDGE))
             if start < end:
                 nodes.append((start, end, -1))
     return sorted(nodes + taken)

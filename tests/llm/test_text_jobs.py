@@ -367,6 +367,17 @@ def test_pattern_spans_match_the_plain_patterns():
         assert private_data.pattern_spans(text) == expected
 
 
+def test_tokens_are_the_words_with_digits_or_at_signs():
+    rng = random.Random(12)
+    # Made-up fragments of words, with all kinds of space between them.
+    parts = ["a", "é", "7", "@", "(", ".", ", ", " ", "\n", "\u3000", "\x1c", "-"]
+    for text in ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(3000)]:
+        words = [w.strip(private_data.EDGE) for w in text.split() if re.search("[0-9@]", w)]
+        assert [text[start:end] for start, end, _ in private_data.tokens(text, [])] == words
+    # A long text without spaces is read once, not again from each of its letters.
+    assert private_data.tokens("é" * 3_000_000 + " room 5", []) == [(3_000_006, 3_000_007, -1)]
+
+
 def test_belief_propagation_is_exact_on_a_tree():
     rng = np.random.default_rng(0)
     unary, edges, same = rng.normal(size=(4, 3)), np.array([[0, 1], [1, 2], [1, 3]]), np.array([1.0, 0.5, 2.0])
