op6_pii: search all texts for digits once, not twice

Symptom: After token search became cheaper, more than half of the task seconds for personal data were spent in the JVM.
Evidence: The model learns from at most 20,000 texts, but both the step that picks their ids and the step that reads them ran a pattern over every text. In runs of our own the second took 20 to 22 CPU seconds on 0.51 GB.
Fix: The second step joins the chosen ids without the pattern. A text without digits or at signs, under a repeated id, has no tokens and changes nothing.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 329 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1640 -> 667 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 144 -> 116 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -117,6 +117,17 @@ def token_features(text: str, start: int, end: int) -> np.ndarray:
     return np.array([zlib.crc32(f.encode("utf-8", "replace")) % FEATURES for f in named], np.int64)
 
 
+def texts_to_learn_from(docs: DataFrame, most: int) -> DataFrame:
+    """The texts of at most ``most`` ids that have a digit or at sign.
+
+    Only ids are ranked; their texts stay where they are. The chosen texts are not
+    searched for digits again: one without them, under a repeated id, has no tokens.
+    """
+    texts = documents(docs).filter(F.col("text").isNotNull())
+    ids = texts.filter(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
+    return texts.join(F.broadcast(ids), "doc_id").select("text")
+
+
 def fit(docs: DataFrame, sample_documents: int = 20_000, sample_tokens: int = 30_000) -> dict[str, np.ndarray]:
     """Learns how the four kinds and other tokens look, from the pattern matches
     in a bounded sample of documents with digits or at signs."""
@@ -125,11 +136,7 @@ def fit(docs: DataFrame, sample_documents: int = 20_000, sample_tokens: int = 30
             rows = [(token_features(t, s, e).tolist(), OTHER if k < 0 else k) for t in batch["text"] for s, e, k in tokens(t, pattern_spans(t))]
             yield pd.DataFrame(rows, columns=["x", "label"])
 
-    # Only ids are ranked; their texts stay where they are.
-    candidates = documents(docs).filter(F.col("text").rlike("[0-9@]"))
-    ids = candidates.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).distinct()
-    some = candidates.join(F.broadcast(ids), "doc_id")
-    rows = some.select("text").mapInPandas(examples, "x array<long>, label int").orderBy(F.xxhash64("x", "label")).limit(sample_tokens).collect()
+    rows = texts_to_learn_from(docs, sample_documents).mapInPandas(examples, "x array<long>, label int").orderBy(F.xxhash64("x", "label")).limit(sample_tokens).collect()
     model = FtrlClassifier(FEATURES, OTHER + 1, alpha=0.3, l1=0.5, l2=1.0)
     for x, label in rows:
         model.learn(np.unique(x), np.ones(len(set(x))), np.eye(OTHER + 1)[label])

@@ -378,6 +378,16 @@ def test_tokens_are_the_words_with_digits_or_at_signs():
     assert private_data.tokens("é" * 3_000_000 + " room 5", []) == [(3_000_006, 3_000_007, -1)]
 
 
+def test_texts_to_learn_from_are_searched_for_digits_once(spark):
+    rows = [(1, "room 5"), (1, "no number"), (1, None), (2, "none here"), (3, "a@b"), (3, "a@b"), (None, "7"), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = private_data.texts_to_learn_from(docs, 10)
+    assert Counter(r.text for r in texts.collect() if private_data.tokens(r.text, [])) == {"room 5": 1, "a@b": 2}
+    assert texts._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    with_gaps, without = private_data.fit(docs), private_data.fit(docs.filter("doc_id in (1, 3) and text rlike '[0-9@]'"))
+    assert (with_gaps["weights"] == without["weights"]).all() and (with_gaps["bias"] == without["bias"]).all()
+
+
 def test_belief_propagation_is_exact_on_a_tree():
     rng = np.random.default_rng(0)
     unary, edges, same = rng.normal(size=(4, 3)), np.array([[0, 1], [1, 2], [1, 3]]), np.array([1.0, 0.5, 2.0])
